@@ -48,15 +48,16 @@ def add_year_features(enriched: DataFrame) -> DataFrame:
     })
 
 
-def rating_features(enriched: DataFrame) -> DataFrame:
+def rating_features(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rating year, release year and one row per distinct genre piece.
 
     '' gives one row with genre '' and null genres one row with null genre, so
     no rating is lost; a rating with g genres appears g times.  No shuffle.
+    ``carry`` names extra columns kept after the feature columns.
     """
     return (add_year_features(enriched)
             .withColumn("genre", F.explode_outer(genre_pieces(F.col("genres"))))
-            .select(*FEATURE_COLUMNS))
+            .select(*FEATURE_COLUMNS, *carry))
 
 
 def known_key_flags(rows: DataFrame, reference: DataFrame, keys: Sequence[str]) -> DataFrame:

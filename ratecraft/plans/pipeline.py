@@ -47,6 +47,15 @@ class RatingPipeline:
         self._ratings = ratings
         self._movies = movies
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, current: DataFrame,
+                    catalogue: DataFrame) -> "RatingPipeline":
+        """Start from already curated current ratings and a one-row-per-movie catalogue."""
+        pipe = cls(spark)
+        pipe.__dict__["current"] = current
+        pipe.__dict__["catalogue"] = catalogue
+        return pipe
+
     # -- inputs ---------------------------------------------------------------
     @cached_property
     def ratings(self) -> DataFrame:

@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     # A zip archive is one row; keep Arrow batches of archives small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
