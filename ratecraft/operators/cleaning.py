@@ -86,16 +86,19 @@ def quarantine_report(ratings: DataFrame) -> DataFrame:
 def latest_per_pair(clean: DataFrame) -> DataFrame:
     """One current row per (user, movie): greatest ts, then greatest rating.
 
-    ``clean`` may still hold exact repeats; they count once in ``n_versions``.
-    Both groupings run after a single hash exchange on (user_id, movie_id):
-    that partitioning satisfies the finer exact-row grouping too.
+    ``clean`` holds validated rows (half-star ratings, ts in range) and may
+    still hold exact repeats; they count once in ``n_versions``.  Both
+    groupings run after a single hash exchange on (user_id, movie_id): that
+    partitioning satisfies the finer exact-row grouping too.  The winner is
+    the maximum of one packed BIGINT, ``ts * 16 + 2 * rating``, which keeps
+    the aggregation a hash aggregation (a struct maximum would force a sort).
     """
     distinct = clean.select(*RATING_COLUMNS).repartition(*PAIR).distinct()
-    latest = distinct.groupBy(*PAIR).agg(
-        F.max(F.struct("ts", "rating")).alias("top"),
-        F.count(F.lit(1)).alias("n_versions"))
-    return latest.select(*PAIR, F.col("top.rating").alias("rating"),
-                         F.col("top.ts").alias("ts"), "n_versions")
+    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("bigint")
+    latest = distinct.groupBy(*PAIR).agg(F.max(packed).alias("_top"),
+                                         F.count(F.lit(1)).alias("n_versions"))
+    return latest.select(*PAIR, (F.col("_top").bitwiseAND(15) / 2.0).alias("rating"),
+                         F.shiftright("_top", 4).alias("ts"), "n_versions")
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

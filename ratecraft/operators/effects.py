@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.session import reliable_checkpoint
+from ratecraft.session import materialize
 
 #: Key columns of the five stages, in fitting order.
 ITEM, USER, YEAR, RELEASE, GENRE = "movie_id", "user_id", "year_rated", "release_year", "genre"
@@ -128,7 +128,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
         effect = F.array(*[sums[s] / (F.col("_n") + F.lit(p)) for s, p in enumerate(penalties)])
         stage = grouped.select(F.col(key).alias(f"_key{j}"), effect.alias(f"_eff{j}"),
                                F.col("_n").alias(f"_n{j}"))
-        model.stages.append(reliable_checkpoint(stage))
+        model.stages.append(materialize(stage, f"effects-{key}"))
     return model
 
 

@@ -5,8 +5,8 @@ which does not scale to a timestamp column of a large table.  Here the work is
 split the way a distributed prefix sum is:
 
 1. count rows per distinct value (partial aggregation absorbs hot values);
-2. range-partition the distinct values into ordered buckets and cut lineage,
-   so that bucket membership is fixed;
+2. range-partition the distinct values into ordered buckets and write them
+   out, so that bucket membership is fixed;
 3. total each bucket (one small row per bucket) and locate, on the driver, the
    few buckets holding the wanted ranks;
 4. rank values only inside those buckets and read the values at the ranks.
@@ -16,13 +16,18 @@ Like ``DataFrame.approxQuantile`` the result is a small Python structure.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.session import reliable_checkpoint
+from ratecraft.session import materialize
+
+#: Columns with at most this many distinct values are finished on the driver.
+SMALL_DISTINCT = 100_000
 
 
 def _target_ranks(m: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -34,14 +39,27 @@ def _target_ranks(m: int, probs: Sequence[float]) -> list[tuple[int, int, float]
     return out
 
 
+def _value_at(values: list[float], upto: list[int], rank: int) -> float:
+    """Value at 0-based ``rank`` given sorted distinct values and running counts."""
+    return values[bisect.bisect_right(upto, rank)]
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int | None = None) -> dict[str, list[float | None]]:
+                    buckets: int | None = None,
+                    small_distinct: int = SMALL_DISTINCT) -> dict[str, list[float | None]]:
     """Exact quantiles of each numeric column over its non-null values.
 
     The quantile at ``p`` is the value at 0-based position ``(m - 1) p`` of the
     ``m`` sorted values, interpolating linearly between neighbours
     (so 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the quartiles).  Columns without
     values give ``None``.
+
+    Values are first counted per distinct value.  When all columns together
+    have at most ``small_distinct`` distinct values (checked with a limit, so
+    never more than that many rows reach the driver) the counts are finished
+    on the driver.  Otherwise the counts are written to the shared checkpoint
+    folder; columns within the bound are still finished on the driver, and
+    the rest take the bucketed, distributed path.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -52,9 +70,47 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     long = df.select(pairs.alias("p")).select("p.name", "p.value").where(
         F.col("value").isNotNull())
     counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("c"))
-    bucketed = reliable_checkpoint(
+    # One job settles the common case: every column together has few values.
+    head = counts.limit(small_distinct + 1).collect()
+    if len(head) <= small_distinct:
+        sizes = {}
+        for r in head:
+            sizes[r["name"]] = sizes.get(r["name"], 0) + 1
+        small, large = [c for c in columns if c in sizes], []
+    else:
+        counts = materialize(counts, "value-counts")
+        sizes = {r["name"]: r["d"] for r in counts.groupBy("name").agg(
+            F.count(F.lit(1)).alias("d")).collect()}
+        small = [c for c in columns if 0 < sizes.get(c, 0) <= small_distinct]
+        large = [c for c in columns if sizes.get(c, 0) > small_distinct]
+        head = counts.where(F.col("name").isin(small)).collect() if small else []
+
+    result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
+    if small:
+        grouped: dict[str, list[tuple[float, int]]] = {}
+        for r in head:
+            grouped.setdefault(r["name"], []).append((r["value"], r["c"]))
+        for name, pairs_ in grouped.items():
+            pairs_.sort()
+            values = [v for v, _ in pairs_]
+            upto = list(itertools.accumulate(c for _, c in pairs_))
+            result[name] = [
+                _value_at(values, upto, lo) + frac * (_value_at(values, upto, hi)
+                                                      - _value_at(values, upto, lo))
+                for lo, hi, frac in _target_ranks(upto[-1], probs)]
+    if large:
+        result.update(_distributed_quantiles(counts.where(F.col("name").isin(large)), large,
+                                             probs, buckets))
+    return result
+
+
+def _distributed_quantiles(counts: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                           buckets: int) -> dict[str, list[float | None]]:
+    """Quantiles from per-value counts without a global sort (see module notes)."""
+    spark = counts.sparkSession
+    bucketed = materialize(
         counts.repartitionByRange(buckets, "name", "value")
-        .withColumn("bucket", F.spark_partition_id()))
+        .withColumn("bucket", F.spark_partition_id()), "value-buckets")
 
     totals = (bucketed.groupBy("name", "bucket").agg(F.sum("c").alias("c"))
               .orderBy("name", "bucket").collect())
@@ -75,33 +131,24 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     if start <= rank < start + c:
                         needed.add((name, bucket))
 
-    values: dict[tuple[str, int], float] = {}
-    if needed:
-        cond = F.lit(False)
-        for name, bucket in sorted(needed):
-            cond = cond | ((F.col("name") == name) & (F.col("bucket") == bucket))
-        start_of = {(name, b): s for name, spans in offsets.items() for b, s, _ in spans}
-        start_col = F.create_map(*[x for (name, b), s in start_of.items() if (name, b) in needed
-                                   for x in (F.lit(f"{name}\u0000{b}"), F.lit(s))])
-        w = Window.partitionBy("name", "bucket").orderBy("value")
-        ranked = (bucketed.where(cond)
-                  .withColumn("upto", F.sum("c").over(w))
-                  .withColumn("start", start_col[F.concat_ws("\u0000", "name", F.col(
-                      "bucket").cast("string"))] + F.col("upto") - F.col("c")))
-        ranks = sorted({(name, r) for name, ts in wanted.items() for lo, hi, _ in ts
-                        for r in (lo, hi)})
-        rank_df = spark.createDataFrame(ranks, "name string, rank long")
-        hits = (ranked.join(F.broadcast(rank_df), "name")
-                .where((F.col("rank") >= F.col("start"))
-                       & (F.col("rank") < F.col("start") + F.col("c")))
-                .select("name", "rank", "value").collect())
-        values = {(r["name"], r["rank"]): r["value"] for r in hits}
-
-    result: dict[str, list[float | None]] = {}
-    for c in columns:
-        if c not in wanted:
-            result[c] = [None for _ in probs]
-            continue
-        result[c] = [values[(c, lo)] + frac * (values[(c, hi)] - values[(c, lo)])
-                     for lo, hi, frac in wanted[c]]
-    return result
+    cond = F.lit(False)
+    for name, bucket in sorted(needed):
+        cond = cond | ((F.col("name") == name) & (F.col("bucket") == bucket))
+    start_of = {(name, b): s for name, spans in offsets.items() for b, s, _ in spans}
+    start_col = F.create_map(*[x for (name, b), s in start_of.items() if (name, b) in needed
+                               for x in (F.lit(f"{name}\u0000{b}"), F.lit(s))])
+    w = Window.partitionBy("name", "bucket").orderBy("value")
+    ranked = (bucketed.where(cond)
+              .withColumn("upto", F.sum("c").over(w))
+              .withColumn("start", start_col[F.concat_ws("\u0000", "name", F.col(
+                  "bucket").cast("string"))] + F.col("upto") - F.col("c")))
+    ranks = sorted({(name, r) for name, ts in wanted.items() for lo, hi, _ in ts
+                    for r in (lo, hi)})
+    rank_df = spark.createDataFrame(ranks, "name string, rank long")
+    hits = (ranked.join(F.broadcast(rank_df), "name")
+            .where((F.col("rank") >= F.col("start"))
+                   & (F.col("rank") < F.col("start") + F.col("c")))
+            .select("name", "rank", "value").collect())
+    values = {(r["name"], r["rank"]): r["value"] for r in hits}
+    return {c: [values[(c, lo)] + frac * (values[(c, hi)] - values[(c, lo)])
+                for lo, hi, frac in wanted[c]] for c in columns if c in wanted}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import effects as fx
 from ratecraft.operators import profile
 from ratecraft.plans.pipeline import RatingPipeline
-from ratecraft.session import reliable_checkpoint
+from ratecraft.session import materialize
 
 #: Penalty grids of the sweeps: 0 to 10 and 0 to 20 in steps of 0.25.
 NARROW_GRID = fx.penalty_grid(10.0)
@@ -160,10 +160,11 @@ def leaderboard(pipe: RatingPipeline) -> DataFrame:
     slots = range(len(NARROW_GRID))
     cases = ([(m, 0) for m in range(6)] + [(1, inner.slot(DEFAULT_PENALTY))]
              + [(1, s) for s in slots] + [(5, s) for s in slots])
-    inner_scores = reliable_checkpoint(fx.score_effects(inner, pipe.test, cases))
+    inner_scores = materialize(fx.score_effects(inner, pipe.test, cases), "inner-scores")
     outer = fx.fit_effects(pipe.development_model_rows, fx.ALL_KEYS, WIDE_GRID)
-    outer_scores = reliable_checkpoint(fx.score_effects(
-        outer, pipe.validation_model_rows, [(5, s) for s in range(len(WIDE_GRID))]))
+    outer_scores = materialize(fx.score_effects(
+        outer, pipe.validation_model_rows, [(5, s) for s in range(len(WIDE_GRID))]),
+        "outer-scores")
 
     def pick(step: int, scores: DataFrame, cond) -> DataFrame:
         return scores.where(cond).agg(F.min("rmse").alias("rmse")).select(

@@ -9,10 +9,9 @@ Stages, each a DataFrame derived from the previous one::
         -> genre-level features of both sides
         -> inner hold-out flags (20%) -> train / test (cold test rows dropped)
 
-Tables that later stages read more than once are materialised in the shared
-checkpoint folder, which also cuts their lineage.  The genre-level training
-table is hash-partitioned by user before the cut, so the user-effect stage
-of a model groups and joins it without shuffling it again.
+Tables that later stages read more than once are written as parquet to the
+shared checkpoint folder, which cuts their lineage, lets later stages read
+only the columns they need, and gives adaptive execution measured sizes.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning, relational, split
-from ratecraft.session import read_table, reliable_checkpoint
+from ratecraft.session import materialize, read_table
 
 OUTER_FRACTION = 0.1
 INNER_FRACTION = 0.2
@@ -96,15 +95,15 @@ class RatingPipeline:
     @cached_property
     def holdout(self) -> DataFrame:
         """Enriched ratings flagged with the 10% stratified hold-out (materialised)."""
-        enriched = reliable_checkpoint(self.enriched)
-        return reliable_checkpoint(split.stratified_holdout(
-            enriched, "rating", OUTER_FRACTION, PAIR_IDS, seed=SPLIT_SEED))
+        enriched = materialize(self.enriched, "enriched")
+        return materialize(split.stratified_holdout(
+            enriched, "rating", OUTER_FRACTION, PAIR_IDS, seed=SPLIT_SEED), "holdout")
 
     @cached_property
     def outer(self) -> DataFrame:
         """Every enriched rating with side 'development' or 'validation' (materialised)."""
-        return reliable_checkpoint(split.split_return_cold(
-            self.holdout, COVERAGE_KEYS, kept="validation", rest="development"))
+        return materialize(split.split_return_cold(
+            self.holdout, COVERAGE_KEYS, kept="validation", rest="development"), "outer-split")
 
     @cached_property
     def development(self) -> DataFrame:
@@ -128,31 +127,38 @@ class RatingPipeline:
 
     # -- inner split ----------------------------------------------------------
     @cached_property
-    def inner(self) -> DataFrame:
-        """Genre-level development rows with side 'train' or 'test' (materialised)."""
-        feats = reliable_checkpoint(self.development_features)
-        flagged = reliable_checkpoint(split.stratified_holdout(
-            feats, "rating", INNER_FRACTION, GENRE_IDS, seed=SPLIT_SEED))
-        return reliable_checkpoint(split.split_drop_cold(
-            flagged, COVERAGE_KEYS, kept="test", rest="train"))
+    def inner_flagged(self) -> DataFrame:
+        """Genre-level development rows with the 20% hold-out flag (materialised)."""
+        return materialize(split.stratified_holdout(
+            self.development_features, "rating", INNER_FRACTION, GENRE_IDS, seed=SPLIT_SEED),
+            "inner-holdout")
 
     @cached_property
     def train(self) -> DataFrame:
-        """Genre-level training rows, hash-partitioned by user (materialised)."""
-        rows = self.inner.where(F.col("side") == "train").drop("side")
-        return reliable_checkpoint(rows.repartition("user_id"))
+        """Genre-level training rows (materialised)."""
+        rows = self.inner_flagged.where(~F.col("is_holdout")).drop("is_holdout")
+        return materialize(rows, "train")
 
     @cached_property
     def test(self) -> DataFrame:
-        """Genre-level test rows (materialised)."""
-        return reliable_checkpoint(self.inner.where(F.col("side") == "test").drop("side"))
+        """Genre-level test rows: hold-out rows whose movie and user occur in train."""
+        tested = split.holdout_split(self.inner_flagged, COVERAGE_KEYS)
+        covered = F.col("known_movie_id") & F.col("known_user_id")
+        cols = [c for c in self.inner_flagged.columns if c != "is_holdout"]
+        return materialize(tested.where(covered).select(*cols), "test")
+
+    @cached_property
+    def inner(self) -> DataFrame:
+        """Genre-level development rows with side 'train' or 'test'."""
+        return (self.train.withColumn("side", F.lit("train"))
+                .unionByName(self.test.withColumn("side", F.lit("test"))))
 
     @cached_property
     def development_model_rows(self) -> DataFrame:
-        """Genre-level development rows for the final fit, partitioned by user."""
-        return reliable_checkpoint(self.development_features.repartition("user_id"))
+        """Genre-level development rows for the final fit (materialised)."""
+        return materialize(self.development_features, "development-features")
 
     @cached_property
     def validation_model_rows(self) -> DataFrame:
         """Genre-level validation rows for the final score (materialised)."""
-        return reliable_checkpoint(self.validation_features)
+        return materialize(self.validation_features, "validation-features")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a production session should carry; ``build_session`` applies them.
@@ -69,10 +70,29 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     The checkpointed plan keeps its output partitioning, so a table that was
     hash-partitioned before the cut can still feed joins and aggregations on
-    that key without another shuffle.
+    that key without another shuffle.  The rows are persisted while the
+    checkpoint is written, so the plan runs once rather than twice (once to
+    count, once to write).
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``reliable_checkpoint`` and survives executor loss,
+    but the copy is columnar: later stages read only the columns they use,
+    and the measured file sizes let adaptive execution pick broadcast joins
+    for small results on facts rather than on estimates.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
