@@ -25,6 +25,12 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.parse_rating_lines(read_table(spark, data_dir, "rating_lines"), TEXT_LINE_IDS)
 
 
+def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed non-blank rating log lines with the first rule they fail."""
+    return lines.malformed_rating_lines(read_table(spark, data_dir, "rating_lines"),
+                                        TEXT_LINE_IDS)
+
+
 def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows from the raw catalogue lines (lines without an id left out)."""
     return lines.parse_movie_lines(read_table(spark, data_dir, "movie_lines"), TEXT_LINE_IDS)

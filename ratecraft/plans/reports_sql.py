@@ -235,6 +235,20 @@ WHERE nf = 4 AND regexp_full_match(u, '[0-9]+') AND regexp_full_match(m, '[0-9]+
   AND TRY_CAST(u AS BIGINT) IS NOT NULL AND TRY_CAST(m AS BIGINT) IS NOT NULL
   AND TRY_CAST(t AS BIGINT) IS NOT NULL"""
 
+RATING_LINE_QUARANTINE_SQL = f"""
+WITH {_RATING_LINE_FIELDS}
+SELECT source, line_no, line, reason FROM (
+  SELECT p.source, p.line_no, src.line, CASE
+    WHEN p.nf <> 4 THEN 'field_count'
+    WHEN NOT regexp_full_match(p.u, '[0-9]+') THEN 'bad_user_id'
+    WHEN NOT regexp_full_match(p.m, '[0-9]+') THEN 'bad_movie_id'
+    WHEN NOT regexp_full_match(p.r, '[0-9]+(\\.[0-9]+)?') THEN 'bad_rating'
+    WHEN NOT regexp_full_match(p.t, '[0-9]+') THEN 'bad_ts'
+    WHEN TRY_CAST(p.u AS BIGINT) IS NULL OR TRY_CAST(p.m AS BIGINT) IS NULL
+      OR TRY_CAST(p.t AS BIGINT) IS NULL THEN 'beyond_64_bits' END AS reason
+  FROM rl_trimmed p JOIN rating_lines src ON p.source = src.source AND p.line_no = src.line_no)
+WHERE reason IS NOT NULL"""
+
 INGEST_MOVIE_LINES_SQL = """
 WITH ml_text AS (
   SELECT source, line_no,
