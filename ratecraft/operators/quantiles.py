@@ -45,8 +45,8 @@ def _value_at(values: list[float], upto: list[int], rank: int) -> float:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int | None = None,
-                    small_distinct: int = SMALL_DISTINCT) -> dict[str, list[float | None]]:
+                    buckets: int | None = None, small_distinct: int = SMALL_DISTINCT,
+                    value_counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
     """Exact quantiles of each numeric column over its non-null values.
 
     The quantile at ``p`` is the value at 0-based position ``(m - 1) p`` of the
@@ -59,7 +59,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     never more than that many rows reach the driver) the counts are finished
     on the driver.  Otherwise the counts are written to the shared checkpoint
     folder; columns within the bound are still finished on the driver, and
-    the rest take the bucketed, distributed path.
+    the rest take the bucketed, distributed path.  When ``value_counts`` is a
+    dict it receives each column's number of non-null values.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -84,6 +85,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         small = [c for c in columns if 0 < sizes.get(c, 0) <= small_distinct]
         large = [c for c in columns if sizes.get(c, 0) > small_distinct]
         head = counts.where(F.col("name").isin(small)).collect() if small else []
+        if value_counts is not None:
+            value_counts.update({r["name"]: r["m"] for r in counts.where(
+                F.col("name").isin(large)).groupBy("name").agg(F.sum("c").alias("m")).collect()})
 
     result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
     if small:
@@ -94,6 +98,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             pairs_.sort()
             values = [v for v, _ in pairs_]
             upto = list(itertools.accumulate(c for _, c in pairs_))
+            if value_counts is not None:
+                value_counts[name] = upto[-1]
             result[name] = [
                 _value_at(values, upto, lo) + frac * (_value_at(values, upto, hi)
                                                       - _value_at(values, upto, lo))

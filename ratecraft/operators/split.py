@@ -25,17 +25,34 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.relational import known_key_flags
+from ratecraft.session import materialize
 
 #: Quantiles whose distinct values cut the target into strata.
 STRATUM_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
-def stratum_breaks(df: DataFrame, target: str) -> list[float]:
+#: Largest hash prefix: at most (strata) x 16^4 = 262,144 bucket decisions.
+MAX_PREFIX = 4
+
+
+def stratum_breaks(df: DataFrame, target: str,
+                   value_counts: dict[str, int] | None = None) -> list[float]:
     """Distinct values of the 0, 25, 50, 75 and 100% quantiles of ``target``."""
-    qs = exact_quantiles(df, [target], STRATUM_PROBS)[target]
+    qs = exact_quantiles(df, [target], STRATUM_PROBS, value_counts=value_counts)[target]
     return sorted({q for q in qs if q is not None})
 
 
+def hash_prefix_for(n_rows: int) -> int:
+    """Hex digits of the hash used as bucket: about sqrt(n) buckets, 1 to MAX_PREFIX.
+
+    Then both the bucket table and the one boundary bucket ranked per stratum
+    hold about sqrt(n) rows.
+    """
+    if n_rows <= 1:
+        return 1
+    return max(1, min(MAX_PREFIX, int(math.log(math.sqrt(n_rows), 16))))
+
+
 def stratum_of(value: Column, breaks: Sequence[float]) -> Column:
     """1-based interval of ``value``; intervals are closed on the right and the
     first also holds the minimum.  Null values get a null stratum."""
@@ -51,15 +68,20 @@ def split_hash(seed: str, id_cols: Sequence[str]) -> Column:
 
 
 def stratified_holdout(df: DataFrame, target: str, fraction: float, id_cols: Sequence[str],
-                       seed: str = "1", prefix: int = 4) -> DataFrame:
+                       seed: str = "1", prefix: int | None = None) -> DataFrame:
     """Add ``is_holdout``: the first ``ceil(n * fraction)`` rows of each stratum.
 
     ``id_cols`` must identify a row.  ``df`` is read three times (breaks,
-    bucket counts, flags), so pass a materialised table.
+    bucket counts, flags), so pass a materialised table or a cheap projection
+    of one.  ``prefix`` (hex digits of the bucket) defaults to
+    ``hash_prefix_for`` the row count.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    breaks = stratum_breaks(df, target)
+    seen: dict[str, int] = {}
+    breaks = stratum_breaks(df, target, seen)
+    if prefix is None:
+        prefix = hash_prefix_for(seen.get(target, 0))
     keyed = df.withColumns({
         "_stratum": stratum_of(F.col(target), breaks),
         "_hash": split_hash(seed, id_cols),
@@ -74,8 +96,10 @@ def stratified_holdout(df: DataFrame, target: str, fraction: float, id_cols: Seq
                  .withColumn("_k", F.greatest(F.lit(0), F.least(
                      F.col("_c"), F.col("_take") - F.col("_before"))))
                  .select("_stratum", "_bucket", "_c", "_k"))
+    # Proven bound: (number of strata, at most 4) x 16^prefix rows; written
+    # once so both branches below broadcast it without recounting the input.
+    decisions = materialize(decisions, "split-decisions")
 
-    # Proven bound: (number of strata) x 16^prefix rows.
     flagged = keyed.join(F.broadcast(decisions),
                          keyed["_stratum"].eqNullSafe(decisions["_stratum"])
                          & (keyed["_bucket"] == decisions["_bucket"]), "left")
