@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bias models, their sweeps and reports.
+"""DuckDB statements of the results of the bias models, their sweeps and reports.
 
 Models are written the direct way: one grouped CTE per stage, the penalty
 grid as a table joined to every stage, and predictions by chained left joins

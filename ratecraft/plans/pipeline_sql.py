@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the modelling tables of ``pipeline``.
+"""DuckDB statements of the results of the modelling tables of ``pipeline``.
 
 Each constant is a list of common table expressions over views named after
 the input tables (``movie_ratings``, ``movies``); ``with_tables`` prefixes a

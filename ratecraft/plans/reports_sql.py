@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for curation, split and profile reports.
+"""DuckDB statements of the results of curation, split and profile reports.
 
 Views are named after the input tables; ``pipeline_sql`` supplies the shared
 stages (current ratings, catalogue, splits, features).
