@@ -8,11 +8,13 @@ For keys ``k_1 .. k_m`` fitted in order on training rows ``T`` with penalty
               / (n_v + L)
     pred    = mu + b_1(k_1) + ... + b_m(k_m)     (null when a key value is unseen)
 
-A null key value is its own group and matches null.  Each stage is one
-grouped aggregation over the training rows joined to the earlier (small,
-one-row-per-key) effect tables, and each effect table is materialised in the
-shared checkpoint folder so the plan of stage ``j`` does not contain the
-plans of all earlier stages.
+A null key value is its own group and matches null.  The training rows are
+read once: one grouping-sets aggregation gives per-key counts and rating sums
+and per-key-pair counts.  Because a residual sum is linear, stage ``j``'s sums
+follow from those pair counts and the earlier (one-row-per-key) effect
+tables, so no stage joins effect tables back onto the rows.  Each effect table
+is materialised in the shared checkpoint folder so the plan of stage ``j``
+does not contain the plans of all earlier stages.
 
 A whole grid of penalties is fitted at once: every effect is an array with
 one slot per penalty, and stage ``j`` computes one sum per slot in a single
@@ -23,6 +25,7 @@ passes over the data as a single fit, instead of one pass per penalty.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +52,21 @@ def _check_penalties(penalties: Sequence[float]) -> list[float]:
     out = [float(p) for p in penalties]
     if not out:
         raise ValueError("at least one penalty is needed")
-    if any(p < 0 or p != p for p in out):
-        raise ValueError("penalties must be >= 0")
+    if any(not 0 <= p < math.inf for p in out):
+        raise ValueError("penalties must be finite and >= 0")
     return out
 
 
+def _double(value: float) -> str:
+    """A SQL double literal of ``value`` (exact: ``repr`` round-trips)."""
+    return f"{float(value)!r}D"
+
+
+# Expressions with one term per penalty slot are written as SQL text and
+# parsed once on the JVM: building them column by column from Python costs
+# several round trips per slot, which dominated the run time of wide grids.
+
+
 @dataclass
 class EffectsModel:
     """A fitted model: ``mu`` and one effect table per key.
@@ -79,19 +92,21 @@ class EffectsModel:
             out = out.join(stage, out[self.keys[j]].eqNullSafe(stage[f"_key{j}"]), "left")
         return out
 
+    def prediction_sql(self, upto: int, slot: int) -> str:
+        """SQL text of the prediction over rows that went through ``attach``."""
+        return " + ".join([_double(self.mu)] + [f"_eff{j}[{slot}]" for j in range(upto)])
+
+    def missing_sql(self, upto: int) -> str:
+        """SQL text: true when one of the first ``upto`` keys was unseen in training."""
+        return " OR ".join(["false"] + [f"_eff{j} IS NULL" for j in range(upto)])
+
     def prediction(self, upto: int, slot: int) -> Column:
         """Prediction column over rows that went through ``attach``."""
-        pred = F.lit(self.mu)
-        for j in range(upto):
-            pred = pred + F.col(f"_eff{j}")[slot]
-        return pred
+        return F.expr(self.prediction_sql(upto, slot))
 
     def missing(self, upto: int) -> Column:
         """True when one of the first ``upto`` keys of the row was unseen in training."""
-        miss = F.lit(False)
-        for j in range(upto):
-            miss = miss | F.col(f"_eff{j}").isNull()
-        return miss
+        return F.expr(self.missing_sql(upto))
 
     def effects_table(self, j: int, slot: int = 0) -> DataFrame:
         """Stage ``j`` as ``(key, effect, n)`` for one penalty."""
@@ -101,32 +116,91 @@ class EffectsModel:
                          F.col(f"_n{j}").alias("n"))
 
 
+def _grouping_id(keys: Sequence[str], chosen: Sequence[str]) -> int:
+    """``grouping_id()`` of the grouping set ``chosen`` over the columns ``keys``.
+
+    Bit ``len(keys) - 1 - i`` is set when ``keys[i]`` is not grouped.
+    """
+    return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in chosen)
+
+
+def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating") -> DataFrame:
+    """Per key value and per pair of key values: row count and rating sum, in one pass.
+
+    One grouping-sets aggregation over ``rows`` yields, for every key ``k_j``,
+    ``(k_j, _n, _sum)`` and, for every earlier key ``k_i`` (``i < j``), the
+    pair counts ``(k_i, k_j, _n)``; ``_gid`` tells the sets apart (a null key
+    value stays its own group).  The result is materialised: its size is
+    bounded by the number of distinct key pairs, which for every pair except
+    the first two keys is far below the number of rows.
+    """
+    keys = list(keys)
+    sets = [[k] for k in keys] + [[keys[i], keys[j]]
+                                  for j in range(len(keys)) for i in range(j)]
+    stats = rows.groupingSets(sets, *keys).agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
+        F.sum(rating).alias("_sum"))
+    return materialize(stats, "key-statistics")
+
+
 def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = (0.0,),
                 rating: str = "rating") -> EffectsModel:
-    """Fit the ordered additive model for every penalty of the grid at once."""
+    """Fit the ordered additive model for every penalty of the grid at once.
+
+    The training rows are read once, by ``key_statistics``.  Stage ``j``'s
+    residual sum for key value ``v`` and penalty slot ``s`` is::
+
+        sum_v(rating) - n_v * mu - sum over i < j, u of c_ij(u, v) * b_i(u)[s]
+
+    where ``c_ij(u, v)`` counts training rows with ``k_i = u`` and ``k_j = v``.
+    That is the row-by-row residual sum regrouped, so every stage works on
+    pair tables and earlier (one-row-per-key) effect tables, never on rows.
+    """
     penalties = _check_penalties(penalties)
     if len(penalties) > MAX_SLOTS:
         raise ValueError(f"fit at most {MAX_SLOTS} penalties at once; see sweep_effects")
     keys = list(keys)
     rows = train.select(*dict.fromkeys(keys + [rating]))
-    stats = rows.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
+    if not keys:
+        stats = rows.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+        if not stats["n"]:
+            raise ValueError("no training rows")
+        return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=keys,
+                            penalties=penalties, stages=[])
+    table = key_statistics(rows, keys, rating)
+    gid = F.col("_gid")
+    totals = table.where(gid == _grouping_id(keys, keys[:1])).agg(
+        F.sum("_sum").alias("s"), F.sum("_n").alias("n")).first()
+    if not totals["n"]:
         raise ValueError("no training rows")
-    model = EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=keys,
-                         penalties=penalties, stages=[])
+    mu = float(totals["s"]) / int(totals["n"])
+    model = EffectsModel(mu=mu, n_train=int(totals["n"]), keys=keys, penalties=penalties,
+                         stages=[])
     for j, key in enumerate(keys):
-        joined = model.attach(rows, upto=j)
-        n = F.count(F.lit(1)).alias("_n")
+        single = table.where(gid == _grouping_id(keys, [key])).select(
+            F.col(key).alias("_v"), "_n", (F.col("_sum") - F.col("_n") * F.lit(mu)).alias("_s"))
         if j == 0:
-            grouped = joined.groupBy(key).agg(n, F.sum(F.col(rating) - model.mu).alias("_s"))
-            sums = [F.col("_s")] * len(penalties)
+            sums = ["_s"] * len(penalties)
+            grouped = single
         else:
-            resid = [F.sum(F.col(rating) - model.prediction(j, s)).alias(f"_s{s}")
-                     for s in range(len(penalties))]
-            grouped = joined.groupBy(key).agg(n, *resid)
-            sums = [F.col(f"_s{s}") for s in range(len(penalties))]
-        effect = F.array(*[sums[s] / (F.col("_n") + F.lit(p)) for s, p in enumerate(penalties)])
-        stage = grouped.select(F.col(key).alias(f"_key{j}"), effect.alias(f"_eff{j}"),
+            parts = []
+            for i in range(j):
+                st = model.stages[i]
+                pair = table.where(gid == _grouping_id(keys, [keys[i], key])).select(
+                    F.col(keys[i]).alias("_u"), F.col(key).alias("_v"), F.col("_n").alias("_c"))
+                parts.append(pair.join(st, pair["_u"].eqNullSafe(st[f"_key{i}"]), "left")
+                             .select("_v", "_c", F.col(f"_eff{i}").alias("_e")))
+            earlier = parts[0]
+            for part in parts[1:]:
+                earlier = earlier.unionByName(part)
+            explained = earlier.groupBy("_v").agg(*[
+                F.expr(f"sum(_c * _e[{s}]) AS _p{s}") for s in range(len(penalties))])
+            grouped = single.join(explained, single["_v"].eqNullSafe(explained["_v"]), "left") \
+                .drop(explained["_v"])
+            sums = [f"(_s - coalesce(_p{s}, 0D))" for s in range(len(penalties))]
+        effect = F.expr("array(" + ", ".join(
+            f"{sums[s]} / (_n + {_double(p)})" for s, p in enumerate(penalties)) + ")")
+        stage = grouped.select(F.col("_v").alias(f"_key{j}"), effect.alias(f"_eff{j}"),
                                F.col("_n").alias(f"_n{j}"))
         model.stages.append(materialize(stage, f"effects-{key}"))
     return model
@@ -145,14 +219,14 @@ def score_effects(model: EffectsModel, test: DataFrame, cases: Sequence[tuple[in
     rows = model.attach(test.select(*dict.fromkeys(keys + [rating])), upto=upto)
     prefixes = sorted({m for m, _ in cases})
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.when(model.missing(m), 1).otherwise(0)).alias(f"miss{m}") for m in prefixes]
-    aggs += [F.sum(F.pow(model.prediction(m, s) - F.col(rating), 2)).alias(f"sse{m}_{s}")
+    aggs += [F.expr(f"sum(CASE WHEN {model.missing_sql(m)} THEN 1 ELSE 0 END) AS miss{m}")
+             for m in prefixes]
+    aggs += [F.expr(f"sum(pow({model.prediction_sql(m, s)} - `{rating}`, 2)) AS sse{m}_{s}")
              for m, s in cases]
     totals = rows.agg(*aggs)
-    per_case = F.array(*[
-        F.struct(F.lit(m).alias("stages"), F.lit(model.penalties[s]).alias("penalty"),
-                 F.col(f"miss{m}").alias("n_missing"), F.col(f"sse{m}_{s}").alias("sse"))
-        for m, s in cases])
+    per_case = F.expr("array(" + ", ".join(
+        f"named_struct('stages', {m}, 'penalty', {_double(model.penalties[s])}, "
+        f"'n_missing', miss{m}, 'sse', sse{m}_{s})" for m, s in cases) + ")")
     out = totals.select("n", F.explode(per_case).alias("c")).select("c.*", "n")
     rmse = F.when((F.col("n_missing") == 0) & (F.col("n") > 0),
                   F.sqrt(F.col("sse") / F.col("n")))
@@ -234,11 +308,12 @@ def sweep_single_key(train: DataFrame, test: DataFrame, key: str, penalties: Seq
     aggs = [F.sum("nt").alias("n"),
             F.sum(F.when(F.col("_n").isNull(), F.col("nt")).otherwise(0)).alias("n_missing")]
     for s, p in enumerate(penalties):
-        b = F.col("_s") / (F.col("_n") + F.lit(p))
-        aggs.append(F.sum(F.col("qt") - 2 * b * F.col("st") + F.col("nt") * b * b).alias(f"sse{s}"))
+        b = f"(_s / (_n + {_double(p)}))"
+        aggs.append(F.expr(f"sum(qt - 2 * {b} * st + nt * {b} * {b}) AS sse{s}"))
     totals = joined.agg(*aggs)
-    per = F.array(*[F.struct(F.lit(p).alias("penalty"), F.col(f"sse{s}").alias("sse"))
-                    for s, p in enumerate(penalties)])
+    per = F.expr("array(" + ", ".join(
+        f"named_struct('penalty', {_double(p)}, 'sse', sse{s})"
+        for s, p in enumerate(penalties)) + ")")
     out = totals.select("n", "n_missing", F.explode(per).alias("c")).select("c.*", "n", "n_missing")
     return out.select("penalty", F.when((F.col("n_missing") == 0) & (F.col("n") > 0),
                                         F.sqrt(F.col("sse") / F.col("n"))).alias("rmse"))

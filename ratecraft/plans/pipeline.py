@@ -12,6 +12,7 @@ Stages, each a DataFrame derived from the previous one::
 Tables that later stages read more than once are written as parquet to the
 shared checkpoint folder, which cuts their lineage, lets later stages read
 only the columns they need, and gives adaptive execution measured sizes.
+Tables read once stay lazy views over the written ones.
 """
 
 from __future__ import annotations
@@ -135,9 +136,12 @@ class RatingPipeline:
 
     @cached_property
     def train(self) -> DataFrame:
-        """Genre-level training rows (materialised)."""
-        rows = self.inner_flagged.where(~F.col("is_holdout")).drop("is_holdout")
-        return materialize(rows, "train")
+        """Genre-level training rows: a filter over the materialised inner flags.
+
+        The fit reads its training rows once, so a copy would cost a write
+        and save nothing.
+        """
+        return self.inner_flagged.where(~F.col("is_holdout")).drop("is_holdout")
 
     @cached_property
     def test(self) -> DataFrame:
@@ -155,10 +159,14 @@ class RatingPipeline:
 
     @cached_property
     def development_model_rows(self) -> DataFrame:
-        """Genre-level development rows for the final fit (materialised)."""
-        return materialize(self.development_features, "development-features")
+        """Genre-level development rows for the final fit.
+
+        Left lazy: the fit reads them once (one grouping-sets pass), so the
+        genre explode runs once over the materialised outer split.
+        """
+        return self.development_features
 
     @cached_property
     def validation_model_rows(self) -> DataFrame:
-        """Genre-level validation rows for the final score (materialised)."""
-        return materialize(self.validation_features, "validation-features")
+        """Genre-level validation rows for the final score, read once (lazy)."""
+        return self.validation_features
