@@ -136,3 +136,35 @@ def test_penalty_grid_has_no_drift():
     grid = fx.penalty_grid(20.0)
     assert len(grid) == 81 and grid[12] == 3.0 and grid[-1] == 20.0
     assert all(math.isclose(g, i * 0.25) for i, g in enumerate(grid))
+
+
+def _brute_force_effects(rows, keys, penalty):
+    """Stage-by-stage residual sums computed row by row in plain Python."""
+    mu = sum(r[-1] for r in rows) / len(rows)
+    stages = []
+    for j in range(len(keys)):
+        sums, counts = {}, {}
+        for r in rows:
+            resid = r[-1] - mu - sum(stages[i][r[i]] for i in range(j))
+            sums[r[j]] = sums.get(r[j], 0.0) + resid
+            counts[r[j]] = counts.get(r[j], 0) + 1
+        stages.append({v: sums[v] / (counts[v] + penalty) for v in sums})
+    return mu, stages
+
+
+def test_regrouped_fit_equals_row_by_row_fit(spark):
+    rnd = random.Random(5)
+    # Three keys, each with a null value mixed in, and repeated rows.
+    rows = [(rnd.choice([None, 1, 2, 3, 4, 5]), rnd.choice([None, 10, 11, 12]),
+             rnd.choice([None, "a", "b"]), float(rnd.randrange(1, 11)) / 2) for _ in range(250)]
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "movie_id long, user_id long, genre string, rating double")
+    keys = ["movie_id", "user_id", "genre"]
+    grid = [0.0, 1.5, 7.0]
+    model = fx.fit_effects(df, keys, grid)
+    for slot, penalty in enumerate(grid):
+        mu, expected = _brute_force_effects(rows, keys, penalty)
+        assert model.mu == pytest.approx(mu)
+        for j in range(len(keys)):
+            got = {r[0]: r["effect"] for r in model.effects_table(j, slot).collect()}
+            assert got == pytest.approx(expected[j], rel=1e-9, abs=1e-12)
