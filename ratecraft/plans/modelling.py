@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import effects as fx
 from ratecraft.operators import profile
 from ratecraft.plans.pipeline import RatingPipeline
+from ratecraft.plans.splits import leak_free_sides
 from ratecraft.session import materialize
 
 #: Penalty grids of the sweeps: 0 to 10 and 0 to 20 in steps of 0.25.
@@ -189,6 +190,77 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(RatingPipeline(spark, data_dir))
 
 
+def _best_point(scores: DataFrame, cond) -> DataFrame:
+    """One row ``(penalty, rmse)``: the lowest non-null error, the smallest penalty on ties.
+
+    A global aggregate, so the row exists (with nulls) even when no error is defined.
+    """
+    best = scores.where(cond & F.col("rmse").isNotNull()).agg(
+        F.min(F.struct("rmse", "penalty")).alias("b"))
+    return best.select(F.col("b.penalty").alias("penalty"), F.col("b.rmse").alias("rmse"))
+
+
+def leak_free_leaderboard(pipe: RatingPipeline) -> DataFrame:
+    """The eleven models tuned without touching validation, with the penalty each used.
+
+    Models 1-9 are fitted and scored on the leak-free inner split (drawn per
+    rating, so no rating sits on both sides).  Models 10 and 11 take the
+    penalty that minimises the five-effect inner test error over 0-10 and
+    0-20, and report the validation error of the model fitted on development
+    at that penalty.  The penalties are matched by a join, so the choice never
+    leaves the cluster.
+    """
+    sides = materialize(leak_free_sides(pipe), "leak-free-sides")
+    train = sides.where(F.col("side") == "train").drop("side")
+    test = sides.where(F.col("side") == "test").drop("side")
+    inner = fx.fit_effects(train, fx.ALL_KEYS, WIDE_GRID)
+    narrow = range(len(NARROW_GRID))
+    first = ([(m, 0) for m in range(6)] + [(1, inner.slot(DEFAULT_PENALTY))]
+             + [(1, s) for s in narrow] + [(5, s) for s in narrow])
+    rest = [(5, s) for s in range(len(NARROW_GRID), len(WIDE_GRID))]
+    inner_scores = materialize(fx.score_effects(inner, test, first).unionByName(
+        fx.score_effects(inner, test, rest)), "leak-free-scores")
+    outer = fx.fit_effects(pipe.development_model_rows, fx.ALL_KEYS, WIDE_GRID)
+    outer_scores = materialize(fx.score_effects(
+        outer, pipe.validation_model_rows, [(5, s) for s in range(len(WIDE_GRID))]),
+        "outer-scores")
+
+    def label(step: int) -> list:
+        return [F.lit(step).alias("step"), F.lit(LEADERBOARD_METHODS[step - 1]).alias("method")]
+
+    def fixed(step: int, stages: int, penalty: float) -> DataFrame:
+        rows = inner_scores.where((F.col("stages") == stages) & (F.col("penalty") == penalty))
+        return rows.agg(F.min("rmse").alias("rmse")).select(
+            *label(step), F.lit(penalty).alias("penalty"), "rmse")
+
+    def tuned(step: int, stages: int, stop: float) -> DataFrame:
+        cond = (F.col("stages") == stages) & (F.col("penalty") <= stop)
+        return _best_point(inner_scores, cond).select(*label(step), "penalty", "rmse")
+
+    def validated(step: int, stop: float) -> DataFrame:
+        chosen = _best_point(inner_scores, (F.col("stages") == 5) & (F.col("penalty") <= stop))
+        scored = outer_scores.select(F.col("penalty").alias("_p"), F.col("rmse").alias("_r"))
+        return chosen.join(scored, chosen["penalty"] == scored["_p"], "left").select(
+            *label(step), "penalty", F.col("_r").alias("rmse"))
+
+    parts = [fixed(m + 1, m, 0.0) for m in range(6)]
+    parts.append(fixed(7, 1, DEFAULT_PENALTY))
+    parts.append(tuned(8, 1, NARROW_GRID[-1]))
+    parts.append(tuned(9, 5, NARROW_GRID[-1]))
+    parts.append(validated(10, NARROW_GRID[-1]))
+    parts.append(validated(11, WIDE_GRID[-1]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("step").cast("int"), "method", F.col("penalty").cast("double"),
+                      F.col("rmse").cast("double"))
+
+
+def leak_free_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard tuned on the leak-free inner split; validation is only scored."""
+    return leak_free_leaderboard(RatingPipeline(spark, data_dir))
+
+
 def final_effects(pipe: RatingPipeline) -> DataFrame:
     """Effect tables of the five-stage model at the best validation penalty.
 

@@ -7,7 +7,7 @@ with ``IS NOT DISTINCT FROM`` so that null keys match null.
 
 from __future__ import annotations
 
-from ratecraft.plans.pipeline_sql import MODEL_TABLES_SQL, with_tables
+from ratecraft.plans.pipeline_sql import LEAK_FREE_SPLIT_SQL, MODEL_TABLES_SQL, with_tables
 
 _ALL_KEYS = ["movie_id", "user_id", "year_rated", "release_year", "genre"]
 
@@ -162,3 +162,35 @@ FINAL_MODEL_EFFECTS_SQL = with_tables(
                           "validation_features")
               + ",\nfe_best AS (SELECT penalty FROM fe WHERE rmse IS NOT NULL "
                 "ORDER BY rmse, penalty LIMIT 1)"))
+
+
+def _best_sql(curve: str, stop: float) -> str:
+    """One row ``(penalty, rmse)``: lowest non-null error up to ``stop``, smallest penalty on ties."""
+    return (f"(SELECT b.penalty, b.rmse FROM (SELECT 1) one LEFT JOIN ("
+            f"SELECT penalty, rmse FROM {curve} WHERE rmse IS NOT NULL AND penalty <= {stop} "
+            f"ORDER BY rmse, penalty LIMIT 1) b ON true)")
+
+
+_LEAK_FREE_CTES = ",\n".join(
+    [_curve_ctes(name, keys, grid, "lf_train", "lf_test")
+     for name, keys, grid, *_ in _LEADERBOARD_PARTS[:7]]
+    + [_curve_ctes("lfi_item", _ALL_KEYS[:1], _grid_sql(40), "lf_train", "lf_test"),
+       _curve_ctes("lfi", _ALL_KEYS, _grid_sql(80), "lf_train", "lf_test"),
+       _curve_ctes("lfo", _ALL_KEYS, _grid_sql(80), "development_features",
+                   "validation_features")])
+
+_FIXED_PENALTIES = [0.0] * 6 + [3.0]
+
+LEAK_FREE_MODEL_LEADERBOARD_SQL = with_tables(
+    "\nUNION ALL\n".join(
+        [f"SELECT {i + 1} AS step, '{label}' AS method, {p}::DOUBLE AS penalty, "
+         f"(SELECT min(rmse) FROM {name}) AS rmse"
+         for i, ((name, *_, label), p) in enumerate(zip(_LEADERBOARD_PARTS[:7],
+                                                        _FIXED_PENALTIES))]
+        + [f"SELECT 8, '{_LEADERBOARD_PARTS[7][-1]}', b.penalty, b.rmse "
+           f"FROM {_best_sql('lfi_item', 10)} b",
+           f"SELECT 9, '{_LEADERBOARD_PARTS[8][-1]}', b.penalty, b.rmse FROM {_best_sql('lfi', 10)} b"]
+        + [f"SELECT {step}, '{_LEADERBOARD_PARTS[step - 1][-1]}', b.penalty, o.rmse "
+           f"FROM {_best_sql('lfi', stop)} b LEFT JOIN lfo o ON o.penalty = b.penalty"
+           for step, stop in [(10, 10), (11, 20)]]),
+    ctes_with(LEAK_FREE_SPLIT_SQL + ",\n" + _LEAK_FREE_CTES))

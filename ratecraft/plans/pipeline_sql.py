@@ -111,6 +111,36 @@ inner_split AS (
 train AS (SELECT * EXCLUDE (side) FROM inner_split WHERE side = 'train'),
 test AS (SELECT * EXCLUDE (side) FROM inner_split WHERE side = 'test')"""
 
+#: The leak-free inner split: a 20% stratified hold-out of the rating-level
+#: development rows, cold test ratings dropped, then the genre explode.
+LEAK_FREE_SPLIT_SQL = """
+lf_breaks AS (
+  SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS b
+  FROM development),
+lf_keyed AS (
+  SELECT d.*, 1 + len(list_filter(b[2:], lambda x: d.rating > x)) AS stratum,
+         md5(concat_ws('|', '1', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR))) AS h
+  FROM development d, lf_breaks),
+lf_holdout AS (
+  SELECT user_id, movie_id, rating, ts, title, genres,
+         row_number() OVER (PARTITION BY stratum ORDER BY h, user_id, movie_id)
+           <= ceil(count(*) OVER (PARTITION BY stratum) * 0.2) AS is_holdout
+  FROM lf_keyed),
+lf_sides AS (
+  SELECT * EXCLUDE (is_holdout), 'train' AS side FROM lf_holdout WHERE NOT is_holdout
+  UNION ALL
+  SELECT * EXCLUDE (is_holdout), 'test' AS side FROM lf_holdout WHERE is_holdout
+    AND movie_id IN (SELECT movie_id FROM lf_holdout WHERE NOT is_holdout)
+    AND user_id IN (SELECT user_id FROM lf_holdout WHERE NOT is_holdout)),
+lf_features AS (
+  SELECT user_id, movie_id, rating, ts, title, genres,
+    CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year_rated,
+    TRY_CAST(NULLIF(regexp_extract(title, '[0-9]{4}'), '') AS INTEGER) AS release_year,
+    unnest(coalesce(list_distinct(string_split(genres, '|')), [NULL])) AS genre, side
+  FROM lf_sides),
+lf_train AS (SELECT * EXCLUDE (side) FROM lf_features WHERE side = 'train'),
+lf_test AS (SELECT * EXCLUDE (side) FROM lf_features WHERE side = 'test')"""
+
 #: Every stage up to train and test, in dependency order.
 MODEL_TABLES_SQL = ",".join([CURRENT_RATINGS_SQL, CLEAN_CATALOGUE_SQL, ENRICHED_SQL,
                              OUTER_SPLIT_SQL, FEATURES_SQL, INNER_SPLIT_SQL])

@@ -7,7 +7,8 @@ stages (current ratings, catalogue, splits, features).
 from __future__ import annotations
 
 from ratecraft.plans.pipeline_sql import (CLEAN_CATALOGUE_SQL, CURRENT_RATINGS_SQL,
-                                          ENRICHED_SQL, MODEL_TABLES_SQL, with_tables)
+                                          ENRICHED_SQL, LEAK_FREE_SPLIT_SQL, MODEL_TABLES_SQL,
+                                          with_tables)
 
 _CURATED = ",".join([CURRENT_RATINGS_SQL, CLEAN_CATALOGUE_SQL, ENRICHED_SQL])
 
@@ -190,26 +191,8 @@ FROM enriched e LEFT JOIN (
   FROM (SELECT user_id, {_GENRE} FROM enriched) GROUP BY user_id) g ON e.user_id = g.user_id
 GROUP BY e.user_id""", _CURATED)
 
-LEAK_FREE_INNER_SPLIT_SQL = with_tables(f"""
-SELECT user_id, movie_id, rating, ts, title, genres, {_YEARS}, {_GENRE}, side FROM (
-  SELECT *, 'train' AS side FROM lf_holdout WHERE NOT is_holdout
-  UNION ALL
-  SELECT *, 'test' FROM lf_holdout WHERE is_holdout
-    AND movie_id IN (SELECT movie_id FROM lf_holdout WHERE NOT is_holdout)
-    AND user_id IN (SELECT user_id FROM lf_holdout WHERE NOT is_holdout))""",
-    MODEL_TABLES_SQL + """,
-lf_breaks AS (
-  SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS b
-  FROM development),
-lf_keyed AS (
-  SELECT d.*, 1 + len(list_filter(b[2:], lambda x: d.rating > x)) AS stratum,
-         md5(concat_ws('|', '1', CAST(user_id AS VARCHAR), CAST(movie_id AS VARCHAR))) AS h
-  FROM development d, lf_breaks),
-lf_holdout AS (
-  SELECT user_id, movie_id, rating, ts, title, genres,
-         row_number() OVER (PARTITION BY stratum ORDER BY h, user_id, movie_id)
-           <= ceil(count(*) OVER (PARTITION BY stratum) * 0.2) AS is_holdout
-  FROM lf_keyed)""")
+LEAK_FREE_INNER_SPLIT_SQL = with_tables(
+    "SELECT * FROM lf_features", MODEL_TABLES_SQL + "," + LEAK_FREE_SPLIT_SQL)
 
 #: Rating-line rule: strip one BOM and one CR, trim spaces and tabs, four '::' fields.
 _RATING_LINE_FIELDS = """
