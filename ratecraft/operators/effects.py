@@ -130,7 +130,8 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating")
     One grouping-sets aggregation over ``rows`` yields, for every key ``k_j``,
     ``(k_j, _n, _sum)`` and, for every earlier key ``k_i`` (``i < j``), the
     pair counts ``(k_i, k_j, _n)``; ``_gid`` tells the sets apart (a null key
-    value stays its own group).  The result is materialised: its size is
+    value stays its own group).  The result is materialised with one folder
+    per grouping set, so each stage reads only the sets it uses.  Its size is
     bounded by the number of distinct key pairs, which for every pair except
     the first two keys is far below the number of rows.
     """
@@ -140,7 +141,7 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating")
     stats = rows.groupingSets(sets, *keys).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
         F.sum(rating).alias("_sum"))
-    return materialize(stats, "key-statistics")
+    return materialize(stats, "key-statistics", partition_by=["_gid"])
 
 
 def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = (0.0,),

@@ -82,16 +82,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         staged.unpersist()
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+def materialize(df: DataFrame, label: str = "table",
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet under the shared checkpoint folder and read it back.
 
     This cuts lineage like ``reliable_checkpoint`` and survives executor loss,
     but the copy is columnar: later stages read only the columns they use,
     and the measured file sizes let adaptive execution pick broadcast joins
-    for small results on facts rather than on estimates.
+    for small results on facts rather than on estimates.  ``partition_by``
+    writes one folder per value, so a later filter on it reads only its
+    folders.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
