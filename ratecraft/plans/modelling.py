@@ -294,6 +294,17 @@ def final_model_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_effects(RatingPipeline(spark, data_dir))
 
 
+def genre_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, the final model's genre effect at the chosen penalty and its rows.
+
+    The genre stage comes last, so its effect is what a genre moves a
+    prediction after movie, user and both year effects; null genre is a row.
+    """
+    stage = final_effects(RatingPipeline(spark, data_dir)).where(
+        F.col("stage") == len(fx.ALL_KEYS))
+    return stage.select(F.col("key_value").alias("genre"), "effect", "n")
+
+
 def item_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-bin histogram of the unshrunk movie effects."""
     return profile.histogram_by_count(item_effects(spark, data_dir), "effect", 10)

@@ -154,14 +154,19 @@ _FINAL_STAGES = "\nUNION ALL\n".join(
     f"CAST(n AS BIGINT) AS n FROM fe_b{j} WHERE penalty = (SELECT penalty FROM fe_best)"
     for j, key in enumerate(_ALL_KEYS, start=1))
 
+_FINAL_CTES = ctes_with(
+    _curve_ctes("fe", _ALL_KEYS, _grid_sql(80), "development_features", "validation_features")
+    + ",\nfe_best AS (SELECT penalty FROM fe WHERE rmse IS NOT NULL "
+      "ORDER BY rmse, penalty LIMIT 1)")
+
 FINAL_MODEL_EFFECTS_SQL = with_tables(
     "SELECT 0 AS stage, 'mu' AS key_name, NULL::VARCHAR AS key_value, mu AS effect, "
     "(SELECT CAST(count(*) AS BIGINT) FROM development_features) AS n FROM fe_mu\n"
-    "UNION ALL\n" + _FINAL_STAGES,
-    ctes_with(_curve_ctes("fe", _ALL_KEYS, _grid_sql(80), "development_features",
-                          "validation_features")
-              + ",\nfe_best AS (SELECT penalty FROM fe WHERE rmse IS NOT NULL "
-                "ORDER BY rmse, penalty LIMIT 1)"))
+    "UNION ALL\n" + _FINAL_STAGES, _FINAL_CTES)
+
+GENRE_EFFECT_TABLE_SQL = with_tables(
+    "SELECT k AS genre, b AS effect, CAST(n AS BIGINT) AS n FROM fe_b5 "
+    "WHERE penalty = (SELECT penalty FROM fe_best)", _FINAL_CTES)
 
 
 def _best_sql(curve: str, stop: float) -> str:
