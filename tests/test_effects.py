@@ -127,9 +127,19 @@ def test_best_penalty_skips_null_and_prefers_smallest(spark):
     assert fx.best_penalty(empty).count() == 0
 
 
-def test_negative_penalty_is_rejected(train):
+@pytest.mark.parametrize("penalty", [-1.0, math.inf, math.nan])
+def test_negative_or_non_finite_penalty_is_rejected(train, penalty):
     with pytest.raises(ValueError):
-        fx.fit_effects(train, ["movie_id"], [-1.0])
+        fx.fit_effects(train, ["movie_id"], [penalty])
+
+
+def test_penalties_with_long_decimals_fit_exactly(spark):
+    rows = [(1, 5.0), (1, 3.0), (2, 1.0)]
+    df = spark.createDataFrame(rows, "movie_id long, rating double")
+    penalty = 1 / 3
+    model = fx.fit_effects(df, ["movie_id"], [penalty])
+    effects = {r["movie_id"]: r["effect"] for r in model.effects_table(0).collect()}
+    assert effects == pytest.approx({1: 2.0 / (2 + penalty), 2: -2.0 / (1 + penalty)}, rel=1e-15)
 
 
 def test_penalty_grid_has_no_drift():
