@@ -7,10 +7,10 @@ and SHA-256 digests, so that two runs can be compared without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import decontamination, quality, sharding
+from ratecraft.llm import bpe, decontamination, language_id, quality, sharding
 from ratecraft.session import read_table
 
 
@@ -41,3 +41,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "lang", "log_perplexity", "band_low", "band_high")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of each document's ids and of the text decoded from them."""
+    vocab = bpe.vocabulary()
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocab, keep=["doc_id"])
+    decoded = bpe.decode_texts(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocab)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256",
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def _fold(parts: int) -> Column:
+    """A repeatable fold of the document: CRC-32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the two folds that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    trees = language_id.fit_languages(docs.where(_fold(3) != 1))
+    found = language_id.identify_language(docs.select("doc_id", "text"), trees, keep=["doc_id"])
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")

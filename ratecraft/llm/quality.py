@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.blocks import (SPACED_WORD, Block, SortedTable, Words, map_texts, mix,
-                                  per_row_sums, span_hashes, split_words, text_blocks,
-                                  word_hashes)
+                                  per_row_sums, span_hashes, split_words, word_hashes)
+from ratecraft.llm.ngrams import count_grams
 from ratecraft.session import materialize
 
 ORDER = 4
@@ -58,48 +58,6 @@ def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep], before[np.minimum(ends, len(packed))]
 
 
-def count_grams(docs: DataFrame, lang: str = "lang") -> DataFrame:
-    """Occurrences of every gram per language over all texts: ``lang``, ``gram``, ``n``.
-
-    Tasks add up their own grams first, so the shuffle carries distinct grams
-    per task rather than occurrences.
-    """
-    def run(batches):
-        sums: dict[str, list] = {}
-
-        def add(name, keys, counts, limit=1 << 21):
-            held = sums.setdefault(name, [[], [], 0])
-            held[0].append(keys)
-            held[1].append(counts)
-            held[2] += len(keys)
-            if held[2] > limit:
-                keys, at = np.unique(np.concatenate(held[0]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate(held[1])).astype(np.int64)
-                sums[name] = [[keys], [counts], 0]
-
-        for block in text_blocks(batches):
-            found, first = grams(block)
-            names = block.rows.column("lang").to_pylist()
-            for name in dict.fromkeys(names):
-                rows = [i for i, x in enumerate(names) if x == name]
-                own = found if len(rows) == len(names) else np.concatenate(
-                    [found[first[i]:first[i + 1]] for i in rows])
-                add(name, *np.unique(own, return_counts=True))
-        for name in list(sums):
-            add(name, np.zeros(0, np.uint32), np.zeros(0, np.int64), -1)
-            keys, counts = sums.pop(name)[:2]
-            for at in range(0, len(keys[0]), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(keys[0][part]), pa.string()),
-                     pa.array(keys[0][part].astype(np.int32)), pa.array(counts[0][part])],
-                    names=["lang", "gram", "n"])
-
-    named = docs.select(_language(lang), "text")
-    return (named.mapInArrow(run, "lang string, gram int, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
-
 def _language(lang: str):
     return F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang")
 
@@ -199,7 +157,7 @@ class PerplexityModel:
 
 def fit_model(docs: DataFrame, lang: str = "lang") -> PerplexityModel:
     """Count all texts with Spark and estimate one model per language."""
-    counted = count_grams(docs, lang).toArrow()
+    counted = count_grams(docs.select(_language(lang), "text"), grams).toArrow()
     languages = sorted(set(counted["lang"].unique().to_pylist()))
     tables = []
     for name in languages:
