@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import bpe, decontamination, language_id, quality, sharding
+from ratecraft.llm.near_duplicates import near_duplicate_groups
+from ratecraft.llm.passages import remove_repeated_passages
 from ratecraft.session import read_table
 
 
@@ -63,3 +65,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language_id.fit_languages(docs.where(_fold(3) != 1))
     found = language_id.identify_language(docs.select("doc_id", "text"), trees, keep=["doc_id"])
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles; the first of each stays."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), 3, 0.85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat 50-word passages of earlier documents."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256)
+        .alias("kept_sha256"))
