@@ -26,11 +26,12 @@ def _to_smallest(links: DataFrame, large: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Nodes of a table of links ``a``, ``b`` with the smallest node they reach, as ``component``.
+    """Nodes of a table of links, two columns, with the smallest node they reach, as ``component``.
 
     Each round moves links towards the smallest node; it ends when every node
     is linked to that node alone.  Links only ever get fewer.
     """
+    links = links.toDF("a", "b")
     links = materialize(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:

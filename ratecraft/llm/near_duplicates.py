@@ -2,15 +2,16 @@
 
 A document is its set of distinct word shingles.  Texts with equal sets are
 folded into one.  MinHash samples in bands put similar sets into shared
-buckets, and every member of a bucket is compared with the bucket's first
-document only, never with all others.  An odd sketch, the parity bitmap of the
+buckets, and the members of a bucket are compared with chosen ones of
+them, never all with all.  An odd sketch, the parity bitmap of the
 MinHash samples, estimates each such pair from the population count of an
 exclusive or; pairs that may be similar are decided on their full sets.
 
-A pair with neither member first in its bucket is not lost.  If x isn't linked
-to the bucket's first document c, any y linked to x shares with it an element
-in which both differ from c.  Members are therefore put into new buckets by
-those differing elements, without c, until no bucket is left.
+A bucket has two such documents: the one with the smallest key, and one drawn
+anew for every bucket, so that members of a large group meet many others.  Who
+stays outside the group of a document it nearly equals gets another try: it is
+compared with documents that differ from that one in the same shingles, of
+each kind the one that differs least.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ BANDS, BAND_ROWS = 30, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 16
 #: Pairs estimated this far below the wanted similarity are not compared in full.
-MARGIN = 0.3
+MARGIN = 0.15
+#: Differing shingles by which a document that stayed outside is compared again.
+DIFFERENCES = 24
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(
     np.uint32) | np.uint32(1)
@@ -94,26 +97,46 @@ def _estimate(a: str, b: str) -> Column:
     return 1 + F.log(left) * F.lit(size / (4 * SAMPLES))
 
 
-def _pairs_to_check(buckets: DataFrame, sketches: DataFrame, limit: float) -> DataFrame:
-    """Pairs of each bucket's first open member and another one that may be similar."""
-    first = (buckets.groupBy("bucket").agg(
-        F.min(F.when(F.col("open"), F.col("id"))).alias("center"), F.min("id").alias("a"),
-        F.max("id").alias("b")).where("a < b and center is not null").select("bucket", "center"))
-    pairs = (buckets.join(first, "bucket").where("id != center").select("center", "id").distinct())
-    return (pairs.join(sketches.select("id", F.col("sketch").alias("s")), "id")
+def _maybe_similar(pairs: DataFrame, sketches: DataFrame, limit: float) -> DataFrame:
+    """Distinct pairs ``center``, ``id`` whose estimated similarity reaches the limit."""
+    return (pairs.where("id != center").distinct()
+            .join(sketches.select("id", F.col("sketch").alias("s")), "id")
             .join(sketches.select(F.col("id").alias("center"), F.col("sketch").alias("t")), "center")
             .where(_estimate("s", "t") >= limit).select("center", "id"))
 
 
+def _bucket_pairs(buckets: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's smallest key and with a drawn member."""
+    chosen = (buckets.groupBy("bucket").agg(
+        F.min("id").alias("a"), F.max("id").alias("b"),
+        F.min(F.struct(F.xxhash64("bucket", "id").alias("draw"), "id")).alias("drawn"))
+        .where("a < b").select("bucket", F.explode(F.array_distinct(F.array("a", "drawn.id")))
+                               .alias("center")))
+    return buckets.join(chosen, "bucket").select("center", "id")
+
+
+def _difference_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents outside the group of their center with members that share a difference from it."""
+    inside = groups.select("id", "component")
+    placed = (compared.join(inside, "id", "left")
+              .join(inside.select(F.col("id").alias("center"), F.col("component").alias("its")),
+                    "center", "left")
+              .withColumn("outside", ~F.coalesce("component", "id").eqNullSafe(
+                  F.coalesce("its", "center"))))
+    elements = placed.select("center", "id", "outside", F.size("differing").alias("size"),
+                             F.explode("differing").alias("element"))
+    nearest = elements.groupBy("center", "element").agg(
+        F.min(F.struct("size", "id")).alias("nearest"), F.max("outside").alias("any")).where("any")
+    return (elements.where("outside").join(nearest, ["center", "element"])
+            .select(F.col("nearest.id").alias("center"), "id"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Whether each pair is linked, and the elements by which the member is put into new buckets.
+    """Whether each pair is linked by its full sets, and some shingles in which the two differ.
 
-    Of the elements in which a member differs from the center, two linked
-    members share so many that they also share one of the first few of each
-    in a fixed order; elements that the center lacks come first.
+    Shingles that the center lacks come first, each kind in hash order.
     """
     percent = round(100 * similarity)
-    ratio = (1 - similarity) / (1 + similarity)
     kind = pairs.schema["id"].dataType.simpleString()
 
     def run(batches):
@@ -122,17 +145,14 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             for a, b in zip(batch.column(2), batch.column(3)):
                 center, member = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 added = np.setdiff1d(member, center, assume_unique=True)
-                shared = len(member) - len(added)
-                union = len(center) + len(added)
+                shared, union = len(member) - len(added), len(center) + len(added)
                 linked.append(100 * shared >= percent * union)
-                few = int(ratio * len(member) * (1 + 1 / similarity)) + 2
-                if len(added) < few:
-                    lacking = np.setdiff1d(center, member, assume_unique=True)
-                    added = np.concatenate([added, lacking[:few - len(added)]])
-                differing.append(added[:few].view(np.int64))
+                lacking = np.setdiff1d(center, member, assume_unique=True)
+                differing.append(np.concatenate([added, lacking])[:DIFFERENCES].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(differing, pa.list_(pa.int64()))], names=["center", "id", "linked", "differing"])
+                 pa.array(differing, pa.list_(pa.int64()))],
+                names=["center", "id", "linked", "differing"])
 
     return (pairs.join(sets.select("id", F.col("shingles").alias("own")), "id")
             .join(sets.select(F.col("id").alias("center"), F.col("shingles").alias("its")), "center")
@@ -154,29 +174,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     known = materialize(sketch_documents(docs, width, key).withColumnRenamed(key, "id"), "sketches")
     firsts = known.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     sketches = known.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    buckets = sketches.select("id", F.explode("bands").alias("bucket"), F.lit(True).alias("open"))
+    buckets = sketches.select("id", F.explode("bands").alias("bucket"))
     limit = similarity - MARGIN
-    pairs = materialize(_pairs_to_check(buckets, sketches, limit), "pairs")
+    pairs = materialize(_maybe_similar(_bucket_pairs(buckets), sketches, limit), "pairs")
     members = pairs.select("id").union(pairs.select("center")).distinct()
     near = docs.select(F.col(key).alias("id"), "text").join(members, "id")
     sets = materialize(map_texts(near, lambda block: {"shingles": [
         s.tobytes() for s in shingle_sets(block, width)]}, "shingles binary", keep=["id"]), "sets")
-    links = None
-    while not pairs.isEmpty():
-        compared = materialize(_compare(pairs, sets, similarity), "compared")
-        found = compared.where("linked").select("center", "id")
-        links = found if links is None else links.union(found)
-        buckets = compared.select("id", F.explode("differing").alias("element"), "center",
-                                  (~F.col("linked")).alias("open")).select(
-            "id", F.xxhash64("center", "element").alias("bucket"), "open")
-        pairs = materialize(_pairs_to_check(buckets, sketches, limit), "pairs")
-    traced = known.join(firsts, "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("first", "id").alias("first"))
-    if links is not None:
-        groups = connected_components(links.toDF("a", "b"))
-        traced = traced.join(groups.withColumnRenamed("id", "first"), "first", "left")
-    else:
-        traced = traced.withColumn("component", F.lit(None).cast(traced.schema["id"].dataType))
+    compared = materialize(_compare(pairs, sets, similarity), "compared")
+    links = compared.where("linked").select("center", "id")
+    again = _maybe_similar(_difference_pairs(compared, connected_components(links)), sketches, limit)
+    more = materialize(_compare(again, sets, similarity).where("linked").select("center", "id"), "links")
+    groups = connected_components(links.union(more))
+    traced = (known.join(firsts, "set_key", "left")
+              .select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
+              .join(groups.withColumnRenamed("id", "first"), "first", "left"))
     return traced.select(F.col("id").alias(key), "n_shingles",
                          F.coalesce("component", "first").alias("component_id"))
 
