@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import bpe, decontamination, language_id, quality, sharding
+from ratecraft.llm import (bpe, decontamination, language_id, quality, secrets, sharding,
+                           toxicity)
 from ratecraft.llm.near_duplicates import near_duplicate_groups
 from ratecraft.llm.passages import remove_repeated_passages
 from ratecraft.session import read_table
@@ -78,3 +79,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256)
         .alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts per pattern, a digest of those, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secrets.scan_secrets(docs, secrets.learn_secrets(docs), keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "model")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in secrets.KINDS),
+                        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of three folds out of four."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
+    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
