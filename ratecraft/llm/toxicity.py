@@ -26,7 +26,7 @@ from ratecraft.llm.sampling import hash_sample
 
 #: Labelled texts of either class that training takes, about.
 LABELLED_TEXTS = 2_500
-LANDMARKS = 300
+LANDMARKS = 160
 #: Characters that a subsequence may span, and its weight per character spanned.
 SPAN, DECAY = 6, 0.6
 
@@ -101,7 +101,7 @@ def word_features(words: list[str], codes: np.ndarray) -> np.ndarray:
     owner, code, weight = _word_subsequences(words)
     at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
     known = codes[at] == code
-    out = np.zeros((len(words), len(codes)))
+    out = np.zeros((len(words), len(codes)), np.float32)
     np.add.at(out, (owner[known], at[known]), weight[known])
     return out
 
@@ -119,10 +119,10 @@ class ToxicityModel:
         chosen = [draw.permutation(np.flatnonzero(labels == c))[:LANDMARKS // 2] for c in (True, False)]
         nearby = [words[i] for i in np.concatenate(chosen)]
         used = np.unique(_word_subsequences(nearby)[1])
-        landmarks = word_features(nearby, used)
+        landmarks = word_features(nearby, used).astype(np.float64)
         values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
         keep = values > 1e-6 * values.max()
-        project = landmarks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
+        project = (landmarks.T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
         inputs = np.concatenate([word_features(words[i:i + 200], used) @ project
                                  for i in range(0, len(words), 200)])
         inputs = np.column_stack([inputs, np.ones(len(inputs))])
@@ -166,7 +166,7 @@ def _distinct_words(texts: list[str]) -> Counter:
     return seen
 
 
-def train_toxicity(labelled: DataFrame, size: int = LABELLED_TEXTS, rounds: int = 3,
+def train_toxicity(labelled: DataFrame, size: int = LABELLED_TEXTS, rounds: int = 2,
                    key: str = "doc_id") -> ToxicityModel:
     """Train on rows with ``key``, ``text`` and ``toxic`` (1 or 0), about ``size`` of either class.
 
@@ -184,7 +184,7 @@ def train_toxicity(labelled: DataFrame, size: int = LABELLED_TEXTS, rounds: int
     harmful = [w for w, _ in common.most_common(60)]
     draw = np.random.default_rng(13)
     harmless = [w for w in in_clean if len(w) > 2]
-    harmless = [harmless[i] for i in draw.permutation(len(harmless))[:3000]]
+    harmless = [harmless[i] for i in draw.permutation(len(harmless))[:2000]]
     for _ in range(rounds):
         if not harmful or not harmless:
             return model
@@ -197,7 +197,7 @@ def train_toxicity(labelled: DataFrame, size: int = LABELLED_TEXTS, rounds: int
                     word = block.data[letters.bytes.starts[i]:letters.bytes.ends[i]].tobytes()
                     worst[k][word.decode("utf-8", "ignore").lower()] += 1
         harmful = [w for w, _ in worst[0].most_common(1500) if w not in in_clean]
-        harmless = list(dict.fromkeys([w for w, _ in worst[1].most_common(1500)] + harmless))[:5000]
+        harmless = list(dict.fromkeys([w for w, _ in worst[1].most_common(1500)] + harmless))[:3000]
     model.fit_words(harmful + harmless, np.arange(len(harmful) + len(harmless)) < len(harmful))
     _calibrate(model, toxic, clean, shares[1] / (shares[0] + shares[1]))
     return model
