@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.blocks import Block, Words, map_texts, split_words, text_blocks, word_hashes
+from ratecraft.llm.blocks import Block, map_texts, split_words, text_blocks, word_hashes
 from ratecraft.llm.quality import SYMBOLS
 from ratecraft.llm.sampling import hash_sample
 
@@ -158,11 +158,11 @@ def _distinct_words(texts: list[str]) -> Counter:
     seen: Counter = Counter()
     for block in text_blocks([_batch(texts)]):
         words = split_words(block.data, block.offsets, _LETTERS)
+        hashes = word_hashes(block.data, words)
         for a, b in zip(words.first, words.first[1:]):
-            own = Words(words.starts[a:b], words.ends[a:b], words.first)
-            _, at = np.unique(word_hashes(block.data, own), return_index=True)
-            seen.update({block.data[own.starts[i]:own.ends[i]].tobytes().decode(
-                "utf-8", "ignore").lower() for i in at})
+            _, at = np.unique(hashes[a:b], return_index=True)
+            seen.update({block.data[words.starts[i]:words.ends[i]].tobytes().decode(
+                "utf-8", "ignore").lower() for i in at + a})
     return seen
 
 
