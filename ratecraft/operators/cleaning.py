@@ -2,8 +2,8 @@
 
 Plans are arranged so that hot keys never meet in one task before they are
 combined: repeated rows and re-ratings are collapsed by hash aggregation with
-map-side partial aggregation, and the two levels of grouping (exact row, then
-user and movie) share one shuffle on (user_id, movie_id).
+map-side partial aggregation on both levels of grouping (exact row, then user
+and movie), so each shuffle carries one row per group and task at most.
 """
 
 from __future__ import annotations
@@ -44,9 +44,11 @@ def with_reason(ratings: DataFrame) -> DataFrame:
 
 
 def valid_rows(ratings: DataFrame) -> DataFrame:
-    """Rows passing every rule, repeats still present."""
-    checked = with_reason(ratings)
-    return checked.where(checked.reason.isNull()).select(*RATING_COLUMNS)
+    """Rows passing every rule, repeats still present; the rules reach the file scan as filters."""
+    return ratings.where(
+        ratings.user_id.isNotNull() & ratings.movie_id.isNotNull()
+        & ratings.rating.isin(VALID_RATINGS) & (ratings.ts >= TS_MIN) & (ratings.ts < TS_END)
+    ).select(*RATING_COLUMNS)
 
 
 def quarantined_rows(ratings: DataFrame) -> DataFrame:
@@ -87,13 +89,11 @@ def latest_per_pair(clean: DataFrame) -> DataFrame:
     """One current row per (user, movie): greatest ts, then greatest rating.
 
     ``clean`` holds validated rows (half-star ratings, ts in range) and may
-    still hold exact repeats; they count once in ``n_versions``.  Both
-    groupings run after a single hash exchange on (user_id, movie_id): that
-    partitioning satisfies the finer exact-row grouping too.  The winner is
+    still hold exact repeats; they count once in ``n_versions``.  The winner is
     the maximum of one packed BIGINT, ``ts * 16 + 2 * rating``, which keeps
     the aggregation a hash aggregation (a struct maximum would force a sort).
     """
-    distinct = clean.select(*RATING_COLUMNS).repartition(*PAIR).distinct()
+    distinct = clean.select(*RATING_COLUMNS).distinct()
     packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("bigint")
     latest = distinct.groupBy(*PAIR).agg(F.max(packed).alias("_top"),
                                          F.count(F.lit(1)).alias("n_versions"))
@@ -108,7 +108,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 def rerated_pairs(clean: DataFrame) -> DataFrame:
     """Pairs with at least two distinct clean rows and the spread of their versions."""
-    distinct = clean.select(*RATING_COLUMNS).repartition(*PAIR).distinct()
+    distinct = clean.select(*RATING_COLUMNS).distinct()
     return (distinct.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
@@ -129,7 +129,7 @@ def clean_catalogue(movies: DataFrame) -> DataFrame:
     smallest title wins, then the smallest genres with null last;
     ``n_versions`` counts those versions.
     """
-    versions = normalise_catalogue_rows(movies).repartition("movie_id").distinct()
+    versions = normalise_catalogue_rows(movies).distinct()
     best = versions.groupBy("movie_id").agg(
         F.min(F.struct("title", F.col("genres").isNull().alias("no_genres"), "genres"))
         .alias("best"),

@@ -16,8 +16,6 @@ Like ``DataFrame.approxQuantile`` the result is a small Python structure.
 
 from __future__ import annotations
 
-import bisect
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -26,9 +24,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.session import materialize
 
-#: Columns with at most this many distinct values are finished on the driver.
-SMALL_DISTINCT = 100_000
-
 
 def _target_ranks(m: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     out = []
@@ -39,13 +34,8 @@ def _target_ranks(m: int, probs: Sequence[float]) -> list[tuple[int, int, float]
     return out
 
 
-def _value_at(values: list[float], upto: list[int], rank: int) -> float:
-    """Value at 0-based ``rank`` given sorted distinct values and running counts."""
-    return values[bisect.bisect_right(upto, rank)]
-
-
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int | None = None, small_distinct: int = SMALL_DISTINCT,
+                    buckets: int | None = None,
                     value_counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
     """Exact quantiles of each numeric column over its non-null values.
 
@@ -54,13 +44,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     (so 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the quartiles).  Columns without
     values give ``None``.
 
-    Values are first counted per distinct value.  When all columns together
-    have at most ``small_distinct`` distinct values (checked with a limit, so
-    never more than that many rows reach the driver) the counts are finished
-    on the driver.  Otherwise the counts are written to the shared checkpoint
-    folder; columns within the bound are still finished on the driver, and
-    the rest take the bucketed, distributed path.  When ``value_counts`` is a
-    dict it receives each column's number of non-null values.
+    Values are counted per distinct value first, so hot values cost one row per
+    task.  When ``value_counts`` is a dict it receives each column's number of
+    non-null values.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -70,43 +56,14 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         for c in columns]))
     long = df.select(pairs.alias("p")).select("p.name", "p.value").where(
         F.col("value").isNotNull())
-    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("c"))
-    # One job settles the common case: every column together has few values.
-    head = counts.limit(small_distinct + 1).collect()
-    if len(head) <= small_distinct:
-        sizes = {}
-        for r in head:
-            sizes[r["name"]] = sizes.get(r["name"], 0) + 1
-        small, large = [c for c in columns if c in sizes], []
-    else:
-        counts = materialize(counts, "value-counts")
-        sizes = {r["name"]: r["d"] for r in counts.groupBy("name").agg(
-            F.count(F.lit(1)).alias("d")).collect()}
-        small = [c for c in columns if 0 < sizes.get(c, 0) <= small_distinct]
-        large = [c for c in columns if sizes.get(c, 0) > small_distinct]
-        head = counts.where(F.col("name").isin(small)).collect() if small else []
-        if value_counts is not None:
-            value_counts.update({r["name"]: r["m"] for r in counts.where(
-                F.col("name").isin(large)).groupBy("name").agg(F.sum("c").alias("m")).collect()})
-
+    counts = materialize(long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("c")),
+                         "value-counts")
+    sizes = {r["name"]: r["m"] for r in counts.groupBy("name").agg(F.sum("c").alias("m")).collect()}
+    if value_counts is not None:
+        value_counts.update(sizes)
     result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
-    if small:
-        grouped: dict[str, list[tuple[float, int]]] = {}
-        for r in head:
-            grouped.setdefault(r["name"], []).append((r["value"], r["c"]))
-        for name, pairs_ in grouped.items():
-            pairs_.sort()
-            values = [v for v, _ in pairs_]
-            upto = list(itertools.accumulate(c for _, c in pairs_))
-            if value_counts is not None:
-                value_counts[name] = upto[-1]
-            result[name] = [
-                _value_at(values, upto, lo) + frac * (_value_at(values, upto, hi)
-                                                      - _value_at(values, upto, lo))
-                for lo, hi, frac in _target_ranks(upto[-1], probs)]
-    if large:
-        result.update(_distributed_quantiles(counts.where(F.col("name").isin(large)), large,
-                                             probs, buckets))
+    if sizes:
+        result.update(_distributed_quantiles(counts, list(sizes), probs, buckets))
     return result
 
 

@@ -12,9 +12,9 @@ that (parsing, counting, joining) is DataFrame code.
 and one ``kind = 'line'`` row per line of the selected members.  An archive
 is readable only when it opens and every member reads whole (each member's
 CRC is checked); unreadable archives give a status row and no lines.
-Archives are spread over tasks by path before unpacking when the input has
-fewer partitions than the cluster has cores, so large exports unpack in
-parallel.
+Archives are spread over tasks by path before unpacking, so large exports
+unpack in parallel.  Modification times pass through Python as epoch
+microseconds: local times would be ambiguous in the repeated autumn hour.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 #: Lines per emitted pandas chunk, to bound task memory on large members.
 CHUNK_LINES = 200_000
 
-UNPACKED_SCHEMA = ("kind string, path string, modified_at timestamp, readable boolean, "
+UNPACKED_SCHEMA = ("kind string, path string, modified_at bigint, readable boolean, "
                    "n_members int, has_catalogue boolean, error string, member string, "
                    "line_no bigint, line string")
 _COLUMNS = ["kind", "path", "modified_at", "readable", "n_members", "has_catalogue", "error",
@@ -87,18 +87,17 @@ def _unpacker(members: Sequence[str]):
 
 
 def spread_archives(archives: DataFrame) -> DataFrame:
-    """Hash-distribute archives by path when there are fewer partitions than cores."""
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < cores:
-        return archives.repartition(cores, "path")
-    return archives
+    """Hash-distribute archives by path over as many tasks as the cluster has cores."""
+    return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def unpack_archives(archives: DataFrame,
                     members: Sequence[str] = (RATINGS_MEMBER, CATALOGUE_MEMBER)) -> DataFrame:
     """Status rows and member lines (base name in ``members``) of every archive."""
-    rows = spread_archives(archives.select("path", "modified_at", "content"))
-    return rows.mapInPandas(_unpacker(members), UNPACKED_SCHEMA)
+    rows = spread_archives(archives.select(
+        "path", F.unix_micros("modified_at").alias("modified_at"), "content"))
+    unpacked = rows.mapInPandas(_unpacker(members), UNPACKED_SCHEMA)
+    return unpacked.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
 def archive_status(unpacked: DataFrame) -> DataFrame:

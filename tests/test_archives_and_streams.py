@@ -183,3 +183,25 @@ def test_unpack_reports_unreadable_archive(spark):
               zips.archive_status(zips.unpack_archives(df)).collect()}
     assert status == {"/x/a.zip": (True, True), "/x/b.zip": (True, True),
                       "/x/c.zip": (False, False)}
+
+
+@pytest.fixture
+def new_york(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_modification_time_survives_the_repeated_autumn_hour(spark, new_york):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    seconds = [1257053400, 1257057000]  # 01:30 local time, before and after the clock goes back
+    rows = [(f"/x/{s}.zip", datetime.fromtimestamp(s, timezone.utc), 0, b"") for s in seconds]
+    _write_archives(folder, rows)
+    found = archive_reports.archive_inventory(spark, folder).select(F.unix_seconds("modified_at"))
+    assert sorted(r[0] for r in found.collect()) == seconds
+
+
+def test_daily_counts_use_utc_days_in_any_session_zone(spark, small_dir, new_york):
+    daily = jobs.stream_daily_rating_counts(spark, small_dir).select(
+        (F.unix_date("day") * 86400).alias("day"), F.unix_seconds("window_start").alias("start"))
+    assert daily.count() > 0 and daily.where("day != start").count() == 0

@@ -12,15 +12,13 @@ from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.relational import filter_by_group_size
 
 
-@pytest.mark.parametrize("small_distinct", [100_000, 0])
-def test_exact_quantiles_match_numpy(spark, small_distinct):
+def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(1)
     values = [rnd.choice([1.0, 2.0, 2.0, 7.5]) if rnd.random() < 0.3 else rnd.gauss(0, 100)
               for _ in range(2500)]
     other = [float(rnd.randrange(50)) for _ in range(2500)]
     df = spark.createDataFrame(list(zip(values, other)), "a double, b double")
-    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0], buckets=7,
-                          small_distinct=small_distinct)
+    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0], buckets=7)
     for col, data in (("a", values), ("b", other)):
         assert got[col] == pytest.approx(np.quantile(data, [0, 0.25, 0.5, 0.75, 1]).tolist())
 
