@@ -249,5 +249,5 @@ def judge_quality(docs: DataFrame, lang: str = "lang", min_words: int = 50,
                              (F.col("q")[1] + reach).alias("band_high"))
     outside = ~F.coalesce(F.col("log_perplexity").between(F.col("band_low"), F.col("band_high")),
                           F.lit(True))
-    return (scored.join(bands, "lang", "left")
+    return (scored.join(F.broadcast(bands), "lang", "left")  # one row per language of the model
             .withColumn("kept", ~F.col("base_failed") & ~outside))
