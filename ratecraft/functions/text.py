@@ -19,6 +19,11 @@ _EDGE_SPACES = r"\A +| +\z"
 _DIGITS = r"\A[0-9]+\z"
 _PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 _ONLY_WHITE_SPACE = r"\A\s*\z"
+_NO_RATING_TEXT = r"\A\x{FEFF}?[ \t]*\r?\z"
+_RATING_LINE = (r"\A\x{FEFF}?[ \t]*[0-9]+ *:: *[0-9]+ *:: *[0-9]+(?:\.[0-9]+)? *:: *[0-9]+"
+                r"[ \t]*\r?\z")
+#: Characters that a well-formed rating line may hold around its values.
+_PADDING = "\ufeff \t\r"
 
 
 def strip_line_marks(line: Column) -> Column:
@@ -52,37 +57,43 @@ def split_fixed(col: Column, pattern: str, n: int) -> list[Column]:
     return [F.coalesce(F.get(parts, i), F.lit("")) for i in range(n)]
 
 
+def _malformed_reason(line: Column) -> Column:
+    """The first rule that a rating line outside the expected pattern fails."""
+    fields = F.split(trim_spaces_tabs(strip_line_marks(line)), DELIMITER, -1)
+    user_id, movie_id, rating, ts = (trim_spaces(F.get(fields, i)) for i in range(4))
+    return (F.when(F.size(fields) != 4, F.lit("field_count"))
+            .when(~user_id.rlike(_DIGITS), F.lit("bad_user_id"))
+            .when(~movie_id.rlike(_DIGITS), F.lit("bad_movie_id"))
+            .when(~rating.rlike(_PLAIN_DECIMAL), F.lit("bad_rating"))
+            .when(~ts.rlike(_DIGITS), F.lit("bad_ts")))
+
+
 def rating_line_fields(line: Column) -> dict[str, Column]:
     """Parse one raw rating line ``user::movie::rating::ts``.
 
-    Returns the cleaned text (``text``), a blank flag, the four typed values
-    and ``reason``: null for a well-formed line, otherwise why it is malformed.
-    A line is cleaned by dropping one leading byte-order mark and one trailing
-    CR and trimming spaces and tabs; it is well formed when it has exactly four
-    ``::`` fields which, trimmed of spaces, are digits that fit 64 bits (user,
-    movie, ts) and a plain decimal number (rating).
+    Returns a blank flag, the four typed values and ``reason``: null for a
+    well-formed line, otherwise why it is malformed.  A line is cleaned by
+    dropping one leading byte-order mark and one trailing CR and trimming
+    spaces and tabs; it is well formed when it has exactly four ``::`` fields
+    which, trimmed of spaces, are digits that fit 64 bits (user, movie, ts) and
+    a plain decimal number (rating).  The values mean nothing on other lines.
+
+    One pattern accepts well-formed lines, and their values are cut out
+    without further patterns; only lines that it rejects are taken apart
+    rule by rule.
     """
-    text = trim_spaces_tabs(strip_line_marks(line))
-    fields = F.split(text, DELIMITER, -1)
-    raw = [trim_spaces(F.get(fields, i)) for i in range(4)]
-    user_id, movie_id, ts = parse_long(raw[0]), parse_long(raw[1]), parse_long(raw[3])
-    rating_ok = raw[2].rlike(_PLAIN_DECIMAL)
-    reason = (
-        F.when(F.size(fields) != 4, F.lit("field_count"))
-        .when(~raw[0].rlike(_DIGITS), F.lit("bad_user_id"))
-        .when(~raw[1].rlike(_DIGITS), F.lit("bad_movie_id"))
-        .when(~rating_ok, F.lit("bad_rating"))
-        .when(~raw[3].rlike(_DIGITS), F.lit("bad_ts"))
-        .when(user_id.isNull() | movie_id.isNull() | ts.isNull(), F.lit("beyond_64_bits"))
-    )
+    plain = F.translate(line, _PADDING, "")
+    user_id, movie_id, rating, ts = (
+        F.split_part(plain, F.lit(DELIMITER), F.lit(i + 1)).try_cast(kind)
+        for i, kind in enumerate(["bigint", "bigint", "double", "bigint"]))
     return {
-        "text": text,
-        "blank": text == F.lit(""),
+        "blank": line.rlike(_NO_RATING_TEXT),
         "user_id": user_id,
         "movie_id": movie_id,
-        "rating": F.when(rating_ok, raw[2].try_cast("double")),
+        "rating": rating,
         "ts": ts,
-        "reason": reason,
+        "reason": F.when(~line.rlike(_RATING_LINE), _malformed_reason(line)).when(
+            user_id.isNull() | movie_id.isNull() | ts.isNull(), F.lit("beyond_64_bits")),
     }
 
 

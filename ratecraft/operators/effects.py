@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ from ratecraft.session import materialize
 ITEM, USER, YEAR, RELEASE, GENRE = "movie_id", "user_id", "year_rated", "release_year", "genre"
 ALL_KEYS = [ITEM, USER, YEAR, RELEASE, GENRE]
 
-#: Largest number of penalties fitted in one pass; larger grids run in chunks
-#: so that an aggregation stays within whole-stage code generation limits.
-MAX_SLOTS = 90
+#: Penalties summed by one aggregation, which keeps each within the limits of
+#: whole-stage code generation; a grid of any width is summed in such groups.
+SLOT_GROUP = 90
 
 
 def penalty_grid(stop: float, step: float = 0.25, start: float = 0.0) -> list[float]:
@@ -57,6 +58,11 @@ def _check_penalties(penalties: Sequence[float]) -> list[float]:
     return out
 
 
+def _slot_groups(items: Sequence) -> list[Sequence]:
+    """``items`` cut into runs of at most ``SLOT_GROUP``."""
+    return [items[i:i + SLOT_GROUP] for i in range(0, len(items), SLOT_GROUP)]
+
+
 def _double(value: float) -> str:
     """A SQL double literal of ``value`` (exact: ``repr`` round-trips)."""
     return f"{float(value)!r}D"
@@ -158,8 +164,6 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
     pair tables and earlier (one-row-per-key) effect tables, never on rows.
     """
     penalties = _check_penalties(penalties)
-    if len(penalties) > MAX_SLOTS:
-        raise ValueError(f"fit at most {MAX_SLOTS} penalties at once; see sweep_effects")
     keys = list(keys)
     rows = train.select(*dict.fromkeys(keys + [rating]))
     if not keys:
@@ -194,10 +198,12 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
             earlier = parts[0]
             for part in parts[1:]:
                 earlier = earlier.unionByName(part)
-            explained = earlier.groupBy("_v").agg(*[
-                F.expr(f"sum(_c * _e[{s}]) AS _p{s}") for s in range(len(penalties))])
-            grouped = single.join(explained, single["_v"].eqNullSafe(explained["_v"]), "left") \
-                .drop(explained["_v"])
+            grouped = single
+            for slots in _slot_groups(range(len(penalties))):
+                explained = earlier.groupBy(F.col("_v").alias("_w")).agg(*[
+                    F.expr(f"sum(_c * _e[{s}]) AS _p{s}") for s in slots])
+                grouped = grouped.join(explained, F.col("_v").eqNullSafe(F.col("_w")),
+                                       "left").drop("_w")
             sums = [f"(_s - coalesce(_p{s}, 0D))" for s in range(len(penalties))]
         effect = F.expr("array(" + ", ".join(
             f"{sums[s]} / (_n + {_double(p)})" for s, p in enumerate(penalties)) + ")")
@@ -209,12 +215,20 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
 
 def score_effects(model: EffectsModel, test: DataFrame, cases: Sequence[tuple[int, int]],
                   rating: str = "rating") -> DataFrame:
-    """Hold-out error of several (number of stages, penalty slot) cases in one pass.
+    """Hold-out error of several (number of stages, penalty slot) cases.
+
+    Each group of ``SLOT_GROUP`` cases takes one pass over the rows.
 
     Returns one row per case: ``stages``, ``penalty``, ``n``, ``n_missing``
     and ``rmse``; ``rmse`` is null when some row could not be predicted.
     """
-    cases = list(dict.fromkeys(cases))
+    groups = [_score_group(model, test, group, rating)
+              for group in _slot_groups(list(dict.fromkeys(cases)))]
+    return reduce(DataFrame.unionByName, groups)
+
+
+def _score_group(model: EffectsModel, test: DataFrame, cases: Sequence[tuple[int, int]],
+                 rating: str) -> DataFrame:
     upto = max(m for m, _ in cases)
     keys = model.keys[:upto]
     rows = model.attach(test.select(*dict.fromkeys(keys + [rating])), upto=upto)
@@ -260,21 +274,10 @@ def rmse(df: DataFrame, prediction: str = "prediction", target: str = "rating")
 
 def sweep_effects(train: DataFrame, test: DataFrame, keys: Sequence[str],
                   penalties: Sequence[float], rating: str = "rating") -> DataFrame:
-    """Error curve ``(penalty, rmse)`` of the model refitted at every penalty.
-
-    Grids larger than ``MAX_SLOTS`` run in chunks of that size.
-    """
-    penalties = _check_penalties(penalties)
-    curves = []
-    for start in range(0, len(penalties), MAX_SLOTS):
-        chunk = penalties[start:start + MAX_SLOTS]
-        model = fit_effects(train, keys, chunk, rating)
-        curves.append(score_effects(model, test, [(len(keys), s) for s in range(len(chunk))],
-                                    rating))
-    curve = curves[0]
-    for c in curves[1:]:
-        curve = curve.unionByName(c)
-    return curve.select("penalty", "rmse")
+    """Error curve ``(penalty, rmse)`` of the model refitted at every penalty."""
+    model = fit_effects(train, keys, penalties, rating)
+    cases = [(len(model.keys), s) for s in range(len(model.penalties))]
+    return score_effects(model, test, cases, rating).select("penalty", "rmse")
 
 
 def residual_sums(train: DataFrame, key: str, mu: float, rating: str = "rating") -> DataFrame:

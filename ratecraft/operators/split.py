@@ -5,54 +5,36 @@ ordered by the hex md5 of ``seed|id_1|id_2|...`` and then by the id columns.
 That order does not depend on partitioning or arrival order.
 
 A global ``row_number`` over a stratum would put a whole stratum (a quarter of
-the data or more) in one task.  Instead rows are grouped by stratum and by the
-leading hex digits of their hash, which are uniform whatever the keys' skew:
-
-* counting rows per (stratum, hash bucket) gives a table with a proven bound
-  (strata x 16^prefix rows) whose running totals say, for each bucket, whether
-  all, none or some of its rows are held out;
-* only the one boundary bucket per stratum is ranked with a window, and it
-  holds about ``n / 16^prefix`` rows.
+the data or more) in one task.  Instead the hash of a stratum's last held-out
+row is searched for: counting rows by their leading hash digits, which are
+uniform whatever the keys' skew, names the bucket that holds it, and the rows
+of that bucket are counted by further digits until one hash is left.  Each
+count returns one row per stratum to the driver.  The flag is then a plain
+comparison with that hash, without a shuffle.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.relational import known_key_flags
-from ratecraft.session import materialize
 
 #: Quantiles whose distinct values cut the target into strata.
 STRATUM_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
+#: Hex digits by which each count narrows the search: 16^4 buckets a stratum.
+DIGITS = 4
 
 
-#: Largest hash prefix: at most (strata) x 16^4 = 262,144 bucket decisions.
-MAX_PREFIX = 4
-
-
-def stratum_breaks(df: DataFrame, target: str,
-                   value_counts: dict[str, int] | None = None) -> list[float]:
+def stratum_breaks(df: DataFrame, target: str) -> list[float]:
     """Distinct values of the 0, 25, 50, 75 and 100% quantiles of ``target``."""
-    qs = exact_quantiles(df, [target], STRATUM_PROBS, value_counts=value_counts)[target]
+    qs = exact_quantiles(df, [target], STRATUM_PROBS)[target]
     return sorted({q for q in qs if q is not None})
 
 
-def hash_prefix_for(n_rows: int) -> int:
-    """Hex digits of the hash used as bucket: about sqrt(n) buckets, 1 to MAX_PREFIX.
-
-    Then both the bucket table and the one boundary bucket ranked per stratum
-    hold about sqrt(n) rows.
-    """
-    if n_rows <= 1:
-        return 1
-    return max(1, min(MAX_PREFIX, int(math.log(math.sqrt(n_rows), 16))))
-
-
 def stratum_of(value: Column, breaks: Sequence[float]) -> Column:
     """1-based interval of ``value``; intervals are closed on the right and the
     first also holds the minimum.  Null values get a null stratum."""
@@ -67,50 +49,54 @@ def split_hash(seed: str, id_cols: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", F.lit(seed), *[F.col(c).cast("string") for c in id_cols]))
 
 
+def _per_stratum(edges: Sequence[Row], field: str) -> Column:
+    """``field`` of the edge that belongs to the row's stratum, null without one."""
+    value = F.lit(None)
+    for edge in edges:
+        same = F.col("_stratum").eqNullSafe(F.lit(edge["_stratum"]).cast("int"))
+        value = F.when(same, F.lit(edge[field])).otherwise(value)
+    return value
+
+
+def _last_held_out(keyed: DataFrame, fraction: float, digits: int) -> list[Row]:
+    """One row per stratum whose ``_high`` is the hash of its last held-out row."""
+    stratum = Window.partitionBy("_stratum")
+    earlier = stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = F.ceil(F.sum("_rows").over(stratum) * F.lit(fraction))
+    rows, known = keyed, digits
+    while True:
+        bucket = F.substring("_hash", 1, known)
+        counts = rows.groupBy("_stratum", bucket.alias("_bucket")).agg(
+            F.count(F.lit(1)).alias("_rows"), F.min("_hash").alias("_low"),
+            F.max("_hash").alias("_high"))
+        edges = (counts
+                 .withColumn("_wanted", wanted - F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+                 .where("_wanted BETWEEN 1 AND _rows").collect())
+        if all(e["_low"] == e["_high"] or e["_wanted"] == e["_rows"] for e in edges):
+            return edges
+        rows = keyed.where(bucket == _per_stratum(edges, "_bucket"))
+        wanted = _per_stratum(edges, "_wanted")
+        known += digits
+
+
 def stratified_holdout(df: DataFrame, target: str, fraction: float, id_cols: Sequence[str],
-                       seed: str = "1", prefix: int | None = None) -> DataFrame:
+                       seed: str = "1", digits: int = DIGITS) -> DataFrame:
     """Add ``is_holdout``: the first ``ceil(n * fraction)`` rows of each stratum.
 
-    ``id_cols`` must identify a row.  ``df`` is read three times (breaks,
-    bucket counts, flags), so pass a materialised table or a cheap projection
-    of one.  ``prefix`` (hex digits of the bucket) defaults to
-    ``hash_prefix_for`` the row count.
+    ``id_cols`` must identify a row; rows with equal ids stay on one side.
+    ``df`` is read once for the breaks, once per ``digits`` hash digits that
+    the search needs (two or three times) and once for the flags, so pass a
+    materialised table or a cheap projection of one.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    seen: dict[str, int] = {}
-    breaks = stratum_breaks(df, target, seen)
-    if prefix is None:
-        prefix = hash_prefix_for(seen.get(target, 0))
     keyed = df.withColumns({
-        "_stratum": stratum_of(F.col(target), breaks),
+        "_stratum": stratum_of(F.col(target), stratum_breaks(df, target)),
         "_hash": split_hash(seed, id_cols),
-    }).withColumn("_bucket", F.substring("_hash", 1, prefix))
-
-    counts = keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    by_stratum = Window.partitionBy("_stratum")
-    running = by_stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    decisions = (counts
-                 .withColumn("_take", F.ceil(F.sum("_c").over(by_stratum) * F.lit(fraction)))
-                 .withColumn("_before", F.coalesce(F.sum("_c").over(running), F.lit(0)))
-                 .withColumn("_k", F.greatest(F.lit(0), F.least(
-                     F.col("_c"), F.col("_take") - F.col("_before"))))
-                 .select("_stratum", "_bucket", "_c", "_k"))
-    # Proven bound: (number of strata, at most 4) x 16^prefix rows; written
-    # once so both branches below broadcast it without recounting the input.
-    decisions = materialize(decisions, "split-decisions")
-
-    flagged = keyed.join(F.broadcast(decisions),
-                         keyed["_stratum"].eqNullSafe(decisions["_stratum"])
-                         & (keyed["_bucket"] == decisions["_bucket"]), "left")
-    flagged = flagged.drop(decisions["_stratum"]).drop(decisions["_bucket"])
-    whole = flagged.where((F.col("_k") == 0) | (F.col("_k") == F.col("_c"))).withColumn(
-        "is_holdout", F.col("_k") > 0)
-    order = [F.col("_hash")] + [F.col(c).asc_nulls_first() for c in id_cols]
-    boundary = (flagged.where((F.col("_k") > 0) & (F.col("_k") < F.col("_c")))
-                .withColumn("is_holdout", F.row_number().over(
-                    Window.partitionBy("_stratum", "_bucket").orderBy(*order)) <= F.col("_k")))
-    return whole.unionByName(boundary).drop("_stratum", "_hash", "_bucket", "_c", "_k")
+    })
+    last = _per_stratum(_last_held_out(keyed, fraction, digits), "_high")
+    return keyed.withColumn("is_holdout", F.coalesce(F.col("_hash") <= last, F.lit(False))).drop(
+        "_stratum", "_hash")
 
 
 def holdout_split(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -157,8 +143,3 @@ def cold_holdout_rows(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         unseen = unseen | ~F.col(f"known_{k}")
     return tested.where(unseen)
-
-
-def holdout_size(n: int, fraction: float) -> int:
-    """Rows held out of a stratum of ``n`` rows."""
-    return math.ceil(n * fraction)

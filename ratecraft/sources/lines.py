@@ -27,8 +27,7 @@ def _parsed_ratings(lines: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One typed row per well-formed rating line: ``ids`` plus the four values."""
-    parsed = _parsed_ratings(lines)
-    good = parsed.where(~F.col("_blank") & F.col("_reason").isNull())
+    good = _parsed_ratings(lines).where(F.col("_reason").isNull())
     return good.select(*ids, *[F.col(f"_{c}").alias(c) for c in RATING_VALUES])
 
 

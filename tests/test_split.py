@@ -44,10 +44,10 @@ def _direct(rows, fraction):
 def test_holdout_matches_direct_ranking_under_any_partitioning(spark):
     rows = _rows()
     expected = _direct(rows, 0.1)
-    for parts, prefix in ((1, 4), (7, 4), (3, 1), (5, 2)):
+    for parts, digits in ((1, 4), (7, 4), (3, 1), (5, 2)):
         df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
         flagged = split.stratified_holdout(df, "rating", 0.1, ["user_id", "movie_id"],
-                                           prefix=prefix)
+                                           digits=digits)
         got = {(r.user_id, r.movie_id) for r in flagged.where("is_holdout").collect()}
         assert got == expected
         assert flagged.count() == len(rows)
@@ -70,10 +70,6 @@ def test_sides_are_disjoint_conserve_rows_and_cover_keys(spark):
     assert len(dropped) + cold == len(rows)
 
 
-def test_null_ids_are_left_out_of_the_hash():
-    assert hashlib.md5(b"1|2|3").hexdigest() == hashlib.md5("1|2|3".encode()).hexdigest()
-
-
 def test_null_id_hash_matches_concat_ws(spark):
     df = spark.createDataFrame([(2, 3, None)], "user_id long, movie_id long, genre string")
     got = df.select(split.split_hash("1", ["user_id", "movie_id", "genre"])).first()[0]
