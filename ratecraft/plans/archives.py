@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 
 from ratecraft.sources import archives as zips
 from ratecraft.sources import lines
-from ratecraft.session import read_table, scratch_path
+from ratecraft.session import read_table, scratch_path, write_table
 from ratecraft.streaming import archive_ingest
 
 ARCHIVE_LINE_IDS = ["path", "member", "line_no"]
 TEXT_LINE_IDS = ["source", "line_no"]
 
 
-def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rating rows from the raw rating log lines (malformed lines left out)."""
-    return lines.parse_rating_lines(read_table(spark, data_dir, "rating_lines"), TEXT_LINE_IDS)
+def ingest_rating_lines(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Typed rating rows from the raw rating log lines.
+
+    Writes them as ``ratings`` and malformed lines as ``rating_line_quarantine``,
+    to ``out_dir`` or else to a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "rating-lines")
+    write_table(rating_line_quarantine(spark, data_dir), out_dir, "rating_line_quarantine")
+    return write_table(lines.parse_rating_lines(
+        read_table(spark, data_dir, "rating_lines"), TEXT_LINE_IDS), out_dir, "ratings")
 
 
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +39,17 @@ def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                                         TEXT_LINE_IDS)
 
 
-def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue rows from the raw catalogue lines (lines without an id left out)."""
-    return lines.parse_movie_lines(read_table(spark, data_dir, "movie_lines"), TEXT_LINE_IDS)
+def ingest_movie_lines(spark: SparkSession, data_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Catalogue rows from the raw catalogue lines.
+
+    Writes them as ``catalogue`` and lines without a usable id as
+    ``movie_line_quarantine``, to a folder chosen as for the rating lines.
+    """
+    out_dir = out_dir or scratch_path(spark, "movie-lines")
+    raw = read_table(spark, data_dir, "movie_lines")
+    write_table(lines.malformed_movie_lines(raw, TEXT_LINE_IDS), out_dir, "movie_line_quarantine")
+    return write_table(lines.parse_movie_lines(raw, TEXT_LINE_IDS), out_dir, "catalogue")
 
 
 def zip_member_lines(spark: SparkSession, data_dir: str, member: str = "ratings.dat") -> DataFrame:

@@ -1,6 +1,8 @@
 """Curation reports over the typed rating log and the catalogue of one data folder.
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
+Those with an ``out_dir`` also write named tables there; without one they use a
+new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning, relational
 from ratecraft.plans.pipeline import RatingPipeline
-from ratecraft.session import read_table
+from ratecraft.session import merge_rows, read_table, scratch_path, write_table
 
 #: Keys per kind reported by ``hot_key_share``.
 HOT_KEYS = 10
@@ -20,9 +22,16 @@ SKETCH_RSD = 0.01
 SKETCH_ACCURACY = 10000
 
 
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid rating rows."""
-    return cleaning.clean_ratings(read_table(spark, data_dir, "movie_ratings"))
+def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct valid rating rows.
+
+    Writes them as ``clean_ratings``, and the invalid rows with the first rule
+    that each fails as ``rating_quarantine``.
+    """
+    out_dir = out_dir or scratch_path(spark, "clean-ratings")
+    write_table(rating_quarantine(spark, data_dir), out_dir, "rating_quarantine")
+    return write_table(cleaning.clean_ratings(read_table(spark, data_dir, "movie_ratings")),
+                       out_dir, "clean_ratings")
 
 
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +44,24 @@ def rating_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantine_report(read_table(spark, data_dir, "movie_ratings"))
 
 
-def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per (user, movie): latest ts wins, then the greater rating."""
-    return RatingPipeline(spark, data_dir).current
+def latest_rating_per_pair(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Current rating per (user, movie): latest ts wins, then the greater rating.
+
+    Merges the delivery into ``rating_versions``, the distinct valid versions
+    of all deliveries to ``out_dir``, and returns the current row of each pair
+    among them.  Merging a delivery again changes nothing.
+    """
+    out_dir = out_dir or scratch_path(spark, "latest-ratings")
+    valid = cleaning.valid_rows(read_table(spark, data_dir, "movie_ratings"))
+    return cleaning.latest_per_pair(merge_rows(
+        valid.select(*cleaning.RATING_COLUMNS), out_dir, "rating_versions"))
 
 
-def clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tidy catalogue row per movie."""
-    return RatingPipeline(spark, data_dir).catalogue
+def clean_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One tidy catalogue row per movie, written as ``clean_catalogue``."""
+    return write_table(RatingPipeline(spark, data_dir).catalogue,
+                       out_dir or scratch_path(spark, "clean-catalogue"), "clean_catalogue")
 
 
 def orphan_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +70,13 @@ def orphan_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.orphan_rated_movies(pipe.current, pipe.movies)
 
 
-def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings with catalogue title and genres (nulls when unlisted)."""
-    return RatingPipeline(spark, data_dir).enriched
+def enrich_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current ratings with catalogue title and genres (nulls when unlisted).
+
+    Written as ``enriched_ratings``.
+    """
+    return write_table(RatingPipeline(spark, data_dir).enriched,
+                       out_dir or scratch_path(spark, "enriched-ratings"), "enriched_ratings")
 
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +112,7 @@ def hot_key_share(spark: SparkSession, data_dir: str, k: int = HOT_KEYS) -> Data
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct users and movies among clean rows."""
-    clean = clean_ratings(spark, data_dir)
+    clean = cleaning.valid_rows(read_table(spark, data_dir, "movie_ratings"))
     return clean.agg(
         F.approx_count_distinct("user_id", SKETCH_RSD).cast("bigint").alias("n_users"),
         F.approx_count_distinct("movie_id", SKETCH_RSD).cast("bigint").alias("n_movies"))
@@ -97,7 +120,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch quartiles of rating and ts among clean rows (actual column values)."""
-    clean = clean_ratings(spark, data_dir)
+    clean = cleaning.clean_ratings(read_table(spark, data_dir, "movie_ratings"))
     probs = [0.25, 0.5, 0.75]
     q = clean.agg(
         F.percentile_approx(F.col("rating"), probs, SKETCH_ACCURACY).alias("r"),

@@ -7,6 +7,8 @@ rating and genre); the final sweeps fit on development and score validation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ratecraft.operators import effects as fx
 from ratecraft.operators import profile
 from ratecraft.plans.pipeline import RatingPipeline
 from ratecraft.plans.splits import leak_free_sides
-from ratecraft.session import materialize
+from ratecraft.session import materialize, scratch_path, write_table
 
 #: Penalty grids of the sweeps: 0 to 10 and 0 to 20 in steps of 0.25.
 NARROW_GRID = fx.penalty_grid(10.0)
@@ -185,9 +187,14 @@ def leaderboard(pipe: RatingPipeline) -> DataFrame:
     return out.select(F.col("step").cast("int"), "method", "rmse")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven-model leaderboard of one data folder."""
-    return leaderboard(RatingPipeline(spark, data_dir))
+def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The eleven-model leaderboard of one data folder, written as ``leaderboard``.
+
+    The table goes to ``out_dir`` or else to a new folder under the shared
+    checkpoint folder.
+    """
+    return write_table(leaderboard(RatingPipeline(spark, data_dir)),
+                       out_dir or scratch_path(spark, "leaderboard"), "leaderboard")
 
 
 def _best_point(scores: DataFrame, cond) -> DataFrame:
@@ -289,9 +296,18 @@ def final_effects(pipe: RatingPipeline) -> DataFrame:
     return out
 
 
-def final_model_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published effect tables of the final model (stage 0 is the mean)."""
-    return final_effects(RatingPipeline(spark, data_dir))
+def final_model_effects(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Published effect tables of the final model (stage 0 is the mean).
+
+    Writes the table ``effects_mu`` and one per stage, such as
+    ``effects_movie_id``, to a folder chosen as for the leaderboard.
+    """
+    out_dir = out_dir or scratch_path(spark, "final-effects")
+    effects = final_effects(RatingPipeline(spark, data_dir))
+    return reduce(DataFrame.unionByName, [
+        write_table(effects.where(F.col("stage") == stage), out_dir, f"effects_{key}")
+        for stage, key in enumerate(["mu", *fx.ALL_KEYS])])
 
 
 def genre_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:

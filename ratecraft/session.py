@@ -113,3 +113,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def write_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as the parquet table ``name`` of ``out_dir`` and read it back.
+
+    ``read_table`` finds it there, so one job's output folder can feed another.
+    An existing table is an error: nothing is replaced.
+    """
+    df.write.parquet(table_path(out_dir, name))
+    return read_table(df.sparkSession, out_dir, name)
+
+
+def merge_rows(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Add the distinct rows of ``df`` that the table ``name`` lacks, and return the table.
+
+    Rows must not hold nulls.  A repeated or interrupted run adds only what is
+    still missing.
+    """
+    path = table_path(out_dir, name)
+    df.limit(0).write.mode("ignore").parquet(path)
+    held = df.sparkSession.read.schema(df.schema).parquet(path)
+    df.distinct().join(held, df.columns, "left_anti").write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
