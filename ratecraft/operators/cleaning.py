@@ -101,6 +101,23 @@ def latest_per_pair(clean: DataFrame) -> DataFrame:
                          F.shiftright("_top", 4).alias("ts"), "n_versions")
 
 
+def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One current rating per (user, movie) over several feeds of typed rows.
+
+    Valid rows of all feeds count alike, and a version that several deliver
+    counts once, so neither order nor repetition of feeds matters.
+    ``in_<feed>`` tells whether a feed holds any valid row of the pair.
+    """
+    flags = [f"in_{name}" for name in feeds]
+    rows = None
+    for name, feed in feeds.items():
+        marked = valid_rows(feed).select(
+            *RATING_COLUMNS, *[F.lit(flag == f"in_{name}").alias(flag) for flag in flags])
+        rows = marked if rows is None else rows.unionByName(marked)
+    held = rows.groupBy(*PAIR).agg(*[F.max(flag).alias(flag) for flag in flags])
+    return latest_per_pair(rows).join(held, PAIR).select(*RATING_COLUMNS, "n_versions", *flags)
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Validate typed rows and keep the latest version of each (user, movie)."""
     return latest_per_pair(valid_rows(ratings))

@@ -90,10 +90,13 @@ class EffectsModel:
     def slot(self, penalty: float) -> int:
         return self.penalties.index(float(penalty))
 
-    def attach(self, rows: DataFrame, upto: int | None = None) -> DataFrame:
-        """Left-join the first ``upto`` effect tables to ``rows`` (null-safe keys)."""
+    def attach(self, rows: DataFrame, upto: int | None = None,
+               keys: Sequence[str] | None = None) -> DataFrame:
+        """Left-join effect tables to ``rows`` (null-safe keys): the first ``upto``, or of ``keys``."""
         out = rows
         for j in range(len(self.keys) if upto is None else upto):
+            if keys is not None and self.keys[j] not in keys:
+                continue
             stage = self.stages[j]
             out = out.join(stage, out[self.keys[j]].eqNullSafe(stage[f"_key{j}"]), "left")
         return out

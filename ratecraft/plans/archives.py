@@ -8,9 +8,12 @@ write into a fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.operators import cleaning
 from ratecraft.sources import archives as zips
 from ratecraft.sources import lines
 from ratecraft.session import read_table, scratch_path, write_table
@@ -97,3 +100,28 @@ def archive_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job from export archives to the eleven-model leaderboard."""
     out = scratch_path(spark, "archive-to-leaderboard")
     return archive_ingest.archive_to_leaderboard_job(spark, data_dir, out)
+
+
+def consolidate_rating_feeds(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """One current rating per user and movie from typed rows, log lines and export archives.
+
+    Writes it as ``consolidated_ratings``, and everything rejected as
+    ``feed_quarantine``: the feed, the reason and whatever is known of the
+    row, line or archive.  The tables of both ingest steps go to ``logs`` and
+    ``archives`` in the same folder, chosen as for the rating lines.
+    """
+    out_dir = out_dir or scratch_path(spark, "rating-feeds")
+    archives_dir = f"{out_dir}/archives"
+    archive_ingest.run(spark, data_dir, archives_dir)
+    loaded = partial(archive_ingest.read_output, spark, archives_dir)
+    feeds = {"table": read_table(spark, data_dir, "movie_ratings"),
+             "logs": ingest_rating_lines(spark, data_dir, f"{out_dir}/logs"),
+             "archives": loaded("ratings")}
+    rejected = [(name, cleaning.quarantined_rows(feed)) for name, feed in feeds.items()]
+    rejected += [("logs", read_table(spark, f"{out_dir}/logs", "rating_line_quarantine")),
+                 ("archives", loaded("bad_lines")), ("archives", loaded("bad_archives"))]
+    write_table(reduce(partial(DataFrame.unionByName, allowMissingColumns=True),
+                       [rows.withColumn("feed", F.lit(name)) for name, rows in rejected]),
+                out_dir, "feed_quarantine")
+    return write_table(cleaning.consolidate_feeds(feeds), out_dir, "consolidated_ratings")

@@ -268,19 +268,25 @@ def leak_free_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     return leak_free_leaderboard(RatingPipeline(spark, data_dir))
 
 
-def final_effects(pipe: RatingPipeline) -> DataFrame:
-    """Effect tables of the five-stage model at the best validation penalty.
+def final_model(pipe: RatingPipeline) -> tuple[fx.EffectsModel, int | None]:
+    """The five-stage model fitted on development, and the slot of its best validation penalty.
 
-    The wide-grid fit already holds every stage at every grid penalty, so the
-    chosen penalty's slot is read out rather than refitted.
+    The wide-grid fit holds every stage at every grid penalty, so the chosen
+    penalty's slot is read out rather than refitted.  The slot is None if no
+    penalty gives a validation error.
     """
     model = fx.fit_effects(pipe.development_model_rows, fx.ALL_KEYS, WIDE_GRID)
     curve = fx.score_effects(model, pipe.validation_model_rows,
                              [(5, s) for s in range(len(WIDE_GRID))])
     best = fx.best_penalty(curve.select("penalty", "rmse")).first()
-    if best is None:
+    return model, None if best is None else model.slot(best["penalty"])
+
+
+def final_effects(pipe: RatingPipeline) -> DataFrame:
+    """Effect tables of the five-stage model at the best validation penalty."""
+    model, slot = final_model(pipe)
+    if slot is None:
         raise ValueError("no penalty gives a validation error")
-    slot = model.slot(best["penalty"])
     n_dev = model.n_train
     parts = [model.stages[0].sparkSession.range(1).select(
         F.lit(0).alias("stage"), F.lit("mu").alias("key_name"),

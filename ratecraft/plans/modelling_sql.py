@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from ratecraft.plans.pipeline_sql import LEAK_FREE_SPLIT_SQL, MODEL_TABLES_SQL, with_tables
 
-_ALL_KEYS = ["movie_id", "user_id", "year_rated", "release_year", "genre"]
+ALL_KEYS = ["movie_id", "user_id", "year_rated", "release_year", "genre"]
 
 
 def _grid_sql(stop_quarters: int) -> str:
@@ -34,7 +34,7 @@ def _stage_ctes(keys: list[str], train: str, grid: str, prefix: str) -> str:
     return ",\n".join(ctes)
 
 
-def _prediction_cte(keys: list[str], test: str, prefix: str, name: str, carry: str) -> str:
+def prediction_cte(keys: list[str], test: str, prefix: str, name: str, carry: str) -> str:
     joins, pred = "", "m.mu"
     for j, key in enumerate(keys, start=1):
         joins += (f" LEFT JOIN {prefix}b{j} ON {prefix}b{j}.penalty = g.penalty"
@@ -54,7 +54,7 @@ def model_sql(keys: list[str], penalty_quarters: int = 0) -> str:
     """One-row hold-out error ``(n, n_missing, rmse)`` of one model on train/test."""
     grid = f"SELECT CAST({penalty_quarters} AS DOUBLE) * 0.25 AS penalty"
     ctes = _stage_ctes(keys, "train", grid, "f_")
-    ctes += ",\n" + _prediction_cte(keys, "test", "f_", "scored", "t.rating")
+    ctes += ",\n" + prediction_cte(keys, "test", "f_", "scored", "t.rating")
     select = ("SELECT CAST(count(*) AS BIGINT) AS n, "
               "CAST(count(*) - count(prediction) AS BIGINT) AS n_missing, "
               "CASE WHEN count(*) = count(prediction) AND count(*) > 0 THEN "
@@ -70,7 +70,7 @@ def ctes_with(extra: str) -> str:
 def sweep_sql(keys: list[str], stop_quarters: int, train: str, test: str) -> str:
     """Error curve ``(penalty, rmse)`` over penalties 0, 0.25, ..., stop."""
     ctes = _stage_ctes(keys, train, _grid_sql(stop_quarters), "s_")
-    ctes += ",\n" + _prediction_cte(keys, test, "s_", "scored", "t.rating")
+    ctes += ",\n" + prediction_cte(keys, test, "s_", "scored", "t.rating")
     return with_tables(_curve_select("scored"), ctes_with(ctes))
 
 
@@ -82,7 +82,7 @@ MODEL_ITEM_SQL = model_sql(["movie_id"])
 MODEL_ITEM_USER_SQL = model_sql(["movie_id", "user_id"])
 MODEL_RATING_YEAR_SQL = model_sql(["movie_id", "user_id", "year_rated"])
 MODEL_RELEASE_YEAR_SQL = model_sql(["movie_id", "user_id", "year_rated", "release_year"])
-MODEL_GENRE_SQL = model_sql(_ALL_KEYS)
+MODEL_GENRE_SQL = model_sql(ALL_KEYS)
 MODEL_ITEM_REGULARIZED_SQL = model_sql(["movie_id"], penalty_quarters=12)
 
 ITEM_EFFECTS_SQL = with_tables(
@@ -99,16 +99,16 @@ ITEM_RESIDUAL_SUMS_SQL = with_tables(
 
 PREDICT_RATINGS_SQL = with_tables(
     "SELECT user_id, movie_id, genre, rating, prediction FROM predicted",
-    ctes_with(_stage_ctes(_ALL_KEYS, "train", "SELECT 0.0::DOUBLE AS penalty", "p_") + ",\n"
-              + _prediction_cte(_ALL_KEYS, "test", "p_", "predicted",
+    ctes_with(_stage_ctes(ALL_KEYS, "train", "SELECT 0.0::DOUBLE AS penalty", "p_") + ",\n"
+              + prediction_cte(ALL_KEYS, "test", "p_", "predicted",
                                 "t.user_id, t.movie_id, t.genre, t.rating")))
 
 PREDICTION_RMSE_SQL = MODEL_GENRE_SQL
 
 SWEEP_ITEM_SQL = sweep_sql(["movie_id"], 40, "train", "test")
-SWEEP_ALL_EFFECTS_SQL = sweep_sql(_ALL_KEYS, 40, "train", "test")
-FINAL_SWEEP_SQL = sweep_sql(_ALL_KEYS, 40, "development_features", "validation_features")
-FINAL_SWEEP_WIDE_SQL = sweep_sql(_ALL_KEYS, 80, "development_features", "validation_features")
+SWEEP_ALL_EFFECTS_SQL = sweep_sql(ALL_KEYS, 40, "train", "test")
+FINAL_SWEEP_SQL = sweep_sql(ALL_KEYS, 40, "development_features", "validation_features")
+FINAL_SWEEP_WIDE_SQL = sweep_sql(ALL_KEYS, 80, "development_features", "validation_features")
 
 BEST_PENALTY_SQL = FINAL_SWEEP_WIDE_SQL.replace(
     _curve_select("scored"),
@@ -120,7 +120,7 @@ def _curve_ctes(name: str, keys: list[str], grid: str, train: str, test: str) ->
     """CTEs ending in ``name`` with one ``(penalty, rmse)`` row per grid penalty."""
     prefix = f"{name}_"
     ctes = _stage_ctes(keys, train, grid, prefix)
-    ctes += ",\n" + _prediction_cte(keys, test, prefix, f"{prefix}scored", "t.rating")
+    ctes += ",\n" + prediction_cte(keys, test, prefix, f"{prefix}scored", "t.rating")
     return ctes + f",\n{name} AS ({_curve_select(prefix + 'scored')})"
 
 
@@ -128,17 +128,17 @@ _ZERO = "SELECT 0.0::DOUBLE AS penalty"
 _THREE = "SELECT 3.0::DOUBLE AS penalty"
 _LEADERBOARD_PARTS = [
     ("lb1", [], _ZERO, "train", "test", "all_average"),
-    ("lb2", _ALL_KEYS[:1], _ZERO, "train", "test", "Movie Model"),
-    ("lb3", _ALL_KEYS[:2], _ZERO, "train", "test", "movies and user model"),
-    ("lb4", _ALL_KEYS[:3], _ZERO, "train", "test", "movies+user+yearrating model"),
-    ("lb5", _ALL_KEYS[:4], _ZERO, "train", "test", "movies+user+yearrating+premier model"),
-    ("lb6", _ALL_KEYS, _ZERO, "train", "test", "movies+user+yearrating+premier+genres model"),
-    ("lb7", _ALL_KEYS[:1], _THREE, "train", "test", "Regularized_Movie_Model"),
-    ("lb8", _ALL_KEYS[:1], _grid_sql(40), "train", "test", "movie_reg_lambda_d_rmses_model"),
-    ("lb9", _ALL_KEYS, _grid_sql(40), "train", "test", "all_reg_lambda_d_rmses_model"),
-    ("lb10", _ALL_KEYS, _grid_sql(40), "development_features", "validation_features",
+    ("lb2", ALL_KEYS[:1], _ZERO, "train", "test", "Movie Model"),
+    ("lb3", ALL_KEYS[:2], _ZERO, "train", "test", "movies and user model"),
+    ("lb4", ALL_KEYS[:3], _ZERO, "train", "test", "movies+user+yearrating model"),
+    ("lb5", ALL_KEYS[:4], _ZERO, "train", "test", "movies+user+yearrating+premier model"),
+    ("lb6", ALL_KEYS, _ZERO, "train", "test", "movies+user+yearrating+premier+genres model"),
+    ("lb7", ALL_KEYS[:1], _THREE, "train", "test", "Regularized_Movie_Model"),
+    ("lb8", ALL_KEYS[:1], _grid_sql(40), "train", "test", "movie_reg_lambda_d_rmses_model"),
+    ("lb9", ALL_KEYS, _grid_sql(40), "train", "test", "all_reg_lambda_d_rmses_model"),
+    ("lb10", ALL_KEYS, _grid_sql(40), "development_features", "validation_features",
      "final_all_reg_lambda_d_rmses_model"),
-    ("lb11", _ALL_KEYS, _grid_sql(80), "development_features", "validation_features",
+    ("lb11", ALL_KEYS, _grid_sql(80), "development_features", "validation_features",
      "final_all_reg_lambda_w_rmses_model"),
 ]
 
@@ -152,21 +152,21 @@ MODEL_LEADERBOARD_SQL = with_tables(
 _FINAL_STAGES = "\nUNION ALL\n".join(
     f"SELECT {j} AS stage, '{key}' AS key_name, CAST(k AS VARCHAR) AS key_value, b AS effect, "
     f"CAST(n AS BIGINT) AS n FROM fe_b{j} WHERE penalty = (SELECT penalty FROM fe_best)"
-    for j, key in enumerate(_ALL_KEYS, start=1))
+    for j, key in enumerate(ALL_KEYS, start=1))
 
-_FINAL_CTES = ctes_with(
-    _curve_ctes("fe", _ALL_KEYS, _grid_sql(80), "development_features", "validation_features")
+FINAL_MODEL_CTES = ctes_with(
+    _curve_ctes("fe", ALL_KEYS, _grid_sql(80), "development_features", "validation_features")
     + ",\nfe_best AS (SELECT penalty FROM fe WHERE rmse IS NOT NULL "
       "ORDER BY rmse, penalty LIMIT 1)")
 
 FINAL_MODEL_EFFECTS_SQL = with_tables(
     "SELECT 0 AS stage, 'mu' AS key_name, NULL::VARCHAR AS key_value, mu AS effect, "
     "(SELECT CAST(count(*) AS BIGINT) FROM development_features) AS n FROM fe_mu\n"
-    "UNION ALL\n" + _FINAL_STAGES, _FINAL_CTES)
+    "UNION ALL\n" + _FINAL_STAGES, FINAL_MODEL_CTES)
 
 GENRE_EFFECT_TABLE_SQL = with_tables(
     "SELECT k AS genre, b AS effect, CAST(n AS BIGINT) AS n FROM fe_b5 "
-    "WHERE penalty = (SELECT penalty FROM fe_best)", _FINAL_CTES)
+    "WHERE penalty = (SELECT penalty FROM fe_best)", FINAL_MODEL_CTES)
 
 
 def _best_sql(curve: str, stop: float) -> str:
@@ -179,9 +179,9 @@ def _best_sql(curve: str, stop: float) -> str:
 _LEAK_FREE_CTES = ",\n".join(
     [_curve_ctes(name, keys, grid, "lf_train", "lf_test")
      for name, keys, grid, *_ in _LEADERBOARD_PARTS[:7]]
-    + [_curve_ctes("lfi_item", _ALL_KEYS[:1], _grid_sql(40), "lf_train", "lf_test"),
-       _curve_ctes("lfi", _ALL_KEYS, _grid_sql(80), "lf_train", "lf_test"),
-       _curve_ctes("lfo", _ALL_KEYS, _grid_sql(80), "development_features",
+    + [_curve_ctes("lfi_item", ALL_KEYS[:1], _grid_sql(40), "lf_train", "lf_test"),
+       _curve_ctes("lfi", ALL_KEYS, _grid_sql(80), "lf_train", "lf_test"),
+       _curve_ctes("lfo", ALL_KEYS, _grid_sql(80), "development_features",
                    "validation_features")])
 
 _FIXED_PENALTIES = [0.0] * 6 + [3.0]
