@@ -76,22 +76,6 @@ def known_key_flags(rows: DataFrame, reference: DataFrame, keys: Sequence[str])
     return out
 
 
-def keep_known_keys(rows: DataFrame, reference: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose every key occurs in ``reference`` (one semi join per key)."""
-    out = rows
-    for key in keys:
-        seen = reference.select(F.col(key).alias("_seen_key")).distinct()
-        out = out.join(seen, out[key].eqNullSafe(seen["_seen_key"]), "left_semi")
-    return out
-
-
-def rejected_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of ``left`` with no null-safe equal row in ``right`` (all shared columns)."""
-    shared = [c for c in left.columns if c in right.columns]
-    cond = [left[c].eqNullSafe(right[c]) for c in shared]
-    return left.join(right, cond, "left_anti")
-
-
 def filter_by_group_size(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """All rows of the key groups holding at least ``min_rows`` rows.
 

@@ -9,7 +9,7 @@ import io
 import os
 import tempfile
 import zipfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning
 from ratecraft.plans import archives as archive_reports
+from ratecraft.plans import modelling
 from ratecraft.sources import archives as zips
 from ratecraft.sources import lines
 from ratecraft.streaming import archive_ingest, jobs, sinks
@@ -98,6 +99,48 @@ def test_ingest_resumes_without_loading_an_archive_twice(spark):
     assert sorted(r.line for r in bad_lines) == ["5::x::1::1", "bad line"]
 
 
+def test_feeds_are_consolidated_and_rejects_kept(spark, tmp_path):
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    _write_archives(folder, _archive_rows())
+    # Rows and lines made up for the test; the archives hold the first rating too.
+    spark.createDataFrame([(1, 10, 2.0, 978300000), (5, 5, 1.0, 978300000), (9, 9, 9.9, 978300000)],
+                          "user_id long, movie_id long, rating double, ts long").write.parquet(f"{folder}/movie_ratings.parquet")
+    spark.createDataFrame([("log", 1, "1::10::4::978300760"), ("log", 2, "junk")],
+                          "source string, line_no long, line string").write.parquet(
+                              f"{folder}/rating_lines.parquet")
+    found = archive_reports.consolidate_rating_feeds(spark, folder, out)
+    assert found.columns[-3:] == ["in_table", "in_logs", "in_archives"]
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 10, 4.0, 978300760, 2, True, True, True),
+        (2, 10, 3.5, 978300761, 1, False, False, True),
+        (3, 11, 5.0, 978300762, 1, False, False, True),
+        (4, 12, 2.0, 978300763, 1, False, False, True),
+        (5, 5, 1.0, 978300000, 1, True, False, False)]
+    rejected = read_table(spark, out, "feed_quarantine").where("reason IS NOT NULL")
+    assert dict(rejected.groupBy("feed").count().collect()) == {"table": 1, "logs": 1, "archives": 3}
+
+
+def test_archives_lead_to_the_leaderboard_of_their_ratings(spark, small_dir, tmp_path):
+    ratings = pq.read_table(f"{small_dir}/movie_ratings.parquet").to_pylist()
+    movies = pq.read_table(f"{small_dir}/movies.parquet").to_pylist()
+    half = len(ratings) // 2
+    archives = []
+    for i, part in enumerate((ratings[:half], ratings[half:])):
+        rows = [r for r in part if None not in r.values()]
+        content = _zip({"x/ratings.dat": "".join(
+            f"{r['user_id']}::{r['movie_id']}::{r['rating']}::{r['ts']}\n" for r in rows),
+            "x/movies.dat": "".join(f"{m['movie_id']}::{m['title']}::{m['genres'] or ''}\n"
+                                    for m in movies)})
+        archives.append((f"/x/{i}.zip", datetime(2009, 5, i + 1, tzinfo=timezone.utc),
+                         len(content), content))
+    _write_archives(tmp_path, archives)
+    found = archive_reports.archive_to_leaderboard(spark, str(tmp_path)).toPandas()
+    spark.createDataFrame(movies, "movie_id long, title string, genres string").fillna(
+        "", ["genres"]).write.parquet(f"{tmp_path}/movies.parquet")
+    os.symlink(f"{small_dir}/movie_ratings.parquet", tmp_path / "movie_ratings.parquet")
+    assert_same_rows(found, modelling.model_leaderboard(spark, str(tmp_path)).toPandas())
+
+
 def _split_table(src: str, folder: str, prefix: str, parts: int) -> None:
     table = pq.read_table(src)
     step = -(-table.num_rows // parts)
@@ -175,6 +218,24 @@ def test_daily_counts_cover_every_valid_row_of_one_batch(spark, small_dir):
     assert got.agg({"n": "sum"}).first()[0] == valid
 
 
+def test_daily_counts_drop_rows_later_than_the_watermark(spark, tmp_path):
+    start, day = 978307200, 86400
+    # Days of made-up ratings per file.  A batch drops what was already late before the
+    # batch ahead of it, so day 90 comes two files after day 100.
+    for i, days in enumerate([[100, 100], [99], [90, 101]]):
+        path = tmp_path / f"ratings-{i}.parquet"
+        pq.write_table(pa.table({
+            "user_id": list(range(len(days))), "movie_id": [i] * len(days),
+            "rating": [3.0] * len(days), "ts": [start + d * day for d in days]}), path)
+        os.utime(path, (start + i, start + i))
+    out = str(tmp_path / "out")
+    jobs.run_daily_counts(spark, str(tmp_path), out, pattern="ratings-*.parquet",
+                          max_files_per_trigger=1)
+    found = sinks.read_current(spark, out, "daily_counts", ["day"])
+    assert {(when - date(2001, 1, 1)).days: n for when, n in found.select("day", "n").collect()} == {
+        99: 1, 100: 2, 101: 1}
+
+
 def test_unpack_reports_unreadable_archive(spark):
     rows = _archive_rows()
     df = spark.createDataFrame([(r[0], r[1], r[3]) for r in rows],
