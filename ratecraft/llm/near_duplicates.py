@@ -55,6 +55,17 @@ def shingle_sets(block: Block, width: int) -> list[np.ndarray]:
     return [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """A sorted set by the upper 48 bits of its hashes, enough to tell the shingles of two texts apart."""
+    upper = np.unique(shingles >> np.uint64(16))
+    return upper.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(data, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _sketch_block(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and odd sketches of non-empty sets."""
     first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])[:-1]
@@ -143,7 +154,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             linked, differing = [], []
             for a, b in zip(batch.column(2), batch.column(3)):
-                center, member = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                center, member = _unpack(a), _unpack(b)
                 added = np.setdiff1d(member, center, assume_unique=True)
                 shared, union = len(member) - len(added), len(center) + len(added)
                 linked.append(100 * shared >= percent * union)
@@ -180,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     members = pairs.select("id").union(pairs.select("center")).distinct()
     near = docs.select(F.col(key).alias("id"), "text").join(members, "id")
     sets = materialize(map_texts(near, lambda block: {"shingles": [
-        s.tobytes() for s in shingle_sets(block, width)]}, "shingles binary", keep=["id"]), "sets")
+        _pack(s) for s in shingle_sets(block, width)]}, "shingles binary", keep=["id"]), "sets")
     compared = materialize(_compare(pairs, sets, similarity), "compared")
     links = compared.where("linked").select("center", "id")
     again = _maybe_similar(_difference_pairs(compared, connected_components(links)), sketches, limit)
