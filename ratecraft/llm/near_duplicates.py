@@ -7,11 +7,12 @@ them, never all with all.  An odd sketch, the parity bitmap of the
 MinHash samples, estimates each such pair from the population count of an
 exclusive or; pairs that may be similar are decided on their full sets.
 
-A bucket has two such documents: the one with the smallest key, and one drawn
-anew for every bucket, so that members of a large group meet many others.  Who
-stays outside the group of a document it nearly equals gets another try: it is
-compared with documents that differ from that one in the same shingles, of
-each kind the one that differs least.
+First each member meets the one with the smallest key.  A bucket whose members
+then still belong to several groups is open: its members meet one drawn from
+the group with the fewest of them.  Whoever is linked to another member differs
+from the drawn one in mostly the same shingles, so members go on into smaller
+buckets by MinHash bands of those differences, without the drawn one, until no
+bucket is open.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ BANDS, BAND_ROWS = 30, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 16
 #: Pairs estimated this far below the wanted similarity are not compared in full.
-MARGIN = 0.15
-#: Differing shingles by which a document that stayed outside is compared again.
-DIFFERENCES = 24
+MARGIN = 0.3
+#: Bands, and samples in each, of the differences by which members of an open bucket are split.
+SPLIT_BANDS, SPLIT_ROWS = 8, 3
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(
     np.uint32) | np.uint32(1)
@@ -116,59 +117,56 @@ def _maybe_similar(pairs: DataFrame, sketches: DataFrame, limit: float) -> DataF
             .where(_estimate("s", "t") >= limit).select("center", "id"))
 
 
-def _bucket_pairs(buckets: DataFrame) -> DataFrame:
-    """Every member of a bucket with the bucket's smallest key and with a drawn member."""
-    chosen = (buckets.groupBy("bucket").agg(
-        F.min("id").alias("a"), F.max("id").alias("b"),
-        F.min(F.struct(F.xxhash64("bucket", "id").alias("draw"), "id")).alias("drawn"))
-        .where("a < b").select("bucket", F.explode(F.array_distinct(F.array("a", "drawn.id")))
-                               .alias("center")))
-    return buckets.join(chosen, "bucket").select("center", "id")
-
-
-def _difference_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents outside the group of their center with members that share a difference from it."""
-    inside = groups.select("id", "component")
-    placed = (compared.join(inside, "id", "left")
-              .join(inside.select(F.col("id").alias("center"), F.col("component").alias("its")),
-                    "center", "left")
-              .withColumn("outside", ~F.coalesce("component", "id").eqNullSafe(
-                  F.coalesce("its", "center"))))
-    elements = placed.select("center", "id", "outside", F.size("differing").alias("size"),
-                             F.explode("differing").alias("element"))
-    nearest = elements.groupBy("center", "element").agg(
-        F.min(F.struct("size", "id")).alias("nearest"), F.max("outside").alias("any")).where("any")
-    return (elements.where("outside").join(nearest, ["center", "element"])
-            .select(F.col("nearest.id").alias("center"), "id"))
+def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, each with the ``center`` it meets.
 
+    The center comes from the group with the fewest members in the bucket, so
+    that one pass settles a document beside a large group.
+    """
+    sizes = (buckets.join(groups, "id", "left")
+             .groupBy("bucket", F.coalesce("component", "id").alias("component"))
+             .agg(F.count("*").alias("size"),
+                  F.min(F.struct(F.xxhash64("bucket", "id").alias("draw"), "id")).alias("drawn")))
+    centers = (sizes.groupBy("bucket").agg(F.min(F.struct("size", "drawn")).alias("least"),
+                                           F.count("*").alias("groups"))
+               .where("groups > 1").select("bucket", F.col("least.drawn.id").alias("center")))
+    return buckets.join(centers, "bucket").where("id != center")
+
+
+def _split_keys(differing: np.ndarray) -> np.ndarray:
+    """Band keys of the shingles in which a document differs from its center."""
+    if not len(differing):
+        return np.zeros(0, np.int64)
+    values = (differing >> np.uint64(16)).astype(np.uint32)
+    least = (values[:, None] * _FACTORS[:SPLIT_BANDS * SPLIT_ROWS]).min(0).astype(np.uint64)
+    keys = np.arange(1, SPLIT_BANDS + 1, dtype=np.uint64)
+    for k in range(SPLIT_ROWS):
+        keys = mix(keys + least[k::SPLIT_ROWS])
+    return keys.view(np.int64)
 
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Whether each pair is linked by its full sets, and some shingles in which the two differ.
 
-    Shingles that the center lacks come first, each kind in hash order.
-    """
+def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Whether each pair is linked by its full sets, and the band keys of their difference."""
     percent = round(100 * similarity)
     kind = pairs.schema["id"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
-            linked, differing = [], []
+            linked, keys = [], []
             for a, b in zip(batch.column(2), batch.column(3)):
                 center, member = _unpack(a), _unpack(b)
-                added = np.setdiff1d(member, center, assume_unique=True)
-                shared, union = len(member) - len(added), len(center) + len(added)
-                linked.append(100 * shared >= percent * union)
-                lacking = np.setdiff1d(center, member, assume_unique=True)
-                differing.append(np.concatenate([added, lacking])[:DIFFERENCES].view(np.int64))
+                differing = np.setxor1d(center, member, assume_unique=True)
+                both = len(center) + len(member)
+                linked.append(100 * (both - len(differing)) >= percent * (both + len(differing)))
+                keys.append(_split_keys(differing))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(differing, pa.list_(pa.int64()))],
-                names=["center", "id", "linked", "differing"])
+                 pa.array(keys, pa.list_(pa.int64()))], names=["center", "id", "linked", "keys"])
 
     return (pairs.join(sets.select("id", F.col("shingles").alias("own")), "id")
             .join(sets.select(F.col("id").alias("center"), F.col("shingles").alias("its")), "center")
             .select("center", "id", "its", "own")
-            .mapInArrow(run, f"center {kind}, id {kind}, linked boolean, differing array<long>"))
+            .mapInArrow(run, f"center {kind}, id {kind}, linked boolean, keys array<long>"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8,
@@ -186,17 +184,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     firsts = known.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     sketches = known.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     buckets = sketches.select("id", F.explode("bands").alias("bucket"))
-    limit = similarity - MARGIN
-    pairs = materialize(_maybe_similar(_bucket_pairs(buckets), sketches, limit), "pairs")
-    members = pairs.select("id").union(pairs.select("center")).distinct()
-    near = docs.select(F.col(key).alias("id"), "text").join(members, "id")
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).where(
+        "center < last").select("bucket", "center")
+    buckets = materialize(buckets.join(shared, "bucket"), "buckets")
+    near = docs.select(F.col(key).alias("id"), "text").join(buckets.select("id").distinct(), "id")
     sets = materialize(map_texts(near, lambda block: {"shingles": [
         _pack(s) for s in shingle_sets(block, width)]}, "shingles binary", keep=["id"]), "sets")
-    compared = materialize(_compare(pairs, sets, similarity), "compared")
-    links = compared.where("linked").select("center", "id")
-    again = _maybe_similar(_difference_pairs(compared, connected_components(links)), sketches, limit)
-    more = materialize(_compare(again, sets, similarity).where("linked").select("center", "id"), "links")
-    groups = connected_components(links.union(more))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        likely = _maybe_similar(pairs.select("center", "id"), sketches, similarity - MARGIN)
+        return materialize(_compare(likely, sets, similarity), "compared")
+
+    groups = connected_components(compare(buckets).where("linked").select("center", "id"))
+    members = materialize(_open_members(buckets.select("id", "bucket"), groups), "members")
+    while not members.isEmpty():
+        compared = compare(members)
+        groups = connected_components(groups.union(compared.where("linked").select("id", "center")))
+        buckets = members.join(compared, ["center", "id"]).select(
+            "id", "bucket", F.explode("keys").alias("key")).select(
+            "id", F.xxhash64("bucket", "key").alias("bucket"))
+        members = materialize(_open_members(buckets, groups), "members")
     traced = (known.join(firsts, "set_key", "left")
               .select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
               .join(groups.withColumnRenamed("id", "first"), "first", "left"))
