@@ -213,7 +213,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
                          key: str = "doc_id") -> DataFrame:
-    """One document of each group, the one with the smallest key, with all its columns."""
-    groups = near_duplicate_groups(docs, width, similarity, key)
-    return docs.join(groups.where(F.col(key) == F.col("component_id")).select(key), key,
-                     "left_semi")
+    """One row of each group, the one with the smallest key, with all its columns.
+
+    Keys may be null or repeated: rows are numbered before they are grouped,
+    and a row with a key goes before one without.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_groups(rows, width, similarity, "__row")
+    kept = groups.join(rows.select("__row", F.col(key).alias("own")), "__row").groupBy(
+        "component_id").agg(F.min(F.struct(F.col("own").isNull(), "own", "__row")).alias("least"))
+    return rows.join(kept.select(F.col("least.__row").alias("__row")), "__row", "left_semi").select(
+        *(F.col(f"`{c}`") for c in docs.columns))

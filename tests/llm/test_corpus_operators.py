@@ -109,6 +109,14 @@ def test_forms_with_shared_field_values_are_one_group(spark):
     assert wrong == 0, f"{wrong} documents in a wrong group"
 
 
+def test_one_row_per_group_stays_with_null_and_repeated_ids(spark):
+    one, two, three = (invented_text(60 + i, 80) for i in range(3))
+    rows = [(None, one), (None, two), (5, two), (7, three), (7, three), (9, edited(three, 0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, one), (5, two), (7, three)])
+
+
 def test_token_ids_equal_the_library_and_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
