@@ -2,7 +2,8 @@
 
 Patterns find assignments, access keys and hexadecimal keys.  Every other long
 token with a digit is a candidate; a small convolutional network in numpy reads
-its characters and those around it.  It is trained on labelled findings, its
+its characters and those around it, a long token in overlapping parts of which
+the most suspicious counts.  It is trained on labelled findings, its
 output is calibrated on findings kept apart, and its threshold is the highest
 that still recalls the wanted share of those.
 """
@@ -50,12 +51,18 @@ def candidate_spans(text: bytes) -> list[tuple[int, int]]:
 
 
 def view(text: bytes, start: int, end: int) -> bytes:
-    """A candidate's first characters with those before and after it, in fixed places."""
+    """A part of a candidate with the characters before and after it, in fixed places."""
     return (text[max(0, start - _BEFORE):start].rjust(_BEFORE, b"\0")
             + text[start:min(end, start + _INSIDE)].ljust(_INSIDE, b"\0")
             + text[end:end + _AFTER].ljust(_AFTER, b"\0"))
 
 
+def overlapping_parts(start: int, end: int) -> list[tuple[int, int]]:
+    """Parts of a candidate that each fit one view and together cover all of it."""
+    last = max(start, end - _INSIDE)
+    return [(a, min(end, a + _INSIDE)) for a in [*range(start, last, _INSIDE // 2), last]]
+
+
 def _classes(views: list[bytes]) -> np.ndarray:
     """Printable characters as 1 to 95, padding as 0, all others as 96."""
     data = np.frombuffer(b"".join(views), np.uint8).reshape(len(views), -1).astype(np.int64)
@@ -110,7 +117,7 @@ class CharacterNetwork:
             self.slope -= 0.05 * (error * logit).mean()
             self.shift -= 0.05 * error.mean()
         secret = np.sort(self.probability(classes, logit)[labels])
-        self.threshold = max(0.5, secret[int((1 - recall) * len(secret))])
+        self.threshold = secret[int((1 - recall) * len(secret))]
 
     def probability(self, classes: np.ndarray, logit: np.ndarray | None = None) -> np.ndarray:
         logit = self.logit(classes) if logit is None else logit
@@ -129,7 +136,7 @@ def label_findings(docs: DataFrame) -> DataFrame:
             text = block.text(i)
             known = pattern_spans(text)
             own = [(view(text, a, b), any(s < b and a < e for s, _, e in known))
-                   for a, b in candidate_spans(text)]
+                   for span in candidate_spans(text) for a, b in overlapping_parts(*span)]
             own += [(bytes(_BEFORE) + v[_BEFORE:], True) for v, secret in own if secret]
             views.append([v for v, _ in own])
             labels.append([s for _, s in own])
@@ -172,20 +179,21 @@ def scan_secrets(docs: DataFrame, network: CharacterNetwork | None,
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def compute(block: Block) -> dict:
-        spans, doubtful, views = [], [], []
+        spans, doubtful, views, found = [], [], [], set()
         for i in range(len(block.offsets) - 1):
             text = block.text(i)
             spans.append(pattern_spans(text))
             if shared.value is not None:
                 for a, b in candidate_spans(text):
                     if not any(s < b and a < e for s, _, e in spans[i]):
-                        doubtful.append((i, a, b))
-                        views.append(view(text, a, b))
+                        for part in overlapping_parts(a, b):
+                            doubtful.append((i, a, b))
+                            views.append(view(text, *part))
         for at in range(0, len(views), 512):
             likely = shared.value.probability(_classes(views[at:at + 512])) >= shared.value.threshold
-            for (i, a, b), secret in zip(doubtful[at:at + 512], likely):
-                if secret:
-                    spans[i].append((a, 3, b))
+            found.update(c for c, secret in zip(doubtful[at:at + 512], likely) if secret)
+        for i, a, b in found:
+            spans[i].append((a, 3, b))
         points = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
         return {"secrets": [[
             {"kind": KINDS[k], "start": int(points[o + a] - points[o]),

@@ -206,6 +206,31 @@ def test_network_finds_keys_that_no_pattern_covers():
     assert (likely == labels[3::4]).mean() > 0.95
 
 
+def _network_for_the_letter_q() -> secrets.CharacterNetwork:
+    network = secrets.CharacterNetwork()
+    network.filters[:], network.output[:], network.offset[:] = 0, 0, -5
+    network.filters[0, ord("Q") - 0x1F, 0], network.output[0] = 10, 1
+    return network
+
+
+def test_network_reads_the_end_of_a_long_candidate(spark):
+    path = "data/part7/" * 9
+    texts = [f"see {path}Q7xkQ2", f"see {path}", f"see Q{path}"]  # the key is made up
+    found = secrets.scan_secrets(documents(spark, texts), _network_for_the_letter_q()).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in found} == {
+        0: [("model", 4, len(texts[0]))], 1: [], 2: [("model", 4, len(texts[2]))]}
+
+
+def test_threshold_keeps_the_recall_when_classes_overlap():
+    network = _network_for_the_letter_q()
+    views = [secrets.view(t, 0, 16) for t in (b"Q" * 16, b"7" * 16)]  # made-up keys
+    classes = secrets._classes(views * 20 + views[1:] * 60)
+    import numpy as np
+    labels = np.arange(100) < 40
+    network.calibrate(classes, labels, 0.98)
+    assert (network.probability(classes)[labels] >= network.threshold).mean() >= 0.98
+
+
 def test_toxicity_finds_insults_with_inserted_characters(spark, odd_texts):
     texts = [invented_text(100 + i, 40) for i in range(240)]
     rows = [(i, f"{t} you blorgnak {t[:30]}" if i % 3 == 0 else t, int(i % 3 == 0))
