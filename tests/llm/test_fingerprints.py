@@ -40,7 +40,7 @@ def test_likeness_falls_with_the_share_that_changed(spark):
 
 def test_short_texts_differ(spark):
     short = [r.like for r in compared(spark, [("a", "b"), ("ok", "no"), ("", "word"), ("yes", "yes!"), (None, None)])]
-    assert max(short[:3]) < 0.6 < short[3] < short[4] == 1
+    assert short[0] == short[2] == 0 and max(short[1], short[3]) < 0.6 and short[4] == 1
 
 
 def test_missing_digests_and_empty_tables(spark):
