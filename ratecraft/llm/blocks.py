@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -177,6 +178,27 @@ def per_row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int = 1) -> Iterator[pa.Table]:
+    """Join sorted batches into tables of whole groups, of at least ``rows`` rows but for the last."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(pa.Table.from_batches([batch]))
+        if sum(t.num_rows for t in held) < rows or not held:
+            continue
+        table = pa.concat_tables(held)
+        key = table[column].combine_chunks()
+        starts = np.flatnonzero(np.append(True, pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)))
+        at = 0
+        for start in starts[1:]:
+            if start - at >= rows:
+                yield table.slice(at, start - at)
+                at = int(start)
+        held = [table.slice(at)]
+    if held:
+        yield pa.concat_tables(held)
+
+
 def map_texts(docs: DataFrame, compute: Callable[[Block], dict], fields: str,
               keep: list[str] | None = None, column: str = "text",
               block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -2,17 +2,16 @@
 
 A document is its set of distinct word shingles.  Texts with equal sets are
 folded into one.  MinHash samples in bands put similar sets into shared
-buckets, and the members of a bucket are compared with chosen ones of
-them, never all with all.  An odd sketch, the parity bitmap of the
-MinHash samples, estimates each such pair from the population count of an
-exclusive or; pairs that may be similar are decided on their full sets.
-
-First each member meets the one with the smallest key.  A bucket whose members
-then still belong to several groups is open: its members meet one drawn from
-the group with the fewest of them.  Whoever is linked to another member differs
-from the drawn one in mostly the same shingles, so members go on into smaller
-buckets by MinHash bands of those differences, without the drawn one, until no
-bucket is open.
+buckets, where every member is compared with the one that has the smallest
+key.  An odd sketch, the parity bitmap of the MinHash samples, estimates each
+such pair from the population count of an exclusive or; pairs that may be
+similar are decided on their full sets.
+
+That joins most groups.  Where the other members of a bucket still belong to
+several groups, the bucket is open.  Members of open buckets that hang together
+form a block.  In a block those outside its largest group, mostly few, are
+compared with all, on full sets, tile by tile: a task gets two tiles of bounded
+size, counts the shared shingles and returns only links that join groups.
 """
 
 from __future__ import annotations
@@ -21,11 +20,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.blocks import (ASCII_LOWER, SPACED_WORD, Block, map_texts, mix, span_hashes,
-                                  split_words, word_hashes)
+                                  split_words, whole_groups, word_hashes)
 from ratecraft.llm.components import connected_components
 from ratecraft.session import materialize
 
@@ -34,8 +34,10 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 16
 #: Pairs estimated this far below the wanted similarity are not compared in full.
 MARGIN = 0.3
-#: Bands, and samples in each, of the differences by which members of an open bucket are split.
-SPLIT_BANDS, SPLIT_ROWS = 8, 3
+#: Size of a tile of sets: their shingles, and ``SET_COST`` for every set.
+TILE_SIZE, SET_COST = 1 << 18, 100
+#: Shingles looked up at once within a tile.
+TILE_STEP = 1 << 15
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(
     np.uint32) | np.uint32(1)
@@ -117,56 +119,135 @@ def _maybe_similar(pairs: DataFrame, sketches: DataFrame, limit: float) -> DataF
             .where(_estimate("s", "t") >= limit).select("center", "id"))
 
 
-def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several groups, each with the ``center`` it meets.
-
-    The center comes from the group with the fewest members in the bucket, so
-    that one pass settles a document beside a large group.
-    """
-    sizes = (buckets.join(groups, "id", "left")
-             .groupBy("bucket", F.coalesce("component", "id").alias("component"))
-             .agg(F.count("*").alias("size"),
-                  F.min(F.struct(F.xxhash64("bucket", "id").alias("draw"), "id")).alias("drawn")))
-    centers = (sizes.groupBy("bucket").agg(F.min(F.struct("size", "drawn")).alias("least"),
-                                           F.count("*").alias("groups"))
-               .where("groups > 1").select("bucket", F.col("least.drawn.id").alias("center")))
-    return buckets.join(centers, "bucket").where("id != center")
-
-
-def _split_keys(differing: np.ndarray) -> np.ndarray:
-    """Band keys of the shingles in which a document differs from its center."""
-    if not len(differing):
-        return np.zeros(0, np.int64)
-    values = (differing >> np.uint64(16)).astype(np.uint32)
-    least = (values[:, None] * _FACTORS[:SPLIT_BANDS * SPLIT_ROWS]).min(0).astype(np.uint64)
-    keys = np.arange(1, SPLIT_BANDS + 1, dtype=np.uint64)
-    for k in range(SPLIT_ROWS):
-        keys = mix(keys + least[k::SPLIT_ROWS])
-    return keys.view(np.int64)
-
-
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Whether each pair is linked by its full sets, and the band keys of their difference."""
+    """The pairs whose full sets are linked."""
     percent = round(100 * similarity)
-    kind = pairs.schema["id"].dataType.simpleString()
 
-    def run(batches):
+    def linked(batches):
         for batch in batches:
-            linked, keys = [], []
+            found = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 center, member = _unpack(a), _unpack(b)
-                differing = np.setxor1d(center, member, assume_unique=True)
-                both = len(center) + len(member)
-                linked.append(100 * (both - len(differing)) >= percent * (both + len(differing)))
-                keys.append(_split_keys(differing))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["center", "id", "linked", "keys"])
+                shared = len(np.intersect1d(center, member, assume_unique=True))
+                found.append(100 * shared >= percent * (len(center) + len(member) - shared))
+            yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
 
+    kind = pairs.schema["id"].dataType.simpleString()
     return (pairs.join(sets.select("id", F.col("shingles").alias("own")), "id")
             .join(sets.select(F.col("id").alias("center"), F.col("shingles").alias("its")), "center")
-            .select("center", "id", "its", "own")
-            .mapInArrow(run, f"center {kind}, id {kind}, linked boolean, keys array<long>"))
+            .select("center", "id", "its", "own").mapInArrow(linked, f"center {kind}, id {kind}"))
+
+
+def _blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``block`` of the members of open buckets.
+
+    In an open bucket the members beside the center belong to several groups,
+    so that some of them have not met.  Groups that share one are in one block.
+    """
+    members = materialize(buckets.where("id != center").join(groups, "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("component")), "members")
+    hubs = members.groupBy("bucket").agg(F.min("component").alias("hub"), F.max("component").alias("last")).where(
+        "hub < last").select("bucket", "hub")
+    members = materialize(members.join(hubs, "bucket"), "members")
+    blocks = connected_components(members.where("hub != component").select("hub", "component").distinct())
+    return materialize(members.select("id", "component").distinct().join(
+        blocks.select(F.col("id").alias("component"), F.col("component").alias("block")), "component"), "blocks")
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets of all members of each block, dealt over pairs of tiles.
+
+    Every pair of members of different groups meets in one of them: an
+    ``outer`` one, from outside the largest group of the block, and any other.
+    """
+    sized = members.join(sets.select("id", (F.octet_length("shingles") / 6 + SET_COST).alias("size")), "id")
+    largest = F.max(F.struct("size", "component"))
+    blocks = (sized.groupBy("block", "component").agg(F.sum("size").alias("size")).groupBy("block")
+              .agg(F.sum("size").alias("all"), largest.alias("main"))
+              .select("block", F.col("main.component").alias("main"), F.ceil(F.col("all") / TILE_SIZE).alias("tiles"),
+                      F.ceil((F.col("all") - F.col("main.size")) / TILE_SIZE).alias("outer_tiles")))
+    dealt = members.join(blocks, "block").withColumn("draw", F.xxhash64(F.lit("tile"), "id"))
+    each = "id", "component", "block"
+    inner = dealt.select(*each, F.lit(False).alias("outer"), F.expr("pmod(draw, tiles)").alias("tile"),
+                         F.explode(F.expr("sequence(0, outer_tiles - 1)")).alias("outer_tile"))
+    outer = dealt.where("component != main").select(
+        *each, F.lit(True).alias("outer"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("tile"),
+        F.expr("pmod(draw, outer_tiles)").alias("outer_tile"))
+    return inner.union(outer).join(sets.select("id", "shingles"), "id").select(
+        F.xxhash64("block", "tile", "outer_tile").alias("unit"), "id", "component", "outer", "shingles")
+
+
+def _shared_counts(outer: list[np.ndarray], inner: list[np.ndarray]):
+    """Yield the number of shared shingles of some outer sets, from the first on, with every inner set."""
+    owner = np.repeat(np.arange(len(inner)), [len(s) for s in inner])
+    shingles, at = np.unique(np.concatenate(inner), return_inverse=True)
+    owner = owner[np.argsort(at, kind="stable")]
+    counts = np.bincount(at, minlength=len(shingles))
+    first = np.cumsum(counts) - counts
+    # Shingles of many sets are counted by a product of matrices, the others one by one.
+    common = np.flatnonzero(counts > len(inner) / 32)
+    column = np.full(len(shingles), -1)
+    column[common] = np.arange(len(common))
+    matrix = np.zeros((len(common), len(inner)), np.float32)
+    matrix[np.repeat(np.arange(len(common)), counts[common]),
+           np.concatenate([owner[first[c]:first[c] + counts[c]] for c in common] or [owner[:0]])] = 1
+    ends = np.cumsum([len(s) for s in outer])
+    start = 0
+    while start < len(outer):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + TILE_STEP)))
+        row = np.repeat(np.arange(stop - start), [len(s) for s in outer[start:stop]])
+        wanted = np.concatenate(outer[start:stop])
+        found = np.minimum(np.searchsorted(shingles, wanted), len(shingles) - 1)
+        row, found = row[shingles[found] == wanted], found[shingles[found] == wanted]
+        dense = column[found] >= 0
+        own = np.zeros((stop - start, len(common)), np.float32)
+        own[row[dense], column[found[dense]]] = 1
+        row, found = row[~dense], found[~dense]
+        repeats = counts[found]
+        place = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+        cell = np.repeat(row, repeats) * len(inner) + owner[np.repeat(first[found], repeats) + place]
+        yield (own @ matrix).astype(np.int64) + np.bincount(
+            cell, minlength=(stop - start) * len(inner)).reshape(stop - start, len(inner))
+        start = stop
+
+
+def joining_links(outer: list[np.ndarray], inner: list[np.ndarray], groups: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Pairs of an outer and an inner set that are linked and join two groups.
+
+    ``groups`` numbers the groups of all outer, then of all inner sets.  There
+    are fewer pairs than groups.
+    """
+    groups, found, at = groups.copy(), [], 0
+    sizes = np.array([len(s) for s in inner])
+    for shared in _shared_counts(outer, inner):
+        for row in shared:
+            linked = np.flatnonzero(100 * row >= percent * (len(outer[at]) + sizes - row))
+            joined, first = np.unique(groups[len(outer) + linked], return_index=True)
+            new = joined != groups[at]
+            if new.any():
+                found += [(at, int(i)) for i in linked[first[new]]]
+                groups[np.isin(groups, joined[new])] = groups[at]
+            at += 1
+    return found
+
+
+def _tile_links(tiles: DataFrame, similarity: float) -> DataFrame:
+    """Links that join groups within the tiles."""
+    percent = round(100 * similarity)
+    kind = tiles.schema["id"].dataType.simpleString()
+
+    def search(rows: pa.Table) -> pa.RecordBatch:
+        outer, inner = rows.filter(rows["outer"]), rows.filter(pc.invert(rows["outer"]))
+        groups = pa.concat_tables([outer, inner])["component"].combine_chunks().dictionary_encode().indices
+        pairs = joining_links([_unpack(s) for s in outer["shingles"]], [_unpack(s) for s in inner["shingles"]],
+                              groups.to_numpy(), percent) if len(outer) and len(inner) else []
+        ids = [side["id"].combine_chunks().take(pa.array([pair[k] for pair in pairs], pa.int64()))
+               for k, side in enumerate((outer, inner))]
+        return pa.RecordBatch.from_arrays(ids, names=["center", "id"])
+
+    return tiles.repartition("unit").sortWithinPartitions("unit").mapInArrow(
+        lambda batches: map(search, whole_groups(batches, "unit")), f"center {kind}, id {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8,
@@ -190,20 +271,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     near = docs.select(F.col(key).alias("id"), "text").join(buckets.select("id").distinct(), "id")
     sets = materialize(map_texts(near, lambda block: {"shingles": [
         _pack(s) for s in shingle_sets(block, width)]}, "shingles binary", keep=["id"]), "sets")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        likely = _maybe_similar(pairs.select("center", "id"), sketches, similarity - MARGIN)
-        return materialize(_compare(likely, sets, similarity), "compared")
-
-    groups = connected_components(compare(buckets).where("linked").select("center", "id"))
-    members = materialize(_open_members(buckets.select("id", "bucket"), groups), "members")
-    while not members.isEmpty():
-        compared = compare(members)
-        groups = connected_components(groups.union(compared.where("linked").select("id", "center")))
-        buckets = members.join(compared, ["center", "id"]).select(
-            "id", "bucket", F.explode("keys").alias("key")).select(
-            "id", F.xxhash64("bucket", "key").alias("bucket"))
-        members = materialize(_open_members(buckets, groups), "members")
+    likely = _maybe_similar(buckets.select("center", "id"), sketches, similarity - MARGIN)
+    groups = connected_components(_compare(likely, sets, similarity))
+    blocks = _blocks(buckets, groups)
+    if not blocks.isEmpty():
+        joining = _tile_links(_tiles(blocks, sets), similarity)
+        groups = connected_components(groups.toDF("center", "id").union(joining))
     traced = (known.join(firsts, "set_key", "left")
               .select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
               .join(groups.withColumnRenamed("id", "first"), "first", "left"))

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.llm.blocks import whole_groups
 from ratecraft.session import materialize
 
 #: Words made of the letters A to Z and those from À to ÿ.
@@ -115,8 +116,7 @@ def near_pairs(words: list[str], group: np.ndarray, size: np.ndarray,
     ranges: list[tuple[np.ndarray, np.ndarray]] = []
     for at in range(0, len(words), LOOKUPS):
         word = np.arange(at, min(at + LOOKUPS, len(words)))
-        low, high = word, ends[word]  # only words after it: each pair once
-        low = np.searchsorted(group, group[word])
+        low, high = np.searchsorted(group, group[word]), ends[word]
         row = np.tile(np.array([_FAR, 0, 1]), (len(word), 1))
         depth = 0
         while len(word):
@@ -129,7 +129,7 @@ def near_pairs(words: list[str], group: np.ndarray, size: np.ndarray,
             parent = np.repeat(np.arange(len(word)), counts)
             child = np.arange(len(parent)) - np.repeat(np.cumsum(counts) - counts, counts) + number[low][parent]
             low, high = begins[child], begins[child + 1]
-            later = high - 1 > word[parent]
+            later = high - 1 > word[parent]  # each pair is found once, from its first word
             parent, low, high = parent[later], low[later], high[later]
             word, row = word[parent], row[parent]
             ended = lengths[low] == depth
@@ -185,23 +185,6 @@ def _search(rows: pa.Table) -> pa.RecordBatch:
         names=["word", "n_near", "form", "form_n"])
 
 
-def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search whole groups, some at a time; the rows of a group follow each other."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(pa.Table.from_batches([batch]))
-        if sum(t.num_rows for t in held) >= SEARCH_WORDS:
-            rows = pa.concat_tables(held)
-            last = pc.index(rows["part"], rows["part"][-1]).as_py()
-            if last:
-                yield _search(rows.slice(0, last))
-            held = [rows.slice(last)]
-    if held:
-        yield _search(pa.concat_tables(held))
-
-
 def _roots(forms: DataFrame) -> DataFrame:
     """The last form that each word reaches, by joining ever longer steps."""
     steps = materialize(forms.select("word", F.col("form").alias("root")), "forms")
@@ -230,7 +213,8 @@ def spelling_variants(vocabulary: DataFrame, ratio: float = 2, group_words: int
     groups = _word_groups(vocabulary, group_words).withColumn(
         "middle", F.expr("substring(word, head + 1, length(word) - head - tail)"))
     found = (groups.repartition("part").sortWithinPartitions("part", "middle")
-             .mapInArrow(_search_groups, "word string, n_near long, form string, form_n long")
+             .mapInArrow(lambda batches: map(_search, whole_groups(batches, "part", SEARCH_WORDS)),
+                         "word string, n_near long, form string, form_n long")
              .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct(
                  (-F.col("form_n")).alias("order"), "form")).alias("best")))
     chosen = materialize(vocabulary.join(found, "word", "left").select(

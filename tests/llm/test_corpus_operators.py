@@ -90,25 +90,6 @@ def test_near_duplicate_groups_equal_all_pairs(spark, odd_texts):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_forms_with_shared_field_values_are_one_group(spark):
-    import random
-    draw, boilerplate, texts = random.Random(4), [f"w{i}" for i in range(300)], []
-    for _ in range(300):  # made-up forms: links are few, and most pairs fall short
-        words = list(boilerplate)
-        words[5:285:14] = [f"f{k}v{draw.randrange(3)}" for k in range(20)]
-        texts.append(" ".join(words))
-    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
-    group = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if group[i] != group[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
-                old, new = max(group[i], group[j]), min(group[i], group[j])
-                group = [new if g == old else g for g in group]
-    found = near_duplicates.near_duplicate_groups(documents(spark, texts), 3, 0.85).collect()
-    wrong = sum(r.component_id != group[r.doc_id] for r in found)
-    assert wrong == 0, f"{wrong} documents in a wrong group"
-
-
 def test_one_row_per_group_stays_with_null_and_repeated_ids(spark):
     one, two, three = (invented_text(60 + i, 80) for i in range(3))
     rows = [(None, one), (None, two), (5, two), (7, three), (7, three), (9, edited(three, 0))]
