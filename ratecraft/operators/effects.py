@@ -9,12 +9,12 @@ For keys ``k_1 .. k_m`` fitted in order on training rows ``T`` with penalty
     pred    = mu + b_1(k_1) + ... + b_m(k_m)     (null when a key value is unseen)
 
 A null key value is its own group and matches null.  The training rows are
-read once: one grouping-sets aggregation gives per-key counts and rating sums
-and per-key-pair counts.  Because a residual sum is linear, stage ``j``'s sums
-follow from those pair counts and the earlier (one-row-per-key) effect
-tables, so no stage joins effect tables back onto the rows.  Each effect table
-is materialised in the shared checkpoint folder so the plan of stage ``j``
-does not contain the plans of all earlier stages.
+summed up per key and pair of keys first (``key_statistics``).  Because a
+residual sum is linear, stage ``j``'s sums follow from those pair counts and the
+earlier (one-row-per-key) effect tables, so no stage joins effect tables back
+onto the rows.  Each effect table is materialised in the shared checkpoint
+folder so the plan of stage ``j`` does not contain the plans of all earlier
+stages.
 
 A whole grid of penalties is fitted at once: every effect is an array with
 one slot per penalty, and stage ``j`` computes one sum per slot in a single
@@ -24,8 +24,8 @@ passes over the data as a single fit, instead of one pass per penalty.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -78,7 +78,8 @@ class EffectsModel:
     """A fitted model: ``mu`` and one effect table per key.
 
     ``stages[j]`` has columns ``_key{j}`` (the key value), ``_eff{j}``
-    (array<double>, one slot per penalty) and ``_n{j}`` (training rows).
+    (array<double>, one slot per penalty) and ``_n{j}`` (training rows); the
+    first also has ``_sum0``, its residual sum.
     """
 
     mu: float
@@ -133,31 +134,64 @@ def _grouping_id(keys: Sequence[str], chosen: Sequence[str]) -> int:
     return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in chosen)
 
 
-def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating") -> DataFrame:
-    """Per key value and per pair of key values: row count and rating sum, in one pass.
+def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
+                   wide: str = USER) -> DataFrame:
+    """Per key value and per pair of key values: row count and rating sum.
 
-    One grouping-sets aggregation over ``rows`` yields, for every key ``k_j``,
-    ``(k_j, _n, _sum)`` and, for every earlier key ``k_i`` (``i < j``), the
-    pair counts ``(k_i, k_j, _n)``; ``_gid`` tells the sets apart (a null key
-    value stays its own group).  The result is materialised with one folder
-    per grouping set, so each stage reads only the sets it uses.  Its size is
-    bounded by the number of distinct key pairs, which for every pair except
-    the first two keys is far below the number of rows.
+    Yields for every key ``k_j`` the sets ``(k_j, _n, _sum)`` and, for every
+    earlier key ``k_i`` (``i < j``), the pair counts ``(k_i, k_j, _n)``;
+    ``_gid`` tells the sets apart (a null key value stays its own group).  The
+    result is materialised with one folder per grouping set, so each stage
+    reads only the sets it uses.
+
+    ``wide`` is the key with about as many values as there are rows to a movie.
+    Rows are first summed up per value of all other keys, which leaves a
+    small table, and the sets without the wide key are rolled up from that.
+    Only sets with it spread the rows themselves, combined before the shuffle.
     """
     keys = list(keys)
     sets = [[k] for k in keys] + [[keys[i], keys[j]]
                                   for j in range(len(keys)) for i in range(j)]
-    stats = rows.groupingSets(sets, *keys).agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"),
-        F.sum(rating).alias("_sum"))
-    return materialize(stats, "key-statistics", partition_by=["_gid"])
+
+    def grouped(table: DataFrame, chosen: list[list[str]], n: Column, total: Column) -> DataFrame:
+        return table.groupingSets(chosen, *keys).agg(
+            F.grouping_id().alias("_gid"), n.cast("bigint").alias("_n"), total.alias("_sum"))
+
+    parts = []
+    narrow = [k for k in keys if k != wide]
+    if narrow:
+        base = rows.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n"), F.sum(rating).alias("_sum"))
+        if wide in keys:
+            base = base.withColumn(wide, F.lit(None).cast(rows.schema[wide].dataType))
+        parts.append(grouped(base, [s for s in sets if wide not in s], F.sum("_n"), F.sum("_sum")))
+    if wide in keys:
+        parts.append(grouped(rows, [s for s in sets if wide in s], F.count(F.lit(1)), F.sum(rating)))
+    return materialize(reduce(DataFrame.unionByName, parts), "key-statistics", partition_by=["_gid"])
+
+
+def _earlier_effects(model: EffectsModel, table: DataFrame, j: int) -> tuple[DataFrame, Callable[[int], str]]:
+    """What earlier stages explain of each value ``_v`` of key ``j``: rows to sum up, and the SQL term per slot."""
+    def pairs(i: int) -> DataFrame:
+        gid = _grouping_id(model.keys, [model.keys[i], model.keys[j]])
+        pair = table.where(F.col("_gid") == gid).select(
+            F.col(model.keys[i]).alias("_u"), F.col(model.keys[j]).alias("_v"), F.col("_n").alias("_c"))
+        stage = model.stages[i]
+        return pair.join(stage, pair["_u"].eqNullSafe(stage[f"_key{i}"]), "left")
+
+    if j == 1:
+        # A first effect is a sum over a count plus penalty.  These pairs can be as many as the rows, so they
+        # are dealt by key as they are, and spread into one term per penalty only where they are summed.
+        narrow = pairs(0).select("_v", "_c", F.col("_sum0").alias("_s"), F.col("_n0").alias("_m")).repartition("_v")
+        return narrow, lambda s: f"_c * _s / (_m + {_double(model.penalties[s])})"
+    spread = [pairs(i).select("_v", "_c", F.col(f"_eff{i}").alias("_e")) for i in range(j)]
+    return reduce(DataFrame.unionByName, spread), lambda s: f"_c * _e[{s}]"
 
 
 def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = (0.0,),
                 rating: str = "rating") -> EffectsModel:
     """Fit the ordered additive model for every penalty of the grid at once.
 
-    The training rows are read once, by ``key_statistics``.  Stage ``j``'s
+    The training rows are only read by ``key_statistics``.  Stage ``j``'s
     residual sum for key value ``v`` and penalty slot ``s`` is::
 
         sum_v(rating) - n_v * mu - sum over i < j, u of c_ij(u, v) * b_i(u)[s]
@@ -191,27 +225,18 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
             sums = ["_s"] * len(penalties)
             grouped = single
         else:
-            parts = []
-            for i in range(j):
-                st = model.stages[i]
-                pair = table.where(gid == _grouping_id(keys, [keys[i], key])).select(
-                    F.col(keys[i]).alias("_u"), F.col(key).alias("_v"), F.col("_n").alias("_c"))
-                parts.append(pair.join(st, pair["_u"].eqNullSafe(st[f"_key{i}"]), "left")
-                             .select("_v", "_c", F.col(f"_eff{i}").alias("_e")))
-            earlier = parts[0]
-            for part in parts[1:]:
-                earlier = earlier.unionByName(part)
             grouped = single
+            earlier, term = _earlier_effects(model, table, j)
             for slots in _slot_groups(range(len(penalties))):
                 explained = earlier.groupBy(F.col("_v").alias("_w")).agg(*[
-                    F.expr(f"sum(_c * _e[{s}]) AS _p{s}") for s in slots])
+                    F.expr(f"sum({term(s)}) AS _p{s}") for s in slots])
                 grouped = grouped.join(explained, F.col("_v").eqNullSafe(F.col("_w")),
                                        "left").drop("_w")
             sums = [f"(_s - coalesce(_p{s}, 0D))" for s in range(len(penalties))]
         effect = F.expr("array(" + ", ".join(
             f"{sums[s]} / (_n + {_double(p)})" for s, p in enumerate(penalties)) + ")")
         stage = grouped.select(F.col("_v").alias(f"_key{j}"), effect.alias(f"_eff{j}"),
-                               F.col("_n").alias(f"_n{j}"))
+                               F.col("_n").alias(f"_n{j}"), *([F.col("_s").alias("_sum0")] if j == 0 else []))
         model.stages.append(materialize(stage, f"effects-{key}"))
     return model
 

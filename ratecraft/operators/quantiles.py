@@ -1,117 +1,91 @@
-"""Exact quantiles with linear interpolation, computed without a global sort.
+"""Exact quantiles with linear interpolation, without sorting and without a table of values.
 
 ``percentile`` keeps a map of every distinct value in one aggregation buffer,
-which does not scale to a timestamp column of a large table.  Here the work is
-split the way a distributed prefix sum is:
-
-1. count rows per distinct value (partial aggregation absorbs hot values);
-2. range-partition the distinct values into ordered buckets and write them
-   out, so that bucket membership is fixed;
-3. total each bucket (one small row per bucket) and locate, on the driver, the
-   few buckets holding the wanted ranks;
-4. rank values only inside those buckets and read the values at the ranks.
-
-Like ``DataFrame.approxQuantile`` the result is a small Python structure.
+which does not scale to a timestamp column of a large table.  Here the values
+at the wanted ranks are closed in on.  One pass over all columns counts the
+rows of equally wide intervals between the smallest and largest value; the
+next one cuts up only the intervals that hold a wanted rank, until each holds
+a single value.  Ratings need one pass, timestamps two or three.  Counts are
+combined in every task first, and a few rows per column reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.session import materialize
-
-
-def _target_ranks(m: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for p in probs:
-        pos = (m - 1) * p
-        lo = math.floor(pos)
-        out.append((lo, min(lo + 1, m - 1), pos - lo))
-    return out
+#: Intervals that one pass cuts a range of values into.
+INTERVALS = 4096
+
+
+@dataclass(frozen=True)
+class _Range:
+    """Values of a column from ``low`` to ``high``, ``before`` of them smaller, that hold wanted ranks."""
+
+    column: str
+    low: float
+    high: float
+    before: int
+    ranks: tuple[int, ...]
+
+
+def _wanted_ranks(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+    """Ranks on both sides of each quantile's position, and its distance from the first."""
+    positions = [(n - 1) * p for p in probs]
+    return [(math.floor(at), min(math.floor(at) + 1, n - 1), at - math.floor(at)) for at in positions]
+
+
+def _cut_ranges(df: DataFrame, ranges: list[_Range], intervals: int) -> list[_Range]:
+    """The intervals of all ranges that hold their wanted ranks, from one pass."""
+    found = []
+    for column in dict.fromkeys(r.column for r in ranges):
+        value = F.col(column).cast("double")
+        number = F.lit(None).cast("int")
+        for i, r in enumerate(ranges):
+            if r.column == column:
+                number = F.when(value.between(r.low, r.high), i).otherwise(number)
+        found.append(F.struct(number.alias("range"), value.alias("value")))
+    table = df.sparkSession.createDataFrame(
+        [(i, r.low, r.high, r.before, list(r.ranks)) for i, r in enumerate(ranges)],
+        "range int, low double, high double, before long, ranks array<long>")
+    rows = df.select(F.explode(F.array(*found)).alias("v")).select("v.range", "v.value").where("range is not null")
+    place = F.least(F.floor((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * intervals),
+                    F.lit(intervals - 1))
+    counts = rows.join(F.broadcast(table), "range").groupBy("range", place.alias("place")).agg(
+        F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+    smaller = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    held = (counts.withColumn("smaller", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
+            .join(F.broadcast(table.select("range", "before", "ranks")), "range")
+            .withColumn("start", F.col("before") + F.col("smaller"))
+            .withColumn("ranks", F.expr("filter(ranks, r -> r >= start and r < start + n)"))
+            .where("size(ranks) > 0").collect())
+    return [_Range(ranges[h["range"]].column, h["least"], h["most"], h["start"], tuple(h["ranks"])) for h in held]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int | None = None,
-                    value_counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
-    """Exact quantiles of each numeric column over its non-null values.
+                    intervals: int = INTERVALS) -> dict[str, list[float | None]]:
+    """Exact quantiles of each numeric column over its non-null values, which are finite.
 
     The quantile at ``p`` is the value at 0-based position ``(m - 1) p`` of the
     ``m`` sorted values, interpolating linearly between neighbours
     (so 1, 2, 3, 4 give 1.75, 2.5, 3.25 for the quartiles).  Columns without
-    values give ``None``.
-
-    Values are counted per distinct value first, so hot values cost one row per
-    task.  When ``value_counts`` is a dict it receives each column's number of
-    non-null values.
+    values give ``None``.  ``df`` is read a few times, so pass a written table.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"))
-        for c in columns]))
-    long = df.select(pairs.alias("p")).select("p.name", "p.value").where(
-        F.col("value").isNotNull())
-    counts = materialize(long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("c")),
-                         "value-counts")
-    sizes = {r["name"]: r["m"] for r in counts.groupBy("name").agg(F.sum("c").alias("m")).collect()}
-    if value_counts is not None:
-        value_counts.update(sizes)
-    result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
-    if sizes:
-        result.update(_distributed_quantiles(counts, list(sizes), probs, buckets))
-    return result
-
-
-def _distributed_quantiles(counts: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                           buckets: int) -> dict[str, list[float | None]]:
-    """Quantiles from per-value counts without a global sort (see module notes)."""
-    spark = counts.sparkSession
-    bucketed = materialize(
-        counts.repartitionByRange(buckets, "name", "value")
-        .withColumn("bucket", F.spark_partition_id()), "value-buckets")
-
-    totals = (bucketed.groupBy("name", "bucket").agg(F.sum("c").alias("c"))
-              .orderBy("name", "bucket").collect())
-    offsets: dict[str, list[tuple[int, int, int]]] = {}
-    for row in totals:
-        spans = offsets.setdefault(row["name"], [])
-        start = spans[-1][1] + spans[-1][2] if spans else 0
-        spans.append((row["bucket"], start, row["c"]))
-
-    wanted: dict[str, list[tuple[int, int, float]]] = {}
-    needed: set[tuple[str, int]] = set()
-    for name, spans in offsets.items():
-        m = spans[-1][1] + spans[-1][2]
-        wanted[name] = _target_ranks(m, probs)
-        for lo, hi, _ in wanted[name]:
-            for rank in (lo, hi):
-                for bucket, start, c in spans:
-                    if start <= rank < start + c:
-                        needed.add((name, bucket))
-
-    cond = F.lit(False)
-    for name, bucket in sorted(needed):
-        cond = cond | ((F.col("name") == name) & (F.col("bucket") == bucket))
-    start_of = {(name, b): s for name, spans in offsets.items() for b, s, _ in spans}
-    start_col = F.create_map(*[x for (name, b), s in start_of.items() if (name, b) in needed
-                               for x in (F.lit(f"{name}\u0000{b}"), F.lit(s))])
-    w = Window.partitionBy("name", "bucket").orderBy("value")
-    ranked = (bucketed.where(cond)
-              .withColumn("upto", F.sum("c").over(w))
-              .withColumn("start", start_col[F.concat_ws("\u0000", "name", F.col(
-                  "bucket").cast("string"))] + F.col("upto") - F.col("c")))
-    ranks = sorted({(name, r) for name, ts in wanted.items() for lo, hi, _ in ts
-                    for r in (lo, hi)})
-    rank_df = spark.createDataFrame(ranks, "name string, rank long")
-    hits = (ranked.join(F.broadcast(rank_df), "name")
-            .where((F.col("rank") >= F.col("start"))
-                   & (F.col("rank") < F.col("start") + F.col("c")))
-            .select("name", "rank", "value").collect())
-    values = {(r["name"], r["rank"]): r["value"] for r in hits}
-    return {c: [values[(c, lo)] + frac * (values[(c, hi)] - values[(c, lo)])
-                for lo, hi, frac in wanted[c]] for c in columns if c in wanted}
+    ends = df.agg(*(end(F.col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(columns)
+                    for name, end in (("n", F.count), ("low", F.min), ("high", F.max)))).first()
+    sizes = {c: ends[f"n{i}"] for i, c in enumerate(columns)}
+    wanted = {c: _wanted_ranks(n, probs) for c, n in sizes.items() if n}
+    ranges = [_Range(c, ends[f"low{i}"], ends[f"high{i}"], 0,
+                     tuple(sorted({r for low, high, _ in wanted[c] for r in (low, high)})))
+              for i, c in enumerate(columns) if sizes[c]]
+    values: dict[tuple[str, int], float] = {}
+    while ranges:
+        values |= {(r.column, rank): r.low for r in ranges if r.low == r.high for rank in r.ranks}
+        ranges = [r for r in ranges if r.low < r.high]
+        ranges = _cut_ranges(df, ranges, intervals) if ranges else []
+    return {c: [values[c, low] + part * (values[c, high] - values[c, low]) for low, high, part in wanted[c]]
+            if c in wanted else [None] * len(probs) for c in columns}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.quantiles import exact_quantiles
 from ratecraft.operators.relational import known_key_flags
+from ratecraft.session import materialize
 
 #: Quantiles whose distinct values cut the target into strata.
 STRATUM_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -49,12 +50,16 @@ def split_hash(seed: str, id_cols: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", F.lit(seed), *[F.col(c).cast("string") for c in id_cols]))
 
 
-def _per_stratum(edges: Sequence[Row], field: str) -> Column:
+def with_split_hash(df: DataFrame, id_cols: Sequence[str], seed: str = "1") -> DataFrame:
+    """Add ``_hash``, which orders the rows of a split.  Write the result: it is read several times."""
+    return df.withColumn("_hash", split_hash(seed, id_cols))
+
+
+def _in_stratum(stratum: Column, edges: Sequence[Row], field: str) -> Column:
     """``field`` of the edge that belongs to the row's stratum, null without one."""
     value = F.lit(None)
     for edge in edges:
-        same = F.col("_stratum").eqNullSafe(F.lit(edge["_stratum"]).cast("int"))
-        value = F.when(same, F.lit(edge[field])).otherwise(value)
+        value = F.when(stratum.eqNullSafe(F.lit(edge["_stratum"]).cast("int")), F.lit(edge[field])).otherwise(value)
     return value
 
 
@@ -74,29 +79,45 @@ def _last_held_out(keyed: DataFrame, fraction: float, digits: int) -> list[Row]:
                  .where("_wanted BETWEEN 1 AND _rows").collect())
         if all(e["_low"] == e["_high"] or e["_wanted"] == e["_rows"] for e in edges):
             return edges
-        rows = keyed.where(bucket == _per_stratum(edges, "_bucket"))
-        wanted = _per_stratum(edges, "_wanted")
+        rows = keyed.where(bucket == _in_stratum(F.col("_stratum"), edges, "_bucket"))
+        wanted = _in_stratum(F.col("_stratum"), edges, "_wanted")
         known += digits
 
 
+def holdout_limits(hashed: DataFrame, target: str, fraction: float, digits: int = DIGITS) -> DataFrame:
+    """Per stratum, the largest ``value`` in it and the hash of its ``last`` held-out row.
+
+    A handful of rows; ``value`` is null for the rows without a target value.  Only the target and the
+    hash of ``hashed`` are read, once per ``digits`` that the search needs (two or three times).
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    breaks = stratum_breaks(hashed, target)
+    keyed = hashed.select(stratum_of(F.col(target), breaks).alias("_stratum"), "_hash")
+    tops = breaks[1:] or breaks
+    return hashed.sparkSession.createDataFrame(
+        [(None if e["_stratum"] is None else tops[e["_stratum"] - 1], e["_high"])
+         for e in _last_held_out(keyed, fraction, digits)], "value double, last string")
+
+
+def mark_holdout(hashed: DataFrame, target: str, limits: DataFrame) -> DataFrame:
+    """Replace ``_hash`` by ``is_holdout``, a plain comparison with the limit of the row's stratum."""
+    last = F.lit(None).cast("string")
+    for limit in limits.orderBy(F.desc_nulls_last("value")).collect():
+        inside = F.col(target).isNull() if limit["value"] is None else F.col(target) <= limit["value"]
+        last = F.when(inside, F.lit(limit["last"])).otherwise(last)
+    return hashed.withColumn("is_holdout", F.coalesce(F.col("_hash") <= last, F.lit(False))).drop("_hash")
+
+
 def stratified_holdout(df: DataFrame, target: str, fraction: float, id_cols: Sequence[str],
                        seed: str = "1", digits: int = DIGITS) -> DataFrame:
     """Add ``is_holdout``: the first ``ceil(n * fraction)`` rows of each stratum.
 
     ``id_cols`` must identify a row; rows with equal ids stay on one side.
-    ``df`` is read once for the breaks, once per ``digits`` hash digits that
-    the search needs (two or three times) and once for the flags, so pass a
-    materialised table or a cheap projection of one.
+    ``df`` is read once, to be written with its hashes to the shared checkpoint folder.
     """
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError("fraction must lie in [0, 1]")
-    keyed = df.withColumns({
-        "_stratum": stratum_of(F.col(target), stratum_breaks(df, target)),
-        "_hash": split_hash(seed, id_cols),
-    })
-    last = _per_stratum(_last_held_out(keyed, fraction, digits), "_high")
-    return keyed.withColumn("is_holdout", F.coalesce(F.col("_hash") <= last, F.lit(False))).drop(
-        "_stratum", "_hash")
+    hashed = materialize(with_split_hash(df, id_cols, seed), "hashed")
+    return mark_holdout(hashed, target, holdout_limits(hashed, target, fraction, digits))
 
 
 def holdout_split(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,21 +9,25 @@ Stages, each a DataFrame derived from the previous one::
         -> genre-level features of both sides
         -> inner hold-out flags (20%) -> train / test (cold test rows dropped)
 
-Tables that later stages read more than once are written as parquet to the
-shared checkpoint folder, which cuts their lineage, lets later stages read
-only the columns they need, and gives adaptive execution measured sizes.
-Tables read once stay lazy views over the written ones.
+Tables that later stages read more than once are written as parquet to shared
+storage, which cuts their lineage, lets later stages read only the columns they
+need, and gives adaptive execution measured sizes.  Those of a data folder are
+kept in a ``StageStore``, so that all reports over it share one split, and a job
+that was stopped goes on after the last finished stage.  Tables read once stay
+lazy views over the written ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning, relational, split
-from ratecraft.session import materialize, read_table
+from ratecraft.session import materialize, read_table, table_path
+from ratecraft.stages import StageStore
 
 OUTER_FRACTION = 0.1
 INNER_FRACTION = 0.2
@@ -31,6 +35,8 @@ SPLIT_SEED = "1"
 PAIR_IDS = ["user_id", "movie_id"]
 GENRE_IDS = ["user_id", "movie_id", "genre"]
 COVERAGE_KEYS = ["movie_id", "user_id"]
+#: What the stored stages depend on beside their input; raise the version when their meaning changes.
+STAGE_SETTINGS = {"version": 1, "outer": OUTER_FRACTION, "inner": INNER_FRACTION, "seed": SPLIT_SEED}
 
 
 class RatingPipeline:
@@ -56,6 +62,25 @@ class RatingPipeline:
         pipe.__dict__["catalogue"] = catalogue
         return pipe
 
+    # -- written stages -------------------------------------------------------
+    @cached_property
+    def _store(self) -> StageStore | None:
+        if self.data_dir is None or self._ratings is not None or self._movies is not None:
+            return None
+        paths = [table_path(self.data_dir, name) for name in ("movie_ratings", "movies")]
+        return StageStore(self.spark, paths, STAGE_SETTINGS)
+
+    def keep(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The written table of a stage: kept for later runs over a data folder, else for this one."""
+        return materialize(build(), stage) if self._store is None else self._store.table(stage, build)
+
+    def _flagged(self, stage: str, rows: Callable[[], DataFrame], fraction: float,
+                 ids: Sequence[str]) -> DataFrame:
+        """Rows with the stratified hold-out flag, over one written copy of them."""
+        hashed = self.keep(stage, lambda: split.with_split_hash(rows(), ids, SPLIT_SEED))
+        limits = self.keep(f"{stage}-limits", lambda: split.holdout_limits(hashed, "rating", fraction))
+        return split.mark_holdout(hashed, "rating", limits)
+
     # -- inputs ---------------------------------------------------------------
     @cached_property
     def ratings(self) -> DataFrame:
@@ -95,16 +120,14 @@ class RatingPipeline:
     # -- outer split ----------------------------------------------------------
     @cached_property
     def holdout(self) -> DataFrame:
-        """Enriched ratings flagged with the 10% stratified hold-out (materialised)."""
-        enriched = materialize(self.enriched, "enriched")
-        return materialize(split.stratified_holdout(
-            enriched, "rating", OUTER_FRACTION, PAIR_IDS, seed=SPLIT_SEED), "holdout")
+        """Enriched ratings flagged with the 10% stratified hold-out (over a written table)."""
+        return self._flagged("enriched", lambda: self.enriched, OUTER_FRACTION, PAIR_IDS)
 
     @cached_property
     def outer(self) -> DataFrame:
-        """Every enriched rating with side 'development' or 'validation' (materialised)."""
-        return materialize(split.split_return_cold(
-            self.holdout, COVERAGE_KEYS, kept="validation", rest="development"), "outer-split")
+        """Every enriched rating with side 'development' or 'validation' (written)."""
+        return self.keep("outer-split", lambda: split.split_return_cold(
+            self.holdout, COVERAGE_KEYS, kept="validation", rest="development"))
 
     @cached_property
     def development(self) -> DataFrame:
@@ -129,10 +152,9 @@ class RatingPipeline:
     # -- inner split ----------------------------------------------------------
     @cached_property
     def inner_flagged(self) -> DataFrame:
-        """Genre-level development rows with the 20% hold-out flag (materialised)."""
-        return materialize(split.stratified_holdout(
-            self.development_features, "rating", INNER_FRACTION, GENRE_IDS, seed=SPLIT_SEED),
-            "inner-holdout")
+        """Genre-level development rows with the 20% hold-out flag (over a written table)."""
+        return self._flagged("development-features", lambda: self.development_features,
+                             INNER_FRACTION, GENRE_IDS)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -146,10 +168,11 @@ class RatingPipeline:
     @cached_property
     def test(self) -> DataFrame:
         """Genre-level test rows: hold-out rows whose movie and user occur in train."""
-        tested = split.holdout_split(self.inner_flagged, COVERAGE_KEYS)
-        covered = F.col("known_movie_id") & F.col("known_user_id")
-        cols = [c for c in self.inner_flagged.columns if c != "is_holdout"]
-        return materialize(tested.where(covered).select(*cols), "test")
+        def covered() -> DataFrame:
+            tested = split.holdout_split(self.inner_flagged, COVERAGE_KEYS)
+            return tested.where("known_movie_id AND known_user_id").select(self.train.columns)
+
+        return self.keep("test", covered)
 
     @cached_property
     def inner(self) -> DataFrame:

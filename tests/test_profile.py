@@ -18,7 +18,7 @@ def test_exact_quantiles_match_numpy(spark):
               for _ in range(2500)]
     other = [float(rnd.randrange(50)) for _ in range(2500)]
     df = spark.createDataFrame(list(zip(values, other)), "a double, b double")
-    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0], buckets=7)
+    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0], intervals=7)
     for col, data in (("a", values), ("b", other)):
         assert got[col] == pytest.approx(np.quantile(data, [0, 0.25, 0.5, 0.75, 1]).tolist())
 
