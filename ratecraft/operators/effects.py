@@ -126,7 +126,7 @@ class EffectsModel:
                          F.col(f"_n{j}").alias("n"))
 
 
-def _grouping_id(keys: Sequence[str], chosen: Sequence[str]) -> int:
+def grouping_number(keys: Sequence[str], chosen: Sequence[str]) -> int:
     """``grouping_id()`` of the grouping set ``chosen`` over the columns ``keys``.
 
     Bit ``len(keys) - 1 - i`` is set when ``keys[i]`` is not grouped.
@@ -135,7 +135,7 @@ def _grouping_id(keys: Sequence[str], chosen: Sequence[str]) -> int:
 
 
 def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
-                   wide: str = USER) -> DataFrame:
+                   wide: str = USER, time: str | None = None) -> DataFrame:
     """Per key value and per pair of key values: row count and rating sum.
 
     Yields for every key ``k_j`` the sets ``(k_j, _n, _sum)`` and, for every
@@ -148,19 +148,20 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
     Rows are first summed up per value of all other keys, which leaves a
     small table, and the sets without the wide key are rolled up from that.
     Only sets with it spread the rows themselves, combined before the shuffle.
+    ``time`` names a further column by which every set is divided.
     """
-    keys = list(keys)
+    keys, times = list(keys), [time] if time else []
     sets = [[k] for k in keys] + [[keys[i], keys[j]]
                                   for j in range(len(keys)) for i in range(j)]
 
     def grouped(table: DataFrame, chosen: list[list[str]], n: Column, total: Column) -> DataFrame:
-        return table.groupingSets(chosen, *keys).agg(
-            F.grouping_id().alias("_gid"), n.cast("bigint").alias("_n"), total.alias("_sum"))
+        return table.groupingSets([s + times for s in chosen], *keys, *times).agg(
+            F.shiftright(F.grouping_id(), len(times)).alias("_gid"), n.cast("bigint").alias("_n"), total.alias("_sum"))
 
     parts = []
     narrow = [k for k in keys if k != wide]
     if narrow:
-        base = rows.groupBy(*narrow).agg(F.count(F.lit(1)).alias("_n"), F.sum(rating).alias("_sum"))
+        base = rows.groupBy(*narrow, *times).agg(F.count(F.lit(1)).alias("_n"), F.sum(rating).alias("_sum"))
         if wide in keys:
             base = base.withColumn(wide, F.lit(None).cast(rows.schema[wide].dataType))
         parts.append(grouped(base, [s for s in sets if wide not in s], F.sum("_n"), F.sum("_sum")))
@@ -172,7 +173,7 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
 def _earlier_effects(model: EffectsModel, table: DataFrame, j: int) -> tuple[DataFrame, Callable[[int], str]]:
     """What earlier stages explain of each value ``_v`` of key ``j``: rows to sum up, and the SQL term per slot."""
     def pairs(i: int) -> DataFrame:
-        gid = _grouping_id(model.keys, [model.keys[i], model.keys[j]])
+        gid = grouping_number(model.keys, [model.keys[i], model.keys[j]])
         pair = table.where(F.col("_gid") == gid).select(
             F.col(model.keys[i]).alias("_u"), F.col(model.keys[j]).alias("_v"), F.col("_n").alias("_c"))
         stage = model.stages[i]
@@ -211,7 +212,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
                             penalties=penalties, stages=[])
     table = key_statistics(rows, keys, rating)
     gid = F.col("_gid")
-    totals = table.where(gid == _grouping_id(keys, keys[:1])).agg(
+    totals = table.where(gid == grouping_number(keys, keys[:1])).agg(
         F.sum("_sum").alias("s"), F.sum("_n").alias("n")).first()
     if not totals["n"]:
         raise ValueError("no training rows")
@@ -219,7 +220,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
     model = EffectsModel(mu=mu, n_train=int(totals["n"]), keys=keys, penalties=penalties,
                          stages=[])
     for j, key in enumerate(keys):
-        single = table.where(gid == _grouping_id(keys, [key])).select(
+        single = table.where(gid == grouping_number(keys, [key])).select(
             F.col(key).alias("_v"), "_n", (F.col("_sum") - F.col("_n") * F.lit(mu)).alias("_s"))
         if j == 0:
             sums = ["_s"] * len(penalties)

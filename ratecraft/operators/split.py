@@ -26,8 +26,8 @@ from ratecraft.session import materialize
 
 #: Quantiles whose distinct values cut the target into strata.
 STRATUM_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
-#: Hex digits by which each count narrows the search: 16^4 buckets a stratum.
-DIGITS = 4
+#: Hex digits by which each count narrows the search: 16^3 buckets a stratum.
+DIGITS = 3
 
 
 def stratum_breaks(df: DataFrame, target: str) -> list[float]:
