@@ -200,7 +200,7 @@ def items_digest(items: list[str]) -> str:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Documents without any benchmark passage, with their own columns."""
+    """Documents without any benchmark passage, with their own columns; those with a null text stay."""
     names = {c: f"__kept_{i}" for i, c in enumerate(docs.columns)}
     plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()),
                         F.col("text"))

@@ -183,7 +183,10 @@ def identify_language(docs: DataFrame, trees: ContextTrees,
 
 
 def drop_unidentified(docs: DataFrame, trees: ContextTrees, min_score: float = 0.0) -> DataFrame:
-    """Documents in a known language with a score of ``min_score`` or more, with their own columns."""
+    """Documents in a known language with a score of ``min_score`` or more, with their own columns.
+
+    Texts that are null or have no letter go, and so do all if no language is known.
+    """
     names = {c: f"__kept_{i}" for i, c in enumerate(docs.columns)}
     plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), F.col("text"))
     found = identify_language(plain, trees, list(names.values()))

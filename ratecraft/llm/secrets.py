@@ -210,7 +210,9 @@ def learn_secrets(docs: DataFrame, key: str = "doc_id") -> CharacterNetwork | No
 
 def mask_secrets(docs: DataFrame, network: CharacterNetwork | None, mask: str = "[secret]") -> DataFrame:
     """Documents with every finding in ``text`` replaced by ``mask``; a null text stays null."""
-    found = scan_secrets(docs.withColumn("__body", F.col("text")), network, keep=[*docs.columns, "__body"])
+    names = {c: f"__kept_{i}" for i, c in enumerate(docs.columns)}
+    plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), "text", F.col("text").alias("__body"))
+    found = scan_secrets(plain, network, keep=[*names.values(), "__body"])
     start = F.lit(0)
     state = F.struct(F.lit("").alias("text"), start.alias("at"))
     folded = F.aggregate("secrets", state, lambda done, s: F.struct(
@@ -221,4 +223,4 @@ def mask_secrets(docs: DataFrame, network: CharacterNetwork | None, mask: str =
         F.greatest(s["end"], done["at"]).alias("at")))
     masked = F.when(F.size("secrets") == 0, F.col("__body")).otherwise(F.concat(
         folded["text"], F.substring(F.col("__body"), folded["at"] + 1, F.length("__body"))))
-    return found.withColumn("text", masked).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return found.select(*((masked if c.lower() == "text" else F.col(n)).alias(c) for c, n in names.items()))
