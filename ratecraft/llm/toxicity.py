@@ -14,19 +14,25 @@ text, the word that the last machine found worst.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.blocks import Block, map_texts, split_words, text_blocks, word_hashes
+from ratecraft.llm.blocks import SPACED_WORD, Block, map_texts, split_words, text_blocks, word_hashes
 from ratecraft.llm.quality import SYMBOLS
 from ratecraft.llm.sampling import hash_sample
 
 #: Labelled texts of either class that training takes, about.
 LABELLED_TEXTS = 2_500
 LANDMARKS = 160
+#: An insult worth disguising is in at least this share of toxic texts, and so many times as frequent as in clean ones.
+INSULT_SHARE, INSULT_RATIO = 0.04, 8
+#: Most insults, and disguised or harmless words, that the model of disguises trains on, each at most; its
+#: landmarks; insults as written count so often.
+INSULTS, EXAMPLES, HIDDEN_LANDMARKS, REPEATS = 60, 3_000, 400, 5
 #: Characters that a subsequence may span, and its weight per character spanned.
 SPAN, DECAY = 6, 0.6
 
@@ -39,6 +45,31 @@ _NORMS = np.array([0.0, *(np.sqrt(sum(max(0, n - k) * DECAY ** (2 * k) for _, k
                           for n in range(1, 65))])
 
 
+def joined_words(block: Block) -> Block:
+    """The letters of words that other characters cut up, such as ``w*o.r-d`` or ``w o r d``, put together.
+
+    Rows without any are empty.
+    """
+    data = np.concatenate([[0x20, 0x20], block.data, [0x20, 0x20]]).astype(np.uint8)
+    letter, blank = _LETTERS[data], ~SPACED_WORD[data]
+    before, after = blank[:-2].copy(), blank[2:].copy()
+    before[block.offsets[:-1] + 1] = after[block.offsets[1:]] = True
+    alone = letter[1:-1] & before & after  # single letters between blanks
+    between = blank[2:-2] & alone[:-2] & alone[2:]
+    form = np.where(letter[2:-2], block.data, np.where(blank[2:-2] & ~between, 0x20, 0x2E)).astype(np.uint8)
+    words = split_words(form, block.offsets, SPACED_WORD)
+    at = np.flatnonzero(letter[2:-2])
+    low, high = np.searchsorted(at, words.starts), np.searchsorted(at, words.ends)
+    count = high - low
+    cut = count > 1
+    cut[cut] = at[high[cut] - 1] - at[low[cut]] >= count[cut]
+    low, count = low[cut], count[cut]
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    letters = block.data[at[np.repeat(low, count) + place]]
+    size = np.bincount(words.rows()[cut], count + 1, len(block.offsets) - 1).astype(np.int64)
+    return Block(block.rows, np.insert(letters, np.cumsum(count), 0x20), np.concatenate([[0], np.cumsum(size)]))
+
+
 class Letters:
     """Letter symbols of a block and the words they form; accents and case are folded."""
 
@@ -107,22 +138,28 @@ def word_features(words: list[str], codes: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """A table of subsequence weights, and the curve from margins to scores."""
+    """A table of subsequence weights, and the curve from margins to scores.
+
+    ``hidden`` is a second model that knows disguised insults.
+    """
+
+    hidden: ToxicityModel | None = None
 
     def __init__(self):
         self.table, self.offset = np.zeros(_CODES), -1.0
         self.slope, self.shift = 1.0, 0.0
 
-    def fit_words(self, words: list[str], labels: np.ndarray, penalty: float = 0.05) -> None:
+    def fit_words(self, words: list[str], labels: np.ndarray, penalty: float = 0.05,
+                  landmarks: int = LANDMARKS) -> None:
         """Train on labelled words with the squared hinge loss over landmark features."""
         draw = np.random.default_rng(11)
-        chosen = [draw.permutation(np.flatnonzero(labels == c))[:LANDMARKS // 2] for c in (True, False)]
-        nearby = [words[i] for i in np.concatenate(chosen)]
+        distinct = [list(dict.fromkeys(w for w, label in zip(words, labels) if label == c)) for c in (True, False)]
+        nearby = [w for own in distinct for w in draw.permutation(own)[:landmarks // 2].tolist()]
         used = np.unique(_word_subsequences(nearby)[1])
-        landmarks = word_features(nearby, used).astype(np.float64)
-        values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+        features = word_features(nearby, used).astype(np.float64)
+        values, vectors = np.linalg.eigh(features @ features.T)
         keep = values > 1e-6 * values.max()
-        project = (landmarks.T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
+        project = (features.T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
         inputs = np.concatenate([word_features(words[i:i + 200], used) @ project
                                  for i in range(0, len(words), 200)])
         inputs = np.column_stack([inputs, np.ones(len(inputs))])
@@ -149,6 +186,13 @@ class ToxicityModel:
                 best[i] = margins[which[i]]
         return best, which, letters
 
+    def worst_hidden(self, block: Block) -> tuple[np.ndarray, list[str]]:
+        """Largest margin of every text over words as written or put together from pieces; the worst words."""
+        found = [(view, *self.worst(view)) for view in (block, joined_words(block))]
+        words = [view.data[letters.bytes.starts[i]:letters.bytes.ends[i]].tobytes().decode("utf-8", "ignore").lower()
+                 for view, _, which, letters in found for i in which[which >= 0]]
+        return np.maximum(found[0][1], found[1][1]), words
+
     def score(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
@@ -199,13 +243,51 @@ def train_toxicity(labelled: DataFrame, size: int = LABELLED_TEXTS, rounds: int
         harmful = [w for w, _ in worst[0].most_common(1500) if w not in in_clean]
         harmless = list(dict.fromkeys([w for w, _ in worst[1].most_common(1500)] + harmless))[:3000]
     model.fit_words(harmful + harmless, np.arange(len(harmful) + len(harmless)) < len(harmful))
-    _calibrate(model, toxic, clean, shares[1] / (shares[0] + shares[1]))
+    share = shares[1] / (shares[0] + shares[1])
+    _calibrate(model, toxic, clean, share, lambda block: model.worst(block)[0])
+    model.hidden = _train_hidden(toxic, clean, share)
+    return model
+
+
+def disguised(words: list[str], seed: int = 17) -> list[str]:
+    """Forms of each word with a letter inserted or taken out at every place between its ends."""
+    draw = np.random.default_rng(seed)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    found = [w[:i] + str(draw.choice(letters)) + w[i:] for w in words for i in range(1, len(w))]
+    return found + [w[:i] + w[i + 1:] for w in words if len(w) > 4 for i in range(1, len(w) - 1)]
+
+
+def _train_hidden(toxic: list[str], clean: list[str], share: float, rounds: int = 3) -> ToxicityModel | None:
+    """A model that also knows insults with a letter too many or too few; None if there are no clear insults.
+
+    After each round the clean words that look most harmful join the harmless ones.
+    """
+    in_toxic, in_clean = _distinct_words(toxic), _distinct_words(clean)
+    ratio = {w: (n / len(toxic)) / ((in_clean[w] + 0.5) / len(clean)) for w, n in in_toxic.items()}
+    insults = [w for w, n in in_toxic.most_common() if len(w) > 2 and ratio[w] >= INSULT_RATIO
+               and n >= max(2, INSULT_SHARE * len(toxic))][:INSULTS]
+    others = [w for w in in_clean if len(w) > 2 and ratio.get(w, 0) < INSULT_RATIO]
+    if not insults or not others:
+        return None
+    draw = np.random.default_rng(13)
+    harmless = [others[i] for i in draw.permutation(len(others))[:EXAMPLES]]
+    hidden = sorted(set(disguised(insults)) - set(others) - set(insults))
+    harmful = insults * REPEATS + [hidden[i] for i in draw.permutation(len(hidden))[:EXAMPLES]]
+    model = ToxicityModel()
+    for step in range(rounds + 1):
+        model.fit_words(harmful + harmless, np.arange(len(harmful) + len(harmless)) < len(harmful),
+                        landmarks=HIDDEN_LANDMARKS)
+        if step < rounds:
+            worst = {w for b in text_blocks([_batch(clean)]) for w in model.worst_hidden(b)[1]}
+            harmless += sorted(worst - set(harmless) - set(harmful))
+    _calibrate(model, toxic, clean, share, lambda block: model.worst_hidden(block)[0])
     return model
 
 
-def _calibrate(model: ToxicityModel, toxic: list[str], clean: list[str], share: float) -> None:
+def _calibrate(model: ToxicityModel, toxic: list[str], clean: list[str], share: float,
+               measure: Callable[[Block], np.ndarray]) -> None:
     """Fit the curve from margins to scores, with classes weighted as among all labelled rows."""
-    margins = [np.concatenate([model.worst(b)[0] for b in text_blocks([_batch(t)])])
+    margins = [np.concatenate([measure(b) for b in text_blocks([_batch(t)])])
                for t in (toxic, clean)]
     x = np.column_stack([np.concatenate(margins), np.ones(len(toxic) + len(clean))])
     y = np.arange(len(x)) < len(toxic)
@@ -226,5 +308,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     lowest score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda block: {
-        "score": shared.value.score(shared.value.worst(block)[0])}, "score double", keep)
+
+    def compute(block: Block) -> dict:
+        model = shared.value
+        score = model.score(model.worst(block)[0])
+        if model.hidden is not None:
+            score = np.maximum(score, model.hidden.score(model.hidden.worst_hidden(block)[0]))
+        return {"score": score}
+
+    return map_texts(docs, compute, "score double", keep)
