@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,27 +141,6 @@ def activity_histogram(df: DataFrame, key: str, bins: int = 30) -> DataFrame:
     return histogram_by_count(count_by_key(df, key), "n", bins, log10=True)
 
 
-def _loess_at(x: np.ndarray, y: np.ndarray, span: float) -> np.ndarray:
-    n = len(x)
-    k = int(np.floor(span * n))
-    fitted = np.full(n, np.nan)
-    if k < 1:
-        return fitted
-    for i in range(n):
-        d = np.abs(x - x[i])
-        h = np.sort(d)[k - 1]
-        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0) if h > 0 else np.zeros(n)
-        keep = w > 0
-        if keep.sum() < 3:
-            continue
-        dx = x[keep] - x[i]
-        design = np.column_stack([np.ones(keep.sum()), dx, dx * dx])
-        sw = np.sqrt(w[keep])
-        coef, *_ = np.linalg.lstsq(design * sw[:, None], y[keep] * sw, rcond=None)
-        fitted[i] = coef[0]
-    return fitted
-
-
 def smooth_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
                  span: float = 0.75) -> DataFrame:
     """Local quadratic regression (tricube weights, span ``span``) of each series.
@@ -172,26 +149,32 @@ def smooth_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
     bandwidth is the distance to the ``floor(span * n)``-th nearest point
     (``x0`` itself counting), and ``fitted`` is the intercept of the weighted
     quadratic fit in ``x - x0``; null with fewer than three weighted points.
-    Each series is one group of ``applyInPandas``, holding one row per
-    distinct ``x`` - a year axis has a few dozen.
+    Points without ``x`` or ``y`` don't count and get no fit.
+
+    Every point meets the others of its series, as each fit spans a fixed
+    share of them.  The fit itself is weighted sums and the solution of three
+    linear equations, so no series passes through Python.
     """
     by = list(by)
-    fields = [df.schema[c] for c in by + [x, y]]
-    schema = T.StructType(fields + [T.StructField("fitted", T.DoubleType())])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(x).reset_index(drop=True)
-        xs = pdf[x].to_numpy(dtype=float)
-        ys = pdf[y].to_numpy(dtype=float)
-        out = pdf[by + [x, y]].copy()
-        fitted = _loess_at(xs, ys, span)
-        out["fitted"] = pd.Series(fitted).where(~np.isnan(fitted), None)
-        return out
-
-    points = df.select(*by, x, y)
-    group = by if by else [F.lit(0).alias("_series")]
-    if not by:
-        points = points.withColumn("_series", F.lit(0))
-        return points.groupBy("_series").applyInPandas(
-            lambda pdf: fit(pdf.drop(columns="_series")), schema)
-    return points.groupBy(*group).applyInPandas(fit, schema)
+    points = df.select(*by, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    known = F.when(F.col("_x").isNotNull() & F.col("_y").isNotNull(),
+                   F.struct(F.col("_x").cast("double").alias("x"), F.col("_y").cast("double").alias("y")))
+    series = points.groupBy(*by).agg(F.collect_list(F.struct("_x", "_y")).alias("_all"),
+                                     F.collect_list(known).alias("_known"))
+    nearest = F.array_sort(F.transform("_known", lambda p: F.abs(p["x"] - F.col("_at._x"))))
+    reach = F.get(nearest, F.floor(F.lit(span) * F.size("_known")).cast("int") - 1)
+    pairs = (series.select(*by, "_known", F.posexplode("_all").alias("_no", "_at"))
+             .select(*by, "_no", "_at", reach.alias("_h"), F.explode_outer("_known").alias("_p")))
+    # Distances in bandwidths and values relative to the fitted point keep the sums well scaled.
+    u = F.try_divide(F.col("_p.x") - F.col("_at._x"), F.col("_h"))
+    near = pairs.select(*by, "_no", "_at", u.alias("_u"),
+                        (F.col("_p.y") - F.col("_at._y")).alias("_v"),
+                        F.when(F.abs(u) < 1, F.pow(1 - F.pow(F.abs(u), 3), 3)).alias("_w"))
+    sums = near.groupBy(*by, "_no", "_at").agg(
+        F.count("_w").alias("_n"),
+        *[F.sum(F.expr("_w" + " * _u" * k)).alias(f"s{k}") for k in range(5)],
+        *[F.sum(F.expr("_w * _v" + " * _u" * k)).alias(f"t{k}") for k in range(3)])
+    a, b, c = "(s2 * s4 - s3 * s3)", "(s2 * s3 - s1 * s4)", "(s1 * s3 - s2 * s2)"
+    shift = F.expr(f"try_divide(t0 * {a} + t1 * {b} + t2 * {c}, s0 * {a} + s1 * {b} + s2 * {c})")
+    return sums.select(*by, F.col("_at._x").alias(x), F.col("_at._y").alias(y),
+                       F.when(F.col("_n") >= 3, F.col("_at._y") + shift).alias("fitted"))

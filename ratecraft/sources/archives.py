@@ -11,7 +11,9 @@ that (parsing, counting, joining) is DataFrame code.
 ``unpack_archives`` emits, per archive, one ``kind = 'archive'`` status row
 and one ``kind = 'line'`` row per line of the selected members.  An archive
 is readable only when it opens and every member reads whole (each member's
-CRC is checked); unreadable archives give a status row and no lines.
+CRC is checked); unreadable archives give a status row and no lines.  Members
+are decompressed as streams, once to check them and once to emit their lines,
+so a task holds the zip bytes and one chunk of lines however large a member is.
 Archives are spread over tasks by path before unpacking, so large exports
 unpack in parallel.  Modification times pass through Python as epoch
 microseconds: local times would be ambiguous in the repeated autumn hour.
@@ -20,6 +22,7 @@ microseconds: local times would be ambiguous in the repeated autumn hour.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -29,7 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Lines per emitted pandas chunk, to bound task memory on large members.
-CHUNK_LINES = 200_000
+CHUNK_LINES = 50_000
+#: Bytes decompressed at a time while a member is checked.
+READ_BYTES = 1 << 20
 
 UNPACKED_SCHEMA = ("kind string, path string, modified_at bigint, readable boolean, "
                    "n_members int, has_catalogue boolean, error string, member string, "
@@ -40,49 +45,58 @@ CATALOGUE_MEMBER = "movies.dat"
 RATINGS_MEMBER = "ratings.dat"
 
 
-def _read_whole(content: bytes) -> dict[str, bytes]:
-    """All members of a zip; raises when the archive or any member is unreadable."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        return {info.filename: zf.read(info) for info in zf.infolist()}
+def checked_members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
+    """Members by name, the last of equal names; raises when one doesn't read whole."""
+    for info in archive.infolist():
+        with archive.open(info) as member:
+            while member.read(READ_BYTES):
+                pass
+    return {info.filename: info for info in archive.infolist()}
 
 
-def member_text_lines(raw: bytes) -> list[str]:
-    """UTF-8 lines split on '\\n'; a CR stays, the piece after a final newline is dropped."""
-    lines = raw.decode("utf-8", errors="replace").split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
+def line_chunks(member: io.BufferedIOBase, size: int = CHUNK_LINES) -> Iterator[list[str]]:
+    """UTF-8 lines in lists of ``size``; only '\\n' ends a line, so a CR before it stays."""
+    text = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
+    while lines := [line.removesuffix("\n") for line in itertools.islice(text, size)]:
+        yield lines
+
+
+def _status_row(path, modified_at, readable, n_members=None, has_catalogue=None,
+                error=None) -> pd.DataFrame:
+    return pd.DataFrame([("archive", path, modified_at, readable, n_members, has_catalogue, error,
+                          None, None, None)], columns=_COLUMNS)
 
 
 def _unpacker(members: Sequence[str]):
     wanted = set(members)
 
+    def read(path, modified_at, content) -> Iterator[pd.DataFrame]:
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            found = checked_members(archive)
+        except Exception as exc:  # whatever a damaged file raises is its status
+            yield _status_row(path, modified_at, False, error=f"{type(exc).__name__}: {exc}")
+            return
+        yield _status_row(path, modified_at, True, len(found),
+                          any(posixpath.basename(n) == CATALOGUE_MEMBER for n in found))
+        for name, info in found.items():
+            if posixpath.basename(name) not in wanted:
+                continue
+            first = 1
+            with archive.open(info) as member:
+                for lines in line_chunks(member):
+                    yield pd.DataFrame({
+                        "kind": "line", "path": path, "modified_at": modified_at,
+                        "readable": None, "n_members": None, "has_catalogue": None,
+                        "error": None, "member": name,
+                        "line_no": range(first, first + len(lines)), "line": lines,
+                    }, columns=_COLUMNS)
+                    first += len(lines)
+
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, modified_at, content in zip(pdf["path"], pdf["modified_at"],
-                                                  pdf["content"]):
-                try:
-                    data = _read_whole(bytes(content))
-                except Exception as exc:
-                    yield pd.DataFrame([("archive", path, modified_at, False, None, None,
-                                         f"{type(exc).__name__}: {exc}", None, None, None)],
-                                       columns=_COLUMNS)
-                    continue
-                has_catalogue = any(posixpath.basename(n) == CATALOGUE_MEMBER for n in data)
-                yield pd.DataFrame([("archive", path, modified_at, True, len(data),
-                                     has_catalogue, None, None, None, None)], columns=_COLUMNS)
-                for name, raw in data.items():
-                    if posixpath.basename(name) not in wanted:
-                        continue
-                    lines = member_text_lines(raw)
-                    for start in range(0, len(lines), CHUNK_LINES):
-                        part = lines[start:start + CHUNK_LINES]
-                        yield pd.DataFrame({
-                            "kind": "line", "path": path, "modified_at": modified_at,
-                            "readable": None, "n_members": None, "has_catalogue": None,
-                            "error": None, "member": name,
-                            "line_no": range(start + 1, start + 1 + len(part)), "line": part,
-                        }, columns=_COLUMNS)
+            for row in zip(pdf["path"], pdf["modified_at"], pdf["content"]):
+                yield from read(*row)
     return unpack
 
 

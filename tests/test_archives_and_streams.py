@@ -8,6 +8,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 from datetime import date, datetime, timezone
 
@@ -246,6 +247,27 @@ def test_unpack_reports_unreadable_archive(spark):
                       "/x/c.zip": (False, False)}
 
 
+def test_large_members_are_read_in_bounded_memory():
+    content = _zip({"x/ratings.dat": "1::10::4::978300760\r\n" * 3_000_000})
+    tracemalloc.start()
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        (info,) = zips.checked_members(archive).values()
+        with archive.open(info) as member:
+            assert sum(map(len, zips.line_chunks(member, 1000))) == 3_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < info.file_size / 10
+
+
+@pytest.mark.parametrize("raw", [b"", b"\n", b"a\r\n\nb", b"a\x85b\x0bc\rd\n", b"\xe2\x82\nx\xff\n\n"])
+def test_lines_end_at_line_feeds_only(raw):
+    expected = raw.decode("utf-8", errors="replace").split("\n")
+    if expected[-1] == "":
+        expected.pop()
+    for size in (1, 2, 100):
+        assert sum(zips.line_chunks(io.BytesIO(raw), size), []) == expected
+
+
 @pytest.fixture
 def new_york(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

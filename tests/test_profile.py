@@ -94,6 +94,16 @@ def test_smooth_trend_needs_three_weighted_points(spark):
     assert all(r.fitted is None for r in got)
 
 
+def test_smooth_trend_fits_each_series_and_skips_missing_points(spark):
+    x = [1, 2, 4, 7, 8, 11, 13]
+    rows = [(name, v, scale * v * v) for name, scale in (("a", 1.0), (None, -2.0)) for v in x]
+    df = spark.createDataFrame([*rows, ("a", 5, None), ("b", 1, 1.0)], "name string, x int, y double")
+    found = {(r["name"], r.x): r.fitted for r in profile.smooth_trend(df, "x", "y", ["name"], 0.9).collect()}
+    assert found.pop(("a", 5)) is None and found.pop(("b", 1)) is None
+    # A quadratic series is its own local quadratic fit.
+    assert found == {(name, v): pytest.approx(y, rel=1e-9) for name, v, y in rows}
+
+
 def test_table_shape(spark):
     df = spark.createDataFrame([(1, "a")], "user_id long, title string")
     got = [tuple(r) for r in profile.table_shape(df).collect()]
