@@ -8,6 +8,8 @@ and movie), so each shuffle carries one row per group and task at most.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,20 +87,23 @@ def quarantine_report(ratings: DataFrame) -> DataFrame:
             .orderBy("ordinal").drop("ordinal"))
 
 
-def latest_per_pair(clean: DataFrame) -> DataFrame:
+def latest_per_pair(clean: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """One current row per (user, movie): greatest ts, then greatest rating.
 
     ``clean`` holds validated rows (half-star ratings, ts in range) and may
     still hold exact repeats; they count once in ``n_versions``.  The winner is
     the maximum of one packed BIGINT, ``ts * 16 + 2 * rating``, which keeps
     the aggregation a hash aggregation (a struct maximum would force a sort).
+    Each of the boolean columns ``flags`` is true if it is in any row of the pair.
     """
-    distinct = clean.select(*RATING_COLUMNS).distinct()
+    held = [F.max(flag).alias(flag) for flag in flags]
+    versions = clean.select(*RATING_COLUMNS, *flags)
+    distinct = versions.groupBy(*RATING_COLUMNS).agg(*held) if held else versions.distinct()
     packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("bigint")
     latest = distinct.groupBy(*PAIR).agg(F.max(packed).alias("_top"),
-                                         F.count(F.lit(1)).alias("n_versions"))
+                                         F.count(F.lit(1)).alias("n_versions"), *held)
     return latest.select(*PAIR, (F.col("_top").bitwiseAND(15) / 2.0).alias("rating"),
-                         F.shiftright("_top", 4).alias("ts"), "n_versions")
+                         F.shiftright("_top", 4).alias("ts"), "n_versions", *flags)
 
 
 def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -114,8 +119,7 @@ def consolidate_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
         marked = valid_rows(feed).select(
             *RATING_COLUMNS, *[F.lit(flag == f"in_{name}").alias(flag) for flag in flags])
         rows = marked if rows is None else rows.unionByName(marked)
-    held = rows.groupBy(*PAIR).agg(*[F.max(flag).alias(flag) for flag in flags])
-    return latest_per_pair(rows).join(held, PAIR).select(*RATING_COLUMNS, "n_versions", *flags)
+    return latest_per_pair(rows, flags)
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

@@ -89,16 +89,23 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(read_table(spark, data_dir, "rating_archives"))
 
 
-def ingest_rating_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rating rows of every readable archive, loaded by the restartable ingest job."""
-    out = scratch_path(spark, "archive-ingest")
+def ingest_rating_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rating rows of every readable archive, loaded by the restartable ingest job.
+
+    Run again with the same ``out_dir``, it goes on where it stopped and loads
+    no archive twice.
+    """
+    out = out_dir or scratch_path(spark, "archive-ingest")
     archive_ingest.run(spark, data_dir, out)
     return archive_ingest.read_output(spark, out, "ratings")
 
 
-def archive_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job from export archives to the eleven-model leaderboard."""
-    out = scratch_path(spark, "archive-to-leaderboard")
+def archive_to_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job from export archives to the eleven-model leaderboard.
+
+    Run again with the same ``out_dir``, it loads only archives that are new.
+    """
+    out = out_dir or scratch_path(spark, "archive-to-leaderboard")
     return archive_ingest.archive_to_leaderboard_job(spark, data_dir, out)
 
 

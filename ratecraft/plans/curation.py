@@ -14,6 +14,8 @@ from ratecraft.operators import cleaning, relational
 from ratecraft.plans.pipeline import RatingPipeline
 from ratecraft.session import merge_rows, read_table, scratch_path, write_table
 
+#: Average length of a year, which places rating versions in yearly folders.
+YEAR_SECONDS = 31_556_952
 #: Keys per kind reported by ``hot_key_share``.
 HOT_KEYS = 10
 #: Relative standard deviation of the distinct-count sketches (well under 5%).
@@ -50,12 +52,14 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str,
 
     Merges the delivery into ``rating_versions``, the distinct valid versions
     of all deliveries to ``out_dir``, and returns the current row of each pair
-    among them.  Merging a delivery again changes nothing.
+    among them.  Merging a delivery again changes nothing.  Versions are held
+    by year of rating, so a delivery is compared with its own years only.
     """
     out_dir = out_dir or scratch_path(spark, "latest-ratings")
     valid = cleaning.valid_rows(read_table(spark, data_dir, "movie_ratings"))
     return cleaning.latest_per_pair(merge_rows(
-        valid.select(*cleaning.RATING_COLUMNS), out_dir, "rating_versions"))
+        valid.select(*cleaning.RATING_COLUMNS), out_dir, "rating_versions",
+        F.floor(F.col("ts") / YEAR_SECONDS)))
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

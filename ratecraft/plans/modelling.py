@@ -283,23 +283,24 @@ def final_model(pipe: RatingPipeline) -> tuple[fx.EffectsModel, int | None]:
 
 
 def final_effects(pipe: RatingPipeline) -> DataFrame:
-    """Effect tables of the five-stage model at the best validation penalty."""
+    """Effect tables of the five-stage model at the best validation penalty.
+
+    There are no rows if no penalty gives a validation error.
+    """
     model, slot = final_model(pipe)
-    if slot is None:
-        raise ValueError("no penalty gives a validation error")
     n_dev = model.n_train
     parts = [model.stages[0].sparkSession.range(1).select(
         F.lit(0).alias("stage"), F.lit("mu").alias("key_name"),
         F.lit(None).cast("string").alias("key_value"), F.lit(model.mu).alias("effect"),
         F.lit(n_dev).cast("bigint").alias("n"))]
     for j, key in enumerate(model.keys):
-        parts.append(model.effects_table(j, slot).select(
+        parts.append(model.effects_table(j, slot or 0).select(
             F.lit(j + 1).alias("stage"), F.lit(key).alias("key_name"),
             F.col(key).cast("string").alias("key_value"), "effect", "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.limit(0) if slot is None else out
 
 
 def final_model_effects(spark: SparkSession, data_dir: str,

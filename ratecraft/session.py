@@ -14,7 +14,8 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings a production session should carry; ``build_session`` applies them.
 RECOMMENDED_CONF = {
@@ -125,14 +126,20 @@ def write_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, out_dir, name)
 
 
-def merge_rows(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+def merge_rows(df: DataFrame, out_dir: str, name: str, part: Column) -> DataFrame:
     """Add the distinct rows of ``df`` that the table ``name`` lacks, and return the table.
 
-    Rows must not hold nulls.  A repeated or interrupted run adds only what is
-    still missing.
+    ``part`` is an integer worked out from a row that takes few values, such as
+    its year.  The table has a folder for each, and only folders that ``df``
+    has rows for are compared with it, so the cost of a delivery doesn't grow
+    with all that came before.  Rows must not hold nulls.  A repeated or
+    interrupted run adds only what is still missing.
     """
-    path = table_path(out_dir, name)
-    df.limit(0).write.mode("ignore").parquet(path)
-    held = df.sparkSession.read.schema(df.schema).parquet(path)
-    df.distinct().join(held, df.columns, "left_anti").write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, table_path(out_dir, name)
+    rows = df.withColumn("part", part.cast("int"))
+    rows.limit(0).write.mode("ignore").partitionBy("part").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    concerned = [r.part for r in rows.select("part").distinct().collect()]
+    new = rows.distinct().join(table.where(F.col("part").isin(concerned)), rows.columns, "left_anti")
+    new.repartition("part", *df.columns[:1]).write.mode("append").partitionBy("part").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("part")

@@ -183,6 +183,14 @@ def test_streaming_upsert_survives_restart(spark, small_dir, split_ratings):
         read_table(spark, small_dir, "movie_ratings")).count()
 
 
+def test_jobs_run_again_into_their_folder_load_nothing_twice(spark, small_dir, tmp_path):
+    for job, table in ((jobs.stream_ingest_rating_lines, "rating_lines"),
+                       (jobs.stream_latest_ratings, "ratings"),
+                       (archive_reports.ingest_rating_archives, "archives")):
+        out = str(tmp_path / table)
+        assert job(spark, small_dir, out).count() == job(spark, small_dir, out).count() > 0
+
+
 def test_streaming_movie_stats_count_repeats_once(spark, small_dir, split_ratings):
     out = tempfile.mkdtemp(prefix="movie-stats-") + "/out"
     jobs.run_movie_stats(spark, split_ratings, out, pattern="ratings-*.parquet",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ratecraft.plans import archives, curation, splits
-from ratecraft.session import read_table
+from ratecraft.session import merge_rows, read_table
 
 RATINGS = "user_id long, movie_id long, rating double, ts long"
 
@@ -36,6 +38,16 @@ def test_merging_deliveries(spark, tmp_path):
     assert read_table(spark, out, "rating_versions").count() == 3
 
 
+def test_deliveries_are_compared_with_their_own_years(spark, tmp_path):
+    year, out = F.floor(F.col("ts") / 100), str(tmp_path)
+    old = spark.createDataFrame([(1, 1, 4.0, 150), (1, 2, 4.0, 250)], RATINGS)
+    new = spark.createDataFrame([(1, 2, 4.0, 250), (1, 2, 5.0, 251), (1, 2, 5.0, 251)], RATINGS)
+    merge_rows(old, out, "versions", year)
+    assert _rows(merge_rows(new, out, "versions", year)) == [
+        (1, 1, 4.0, 150), (1, 2, 4.0, 250), (1, 2, 5.0, 251)]
+    assert len(list((tmp_path / "versions.parquet" / "part=1").glob("*.parquet"))) == 1
+
+
 def test_malformed_lines_are_written(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     lines = spark.createDataFrame([("log", 1, "1::2::3::4"), ("log", 2, "1::2"), ("log", 3, "")],
