@@ -6,7 +6,9 @@ Spark confirms which named phrases recur in several documents.  Automata
 compiled from the confirmed phrases of a block of documents then stream
 through the words of that block and locate every occurrence; only windows that
 name a located phrase are compared, each by the hash of all its words, with
-the windows of all other documents.
+the windows of all other documents.  A passage that many documents share is
+settled inside each block first, so it meets once per block and not once per
+document.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ import hashlib
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.llm.blocks import (SPACED_WORD, Block, map_texts, per_row_sums, span_hashes,
+from ratecraft.llm.blocks import (SPACED_WORD, Block, map_texts, mix, per_row_sums, span_hashes,
                                   split_words, text_blocks, word_hashes)
 from ratecraft.session import materialize
 
@@ -74,8 +77,23 @@ def document_phrases(docs: DataFrame, window: int = WINDOW, key: str = "doc_id")
     return map_texts(docs, compute, "words_key binary, phrases array<binary>", keep=[key])
 
 
+def _settled_in_block(found: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """True for windows that a document of smaller ``rank`` in the same block holds too."""
+    by = np.lexsort((rank, found))
+    new = np.append(True, found[by][1:] != found[by][:-1])[:len(by)]
+    least = rank[by][np.flatnonzero(new)][np.cumsum(new) - 1]
+    settled = np.zeros(len(by), bool)
+    settled[by] = rank[by] > least
+    return settled
+
+
 def _candidate_windows(texts: DataFrame, window: int, key: str) -> DataFrame:
-    """Hash, document and first word of the windows that name a confirmed phrase."""
+    """The windows that name a confirmed phrase, as ``window`` (hash), ``key`` and ``starts``.
+
+    A row is one window to be compared with other blocks, or with ``settled``
+    all windows of a document that repeat a smaller one of its own block.
+    These have a made-up hash that only spreads them over tasks.
+    """
     def run(batches):
         for block in text_blocks(batches):
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
@@ -91,15 +109,28 @@ def _candidate_windows(texts: DataFrame, window: int, key: str) -> DataFrame:
             row = words.rows()
             starts, named = _named_phrases(hashes, row, window)
             starts = starts[located[named]]
-            ids = block.rows.column(0).take(pa.array(row[starts]))
+            if not len(starts):
+                continue
+            ids, owner = block.rows.column(0), row[starts]
+            found = span_hashes(hashes, starts, starts + window)
+            place = (starts - words.first[owner]).astype(np.int32)
+            settled = _settled_in_block(found, pc.rank(ids, tiebreaker="dense").to_numpy()[owner])
+            alone = np.flatnonzero(~settled)
+            together = np.flatnonzero(settled)
+            first = together[np.flatnonzero(np.diff(owner[together], prepend=-1))]
+            spread = mix(found[first] + mix(owner[first].astype(np.uint64)))
+            bounds = np.concatenate([np.arange(len(alone)), len(alone) + np.searchsorted(together, first),
+                                     [len(found)]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(hashes, starts, starts + window).view(np.int64)), ids,
-                 pa.array((starts - words.first[row[starts]]).astype(np.int32))],
-                names=["window", key, "start"])
+                [pa.array(np.concatenate([found[alone], spread]).view(np.int64)),
+                 ids.take(pa.array(np.concatenate([owner[alone], owner[first]]))),
+                 pa.ListArray.from_arrays(bounds, place[np.concatenate([alone, together])]),
+                 pa.array(np.arange(len(bounds) - 1) >= len(alone))],
+                names=["window", key, "starts", "settled"])
 
     source = texts.select(key, "text", "phrases")
     kind = source.schema[key].dataType.simpleString()
-    return source.mapInArrow(run, f"window long, `{key}` {kind}, start int")
+    return source.mapInArrow(run, f"window long, `{key}` {kind}, starts array<int>, settled boolean")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, key: str = "doc_id") -> DataFrame:
@@ -121,11 +152,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, key: str = "doc_id") -
                  .where("a < b").select("phrase"))
     lists = named.join(recurring, "phrase").groupBy(key).agg(F.collect_list("phrase").alias("phrases"))
     texts = docs.select(key, "text").join(materialize(lists, "recurring-phrases"), key)
-    windows = _candidate_windows(texts, window, key)
-    held = (windows.groupBy("window").agg(F.min(key).alias("first"), F.max(key).alias("last"))
-            .where("first < last").select("window", "first"))
-    repeated = (windows.join(held, "window").where(F.col("first") < F.col(key))
-                .groupBy(key).agg(F.collect_list("start").alias("starts")))
+    first = F.min(F.when(~F.col("settled"), F.col(key))).over(Window.partitionBy("window"))
+    repeated = (_candidate_windows(texts, window, key).withColumn("__first", first)
+                .where(F.col("settled") | (F.col("__first") < F.col(key)))
+                .groupBy(key).agg(F.flatten(F.collect_list("starts")).alias("starts")))
     return copies.unionByName(repeated.withColumn("copy_of", F.lit(None).cast(
         copies.schema["copy_of"].dataType)))
 
