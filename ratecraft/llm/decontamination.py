@@ -3,22 +3,26 @@
 Patterns are windows of consecutive benchmark words.  Patterns of one length
 are searched together: a table from two-word blocks to safe shifts moves the
 search over positions where no pattern can end, a zero shift leads to the
-bucket of patterns that end in that block, and only a direct comparison of the
-words counts as an occurrence.  Many positions of a block of texts advance at
-once, each over its own stretch of words.
+patterns that end in that block, found by their hash, and only a direct
+comparison of the words counts as an occurrence.  Many positions of a block of
+texts advance at once, each over its own stretch of words.
+
+The tables are flat arrays made once on Spark's driver and sent to all tasks,
+which only read them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.blocks import (ASCII_LOWER, Block, Words, byte_table, map_texts, mix,
-                                  per_row_sums, split_words)
+                                  per_row_sums, span_hashes, split_words, word_hashes)
 from ratecraft.session import materialize
 
 #: Letters and digits of ASCII and every character beyond it.
@@ -36,13 +40,6 @@ def _plain_words(block: Block) -> tuple[np.ndarray, Words]:
     return data, split_words(data, block.offsets, PLAIN_WORD)
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    """Lower-cased words of one text, as the search sees them."""
-    data = ASCII_LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    words = split_words(data, np.array([0, len(data)]), PLAIN_WORD)
-    return [data[a:b].tobytes() for a, b in zip(words.starts, words.ends)]
-
-
 def _word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A code per word from its length and first eight bytes; ``data`` has eight spare bytes."""
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].copy().view(np.uint64)[:, 0]
@@ -52,63 +49,79 @@ def _word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class WordSearch:
-    """Search tables for patterns of ``size`` words each; values are item numbers."""
+    """Search tables for the benchmark windows of ``size`` words that start at words ``first``."""
 
-    def __init__(self, size: int, patterns: dict[tuple[bytes, ...], list[int]]):
+    def __init__(self, size: int, data: np.ndarray, words: Words, first: np.ndarray):
         self.size, self.width = size, min(2, size)
-        self.shifts = np.full(1 << _TABLE_BITS, size - self.width + 1, np.uint8)
-        self.buckets: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
-        for words, items in patterns.items():
-            data = np.frombuffer(b"".join(words) + bytes(8), np.uint8)
-            ends = np.cumsum([len(w) for w in words])
-            codes = _word_codes(data, np.concatenate([[0], ends[:-1]]), ends)
-            slots = self._slots(codes, np.arange(self.width - 1, size))
-            for distance, slot in enumerate(slots[::-1]):
-                self.shifts[slot] = min(self.shifts[slot], distance)
-            self.buckets[int(slots[-1])][b" ".join(words)] = items
+        codes = _word_codes(data, words.starts, words.ends)
+        self.shifts = np.full(1 << _TABLE_BITS, size - self.width + 1, np.uint8 if size < 256 else np.int64)
+        for distance in range(size - self.width, -1, -1):  # the least distance is written last
+            self.shifts[self._slots(codes, first + size - 1 - distance)] = distance
+        hashes = span_hashes(word_hashes(data, words), first, first + size)
+        by = np.argsort(hashes, kind="stable")
+        self.keys, self.begins = np.unique(hashes[by], return_index=True)
+        self.begins = np.append(self.begins, len(by))
+        self.first, self.items = first[by], words.rows()[first[by]]
 
     def _slots(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Table slots of the word blocks that end at the given words."""
         code = codes[at] if self.width == 1 else mix(codes[at] + (codes[at - 1] << np.uint64(1)))
         return (code >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
-    def occurrences(self, data: np.ndarray, words: Words) -> list[tuple[int, list[int]]]:
-        """First word and items of every occurrence; ``data`` has eight spare bytes."""
-        total = len(words.starts)
-        if total < self.size:
-            return []
-        codes = _word_codes(data, words.starts, words.ends)
+    def ends(self, codes: np.ndarray) -> np.ndarray:
+        """Words at which a pattern may end."""
+        total = len(codes)
         stretch = -(-total // LANES)
-        at = np.arange(self.size - 1, total, stretch)
+        at = np.arange(self.size - 1, total, max(1, stretch))
         stop = np.minimum(at + stretch, total)
-        found = []
+        found = [np.zeros(0, np.int64)]
         while len(at):
-            slots = self._slots(codes, at)
-            shift = self.shifts[slots]
-            for end, slot in zip(at[shift == 0].tolist(), slots[shift == 0].tolist()):
-                first = end - self.size + 1
-                items = self.buckets[slot].get(b" ".join(
-                    data[a:b].tobytes() for a, b in zip(words.starts[first:end + 1],
-                                                        words.ends[first:end + 1])))
-                if items:
-                    found.append((first, items))
+            shift = self.shifts[self._slots(codes, at)]
+            found.append(at[shift == 0])
             at = at + np.maximum(shift, 1)
             on = at < stop
             at, stop = at[on], stop[on]
-        return found
+        return np.concatenate(found)
 
 
-def build_searches(items: list[tuple[str, str | None]], window: int) -> list[WordSearch]:
-    """One search per pattern length: ``window`` words, or all words of a shorter item."""
-    by_size: dict[int, dict[tuple[bytes, ...], list[int]]] = defaultdict(dict)
-    for number, (_, text) in enumerate(items):
-        words = plain_words(text)
-        size = min(window, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            owners = by_size[size].setdefault(tuple(words[i:i + size]), [])
-            if number not in owners:
-                owners.append(number)
-    return [WordSearch(size, patterns) for size, patterns in sorted(by_size.items())]
+class BenchmarkSearch:
+    """The searches of a part of the benchmark: one for each length of its patterns.
+
+    Patterns have ``window`` words, or all words of a shorter item.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+        self.names = [name for name, _ in items]
+        bodies = [(text or "").encode() for _, text in items]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in bodies])]).astype(np.int64)
+        self.data = ASCII_LOWER[np.frombuffer(b"".join(bodies) + bytes(8), np.uint8)]
+        self.words = split_words(self.data, offsets, PLAIN_WORD)
+        sizes = np.minimum(self.words.counts, window)[self.words.rows()]
+        at = np.arange(len(sizes))
+        whole = at + sizes <= self.words.first[1:][self.words.rows()]
+        self.searches = [WordSearch(int(k), self.data, self.words, at[whole & (sizes == k)])
+                         for k in np.unique(sizes)]
+
+    def occurrences(self, data: np.ndarray, words: Words) -> Iterator[tuple[int, int, set[int]]]:
+        """First word, length and items of every occurrence; ``data`` has eight spare bytes."""
+        codes, row = _word_codes(data, words.starts, words.ends), words.rows()
+        hashes = word_hashes(data, words)
+        for search in self.searches:
+            first = search.ends(codes) - search.size + 1
+            first = first[row[first] == row[first + search.size - 1]]
+            found = span_hashes(hashes, first, first + search.size)
+            near = np.minimum(np.searchsorted(search.keys, found), len(search.keys) - 1)
+            for start, k in zip(first[search.keys[near] == found].tolist(),
+                                near[search.keys[near] == found].tolist()):
+                text = _joined(data, words, start, search.size)
+                same = slice(search.begins[k], search.begins[k + 1])
+                if text == _joined(self.data, self.words, search.first[same.start], search.size):
+                    yield start, search.size, set(search.items[same].tolist())
+
+
+def _joined(data: np.ndarray, words: Words, first: int, size: int) -> bytes:
+    return b" ".join(data[a:b].tobytes() for a, b in zip(words.starts[first:first + size],
+                                                         words.ends[first:first + size]))
 
 
 def _parts(benchmark: DataFrame, item: str, text: str, part_bytes: int):
@@ -151,17 +164,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         else:
             source = materialize(found, "benchmark-hits").select(
                 *kept, "__body", F.col("hit_spans").alias("__spans"), F.col("items").alias("__items"))
-        shared = spark.sparkContext.broadcast(part)
-        found = _search_pass(source, shared, window)
+        found = _search_pass(source, spark.sparkContext.broadcast(BenchmarkSearch(part, window)))
     return found.drop("__body", "__spans", "__items")
 
 
-def _search_pass(source: DataFrame, shared, window: int) -> DataFrame:
-    searches: list[list[WordSearch]] = []
-
+def _search_pass(source: DataFrame, shared: Broadcast) -> DataFrame:
     def compute(block: Block) -> dict:
-        if not searches:
-            searches.append(build_searches(shared.value, window))
+        names = shared.value.names
         data, words = _plain_words(block)
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
         row_of, counts = words.rows(), words.counts
@@ -171,13 +180,10 @@ def _search_pass(source: DataFrame, shared, window: int) -> DataFrame:
             for a, b in spans:
                 edge[words.first[row] + a] += 1
                 edge[words.first[row] + b] -= 1
-        for search in searches[0]:
-            for first, owners in search.occurrences(padded, words):
-                if row_of[first] == row_of[first + search.size - 1]:
-                    edge[first] += 1
-                    edge[first + search.size] -= 1
-                    items[row_of[first]].update(
-                        shared.value[k][0] for k in owners if shared.value[k][0] is not None)
+        for first, size, owners in shared.value.occurrences(padded, words):
+            edge[first] += 1
+            edge[first + size] -= 1
+            items[row_of[first]].update(names[k] for k in owners if names[k] is not None)
         hit = np.cumsum(edge[:-1]) > 0
         n_hit = per_row_sums(hit.astype(np.int64), words.first)
         return {"n_words": counts, "n_hit": n_hit, "items": [sorted(x) for x in items],
