@@ -29,6 +29,8 @@ from ratecraft.session import materialize
 WINDOW = 50
 #: Words of a phrase.
 PHRASE = 5
+#: Phrases whose documents are dealt over several places, and the number of places.
+FREQUENT, SPREAD = 1000, 64
 
 _PLACE_BITS = np.uint64(28)
 _PLACE = np.uint64((1 << 28) - 1)
@@ -133,6 +135,24 @@ def _candidate_windows(texts: DataFrame, window: int, key: str) -> DataFrame:
     return source.mapInArrow(run, f"window long, `{key}` {kind}, starts array<int>, settled boolean")
 
 
+def _recurring_phrases(named: DataFrame, key: str) -> DataFrame:
+    """The rows of ``named`` whose phrase several documents name.
+
+    Documents of the most frequent phrases are dealt over ``SPREAD`` places, as
+    a third of all documents may share one.
+    """
+    recurring = named.groupBy("phrase").agg(F.min(key).alias("a"), F.max(key).alias("b"),
+                                            F.count(F.lit(1)).alias("n")).where("a < b")
+    frequent = F.broadcast(recurring.orderBy(F.desc("n"), "phrase").limit(FREQUENT).select(
+        "phrase", F.lit(SPREAD).alias("places")))
+    places = F.coalesce("places", F.lit(1))
+    dealt = named.join(frequent, "phrase", "left").select(
+        key, "phrase", F.pmod(F.xxhash64(key), places).cast("int").alias("place"))
+    met = recurring.join(frequent, "phrase", "left").select(
+        "phrase", F.explode(F.sequence(F.lit(0), places - 1)).alias("place"))
+    return dealt.join(met, ["phrase", "place"]).select(key, "phrase")
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW, key: str = "doc_id") -> DataFrame:
     """First words of all windows that also start in a document with a smaller key.
 
@@ -148,9 +168,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, key: str = "doc_id") -
         key, "copy_of", F.lit(None).cast("array<int>").alias("starts"))
     named = known.join(firsts.select(F.col("copy_of").alias(key)), key, "left_semi").select(
         key, F.explode("phrases").alias("phrase"))
-    recurring = (named.groupBy("phrase").agg(F.min(key).alias("a"), F.max(key).alias("b"))
-                 .where("a < b").select("phrase"))
-    lists = named.join(recurring, "phrase").groupBy(key).agg(F.collect_list("phrase").alias("phrases"))
+    lists = _recurring_phrases(named, key).groupBy(key).agg(F.collect_list("phrase").alias("phrases"))
     texts = docs.select(key, "text").join(materialize(lists, "recurring-phrases"), key)
     first = F.min(F.when(~F.col("settled"), F.col(key))).over(Window.partitionBy("window"))
     repeated = (_candidate_windows(texts, window, key).withColumn("__first", first)
