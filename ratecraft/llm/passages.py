@@ -92,8 +92,9 @@ def _settled_in_block(found: np.ndarray, rank: np.ndarray) -> np.ndarray:
 def _candidate_windows(texts: DataFrame, window: int, key: str) -> DataFrame:
     """The windows that name a confirmed phrase, as ``window`` (hash), ``key`` and ``starts``.
 
-    A row is one window to be compared with other blocks, or with ``settled``
-    all windows of a document that repeat a smaller one of its own block.
+    A row is one window to be compared with other blocks, with every start in
+    its document, or with ``settled`` all windows of a document that repeat a
+    smaller one of its own block.
     These have a made-up hash that only spreads them over tasks.
     """
     def run(batches):
@@ -118,16 +119,20 @@ def _candidate_windows(texts: DataFrame, window: int, key: str) -> DataFrame:
             place = (starts - words.first[owner]).astype(np.int32)
             settled = _settled_in_block(found, pc.rank(ids, tiebreaker="dense").to_numpy()[owner])
             alone = np.flatnonzero(~settled)
+            alone = alone[np.lexsort((owner[alone], found[alone]))]
+            new = np.flatnonzero((np.diff(found[alone], prepend=~found[alone[:1]]) != 0)
+                                 | (np.diff(owner[alone], prepend=-1) != 0))
+            opened = alone[new]
             together = np.flatnonzero(settled)
             first = together[np.flatnonzero(np.diff(owner[together], prepend=-1))]
             spread = mix(found[first] + mix(owner[first].astype(np.uint64)))
-            bounds = np.concatenate([np.arange(len(alone)), len(alone) + np.searchsorted(together, first),
+            bounds = np.concatenate([new, len(alone) + np.searchsorted(together, first),
                                      [len(found)]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([found[alone], spread]).view(np.int64)),
-                 ids.take(pa.array(np.concatenate([owner[alone], owner[first]]))),
+                [pa.array(np.concatenate([found[opened], spread]).view(np.int64)),
+                 ids.take(pa.array(np.concatenate([owner[opened], owner[first]]))),
                  pa.ListArray.from_arrays(bounds, place[np.concatenate([alone, together])]),
-                 pa.array(np.arange(len(bounds) - 1) >= len(alone))],
+                 pa.array(np.arange(len(bounds) - 1) >= len(opened))],
                 names=["window", key, "starts", "settled"])
 
     source = texts.select(key, "text", "phrases")
