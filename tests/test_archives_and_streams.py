@@ -24,7 +24,7 @@ from ratecraft.sources import archives as zips
 from ratecraft.sources import lines
 from ratecraft.streaming import archive_ingest, jobs, sinks
 from ratecraft.session import read_table
-from support import assert_same_rows
+from support import TABLES, assert_same_rows
 
 RATINGS_A = "1::10::4::978300760\n2::10::3.5::978300761\r\n\nbad line\n3::11::5::978300762\n"
 RATINGS_B = "4::12::2::978300763\n4::12::2::978300763\n5::x::1::1\n"
@@ -296,3 +296,19 @@ def test_daily_counts_use_utc_days_in_any_session_zone(spark, small_dir, new_yor
     daily = jobs.stream_daily_rating_counts(spark, small_dir).select(
         (F.unix_date("day") * 86400).alias("day"), F.unix_seconds("window_start").alias("start"))
     assert daily.count() > 0 and daily.where("day != start").count() == 0
+
+
+@pytest.fixture(scope="module")
+def tables_as_folders(spark, small_dir):
+    """The small tables, each a folder of several files, as Spark writes them."""
+    folder = tempfile.mkdtemp(prefix="table-folders-")
+    for name in TABLES:
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    archive_reports.archive_to_leaderboard,
+], ids=lambda job: job.__name__)
+def test_jobs_read_tables_that_are_folders(spark, small_dir, tables_as_folders, job):
+    assert_same_rows(job(spark, tables_as_folders).toPandas(), job(spark, small_dir).toPandas())
