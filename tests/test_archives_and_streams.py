@@ -310,6 +310,7 @@ def tables_as_folders(spark, small_dir):
 @pytest.mark.parametrize("job", [
     archive_reports.archive_to_leaderboard,
     archive_reports.ingest_rating_archives,
+    archive_reports.consolidate_rating_feeds,
 ], ids=lambda job: job.__name__)
 def test_jobs_read_tables_that_are_folders(spark, small_dir, tables_as_folders, job):
     assert_same_rows(job(spark, tables_as_folders).toPandas(), job(spark, small_dir).toPandas())
