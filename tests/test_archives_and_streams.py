@@ -315,6 +315,7 @@ def tables_as_folders(spark, small_dir):
     jobs.stream_genre_stats,
     jobs.stream_ingest_rating_lines,
     jobs.stream_latest_ratings,
+    jobs.stream_movie_stats,
 ], ids=lambda job: job.__name__)
 def test_jobs_read_tables_that_are_folders(spark, small_dir, tables_as_folders, job):
     assert_same_rows(job(spark, tables_as_folders).toPandas(), job(spark, small_dir).toPandas())
