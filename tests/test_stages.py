@@ -64,3 +64,15 @@ def test_reports_over_a_folder_share_one_split(spark, small_dir, monkeypatch):
     given = RatingPipeline(spark, ratings=first.ratings.where(F.col("user_id") < 0), movies=first.movies)
     with pytest.raises(AssertionError):
         given.holdout.count()
+
+
+def test_a_split_writes_neither_hashes_nor_a_row_per_genre(spark, small_dir):
+    pipe = RatingPipeline(spark, small_dir)
+    assert pipe.train.count() > pipe.development.count()
+
+    def rebuilt():
+        raise KeyError
+
+    assert "_hash" not in pipe.keep("enriched", rebuilt).columns
+    with pytest.raises(KeyError):
+        pipe.keep("development-features", rebuilt)
