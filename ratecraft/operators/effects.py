@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +91,13 @@ class EffectsModel:
     def slot(self, penalty: float) -> int:
         return self.penalties.index(float(penalty))
 
+    def at(self, penalties: Sequence[float]) -> EffectsModel:
+        """The model at some of its penalties, with as many effects to a key value."""
+        slots = [self.slot(p) for p in penalties]
+        stages = [st.withColumn(f"_eff{j}", F.array(*[F.col(f"_eff{j}")[s] for s in slots]))
+                  for j, st in enumerate(self.stages)]
+        return replace(self, penalties=[self.penalties[s] for s in slots], stages=stages)
+
     def attach(self, rows: DataFrame, upto: int | None = None,
                keys: Sequence[str] | None = None) -> DataFrame:
         """Left-join effect tables to ``rows`` (null-safe keys): the first ``upto``, or of ``keys``."""
@@ -103,12 +110,17 @@ class EffectsModel:
         return out
 
     def prediction_sql(self, upto: int, slot: int) -> str:
-        """SQL text of the prediction over rows that went through ``attach``."""
-        return " + ".join([_double(self.mu)] + [f"_eff{j}[{slot}]" for j in range(upto)])
+        """SQL text of the prediction over rows that went through ``attach``.
+
+        The first effect is a sum over a count plus penalty.  Rows that carry these two numbers
+        to the join with the next key are far smaller than with an effect per penalty.
+        """
+        first = [f"_sum0 / (_n0 + {_double(self.penalties[slot])})"] if upto else []
+        return " + ".join([_double(self.mu)] + first + [f"_eff{j}[{slot}]" for j in range(1, upto)])
 
     def missing_sql(self, upto: int) -> str:
         """SQL text: true when one of the first ``upto`` keys was unseen in training."""
-        return " OR ".join(["false"] + [f"_eff{j} IS NULL" for j in range(upto)])
+        return " OR ".join(["false"] + [f"_n{j} IS NULL" for j in range(upto)])
 
     def prediction(self, upto: int, slot: int) -> Column:
         """Prediction column over rows that went through ``attach``."""
@@ -282,8 +294,7 @@ def _score_group(model: EffectsModel, test: DataFrame, cases: Sequence[tuple[int
 def predict_effects(model: EffectsModel, rows: DataFrame, penalty: float,
                     carry: Sequence[str]) -> DataFrame:
     """One prediction per row of ``rows`` (null when a key is unseen)."""
-    slot = model.slot(penalty)
-    upto = len(model.keys)
+    model, slot, upto = model.at([penalty]), 0, len(model.keys)
     joined = model.attach(rows.select(*dict.fromkeys(list(carry) + model.keys)), upto=upto)
     return joined.select(*carry, model.prediction(upto, slot).alias("prediction"))
 
