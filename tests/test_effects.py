@@ -180,6 +180,18 @@ def test_regrouped_fit_equals_row_by_row_fit(spark):
             assert got == pytest.approx(expected[j], rel=1e-9, abs=1e-12)
 
 
+def test_a_model_at_chosen_penalties_predicts_the_same_with_fewer_effects(spark):
+    rows = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0), (2, 2, 1.0), (2, 3, 3.5)],
+                                 "movie_id long, user_id long, rating double")
+    model = fx.fit_effects(rows, ["movie_id", "user_id"], [0.0, 1.0, 3.0])
+    few = model.at([3.0, 0.0])
+    assert {len(r["_eff1"]) for r in few.attach(rows).collect()} == {2}
+    for penalty in (0.0, 3.0):
+        whole, part = (sorted(map(tuple, fx.predict_effects(m, rows, penalty, ["movie_id", "user_id"]).collect()))
+                       for m in (model, few))
+        assert whole == part
+
+
 def test_rows_are_scored_without_an_effect_per_penalty_of_their_movie(spark):
     rows = spark.createDataFrame([(1, 1, 4.0), (2, 1, 5.0)], "movie_id long, user_id long, rating double")
     model = fx.fit_effects(rows, ["movie_id", "user_id"], [0.0, 1.0])
