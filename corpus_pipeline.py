@@ -16,6 +16,7 @@ from ratecraft.session import materialize, read_table
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are written in.
 
+    Missing and wrong labels are set right, and token tables carry them.
     Texts that are null or have no letter go; without any ``lang`` no language is known, and all go.
     """
     return language_id.drop_unidentified(docs, language_id.fit_languages(docs))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from ratecraft.llm import secrets
+from ratecraft.llm import language_id, secrets
 from tests.llm.conftest import invented_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, secrets string, score int, n_words int, hits string"
@@ -55,3 +55,14 @@ def test_masking_keeps_a_column_named_like_the_findings(spark):
     docs = spark.createDataFrame([(1, f"a {KEY} b", "own"), (2, None, None)], "doc_id long, text string, secrets string")
     found = {r.doc_id: (r.text, r.secrets) for r in secrets.mask_secrets(docs, None).collect()}
     assert found[1][1] == "own" and "hunter2" not in found[1][0] and found[2] == (None, None)
+
+
+def test_later_stages_get_the_language_that_was_found(spark):
+    # Made-up texts in two alphabets stand for two languages.
+    one, other = "abra dabra bada raba ", "\u043c\u0430\u043c\u0430 \u0440\u0430\u043c\u0430 "
+    rows = [(i, (one if i % 2 else other) * 20, "aa" if i % 2 else "bb") for i in range(20)]
+    rows += [(20, one * 20, None), (21, other * 20, None), (22, other * 20, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = language_id.fit_languages(docs.where("doc_id < 20"))
+    found = language_id.drop_unidentified(docs, known)
+    assert {r.doc_id: r.lang for r in found.collect() if r.doc_id >= 20} == {20: "aa", 21: "bb", 22: "bb"}
