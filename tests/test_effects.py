@@ -196,5 +196,5 @@ def test_rows_are_scored_without_an_effect_per_penalty_of_their_movie(spark):
     rows = spark.createDataFrame([(1, 1, 4.0), (2, 1, 5.0)], "movie_id long, user_id long, rating double")
     model = fx.fit_effects(rows, ["movie_id", "user_id"], [0.0, 1.0])
     scored = fx.score_effects(model, rows, [(2, 0), (2, 1)])
-    assert "_eff1" in scored._jdf.queryExecution().optimizedPlan().toString()
-    assert "_eff0" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "_eff1" in plan and "_eff0" not in plan
