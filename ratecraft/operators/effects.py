@@ -11,8 +11,9 @@ For keys ``k_1 .. k_m`` fitted in order on training rows ``T`` with penalty
 A null key value is its own group and matches null.  The training rows are
 summed up per key and pair of keys first (``key_statistics``).  Because a
 residual sum is linear, stage ``j``'s sums follow from those pair counts and the
-earlier (one-row-per-key) effect tables, so no stage joins effect tables back
-onto the rows.  Each effect table is materialised in the shared checkpoint
+earlier (one-row-per-key) effect tables.  Only the pairs of movie and user,
+nearly as many as the ratings, aren't summed up: the user stage joins the
+movies' sums onto the rows.  Each effect table is materialised in the shared checkpoint
 folder so the plan of stage ``j`` does not contain the plans of all earlier
 stages.
 
@@ -147,7 +148,7 @@ def grouping_number(keys: Sequence[str], chosen: Sequence[str]) -> int:
 
 
 def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
-                   wide: str = USER, time: str | None = None) -> DataFrame:
+                   wide: str = USER, time: str | None = None, leave_out: Sequence[str] = ()) -> DataFrame:
     """Per key value and per pair of key values: row count and rating sum.
 
     Yields for every key ``k_j`` the sets ``(k_j, _n, _sum)`` and, for every
@@ -160,11 +161,12 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
     Rows are first summed up per value of all other keys, which leaves a
     small table, and the sets without the wide key are rolled up from that.
     Only sets with it spread the rows themselves, combined before the shuffle.
-    ``time`` names a further column by which every set is divided.
+    ``time`` names a further column by which every set is divided, ``leave_out``
+    a pair of keys whose counts aren't needed.
     """
     keys, times = list(keys), [time] if time else []
-    sets = [[k] for k in keys] + [[keys[i], keys[j]]
-                                  for j in range(len(keys)) for i in range(j)]
+    sets = [[k] for k in keys] + [[keys[i], keys[j]] for j in range(len(keys)) for i in range(j)
+                                  if {keys[i], keys[j]} != set(leave_out)]
 
     def grouped(table: DataFrame, chosen: list[list[str]], n: Column, total: Column) -> DataFrame:
         return table.groupingSets([s + times for s in chosen], *keys, *times).agg(
@@ -182,12 +184,17 @@ def key_statistics(rows: DataFrame, keys: Sequence[str], rating: str = "rating",
     return materialize(reduce(DataFrame.unionByName, parts), "key-statistics", partition_by=["_gid"])
 
 
-def _earlier_effects(model: EffectsModel, table: DataFrame, j: int) -> tuple[DataFrame, Callable[[int], str]]:
-    """What earlier stages explain of each value ``_v`` of key ``j``: rows to sum up, and the SQL term per slot."""
+def _earlier_effects(model: EffectsModel, table: DataFrame, rows: DataFrame, unsummed: Sequence[str],
+                     j: int) -> tuple[DataFrame, Callable[[int], str]]:
+    """What earlier stages explain of each value ``_v`` of key ``j``: rows to sum up, and the SQL term per slot.
+
+    The pair of keys ``unsummed`` is missing in ``table`` and taken from the training rows.
+    """
     def pairs(i: int) -> DataFrame:
-        gid = grouping_number(model.keys, [model.keys[i], model.keys[j]])
-        pair = table.where(F.col("_gid") == gid).select(
-            F.col(model.keys[i]).alias("_u"), F.col(model.keys[j]).alias("_v"), F.col("_n").alias("_c"))
+        both = [model.keys[i], model.keys[j]]
+        counts = (rows.withColumn("_n", F.lit(1)) if both == unsummed
+                  else table.where(F.col("_gid") == grouping_number(model.keys, both)))
+        pair = counts.select(F.col(both[0]).alias("_u"), F.col(both[1]).alias("_v"), F.col("_n").alias("_c"))
         stage = model.stages[i]
         return pair.join(stage, pair["_u"].eqNullSafe(stage[f"_key{i}"]), "left")
 
@@ -204,14 +211,17 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
                 rating: str = "rating") -> EffectsModel:
     """Fit the ordered additive model for every penalty of the grid at once.
 
-    The training rows are only read by ``key_statistics``.  Stage ``j``'s
+    The training rows are read by ``key_statistics``, and once more for the
+    second effect if one of the first two keys is the user.  Stage ``j``'s
     residual sum for key value ``v`` and penalty slot ``s`` is::
 
         sum_v(rating) - n_v * mu - sum over i < j, u of c_ij(u, v) * b_i(u)[s]
 
     where ``c_ij(u, v)`` counts training rows with ``k_i = u`` and ``k_j = v``.
     That is the row-by-row residual sum regrouped, so every stage works on
-    pair tables and earlier (one-row-per-key) effect tables, never on rows.
+    pair tables and earlier (one-row-per-key) effect tables.  Users and movies
+    make nearly as many pairs as there are ratings, so counting these would
+    only send all of them once more.
     """
     penalties = _check_penalties(penalties)
     keys = list(keys)
@@ -222,7 +232,8 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
             raise ValueError("no training rows")
         return EffectsModel(mu=float(stats["mu"]), n_train=int(stats["n"]), keys=keys,
                             penalties=penalties, stages=[])
-    table = key_statistics(rows, keys, rating)
+    unsummed = keys[:2] if len(keys) > 1 and USER in keys[:2] else []
+    table = key_statistics(rows, keys, rating, leave_out=unsummed)
     gid = F.col("_gid")
     totals = table.where(gid == grouping_number(keys, keys[:1])).agg(
         F.sum("_sum").alias("s"), F.sum("_n").alias("n")).first()
@@ -239,7 +250,7 @@ def fit_effects(train: DataFrame, keys: Sequence[str], penalties: Sequence[float
             grouped = single
         else:
             grouped = single
-            earlier, term = _earlier_effects(model, table, j)
+            earlier, term = _earlier_effects(model, table, rows, unsummed, j)
             for slots in _slot_groups(range(len(penalties))):
                 explained = earlier.groupBy(F.col("_v").alias("_w")).agg(*[
                     F.expr(f"sum({term(s)}) AS _p{s}") for s in slots])

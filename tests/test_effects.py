@@ -198,3 +198,17 @@ def test_rows_are_scored_without_an_effect_per_penalty_of_their_movie(spark):
     scored = fx.score_effects(model, rows, [(2, 0), (2, 1)])
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "_eff1" in plan and "_eff0" not in plan
+
+
+def test_a_fit_writes_no_table_of_all_pairs_of_users_and_movies(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(20) for m in range(20)], SCHEMA)
+    written, write = {}, fx.materialize
+
+    def counted(df, label, **options):
+        table = write(df, label, **options)
+        written[label] = table.count()
+        return table
+
+    monkeypatch.setattr(fx, "materialize", counted)
+    fx.fit_effects(ratings, ["movie_id", "user_id"], [0.0, 3.0])
+    assert written == {"key-statistics": 40, "effects-movie_id": 20, "effects-user_id": 20}
