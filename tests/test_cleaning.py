@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning
 
@@ -53,3 +54,13 @@ def test_clean_catalogue_normalises_and_picks_one_version(spark):
            for r in cleaning.clean_catalogue(df).collect()}
     assert got == {1: ("Alpha (1999)", "Drama", 1), 2: ("Beta  Two (2000)", "Comedy|Drama", 2),
                    3: ("Ayy", "x", 2), 4: ("Solo", "", 1)}
+
+
+def test_ratings_are_dealt_once_to_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_RATINGS", 100)
+    rows = [(u, m, 3.0, 1_000_000_000 + u) for u in range(100) for m in (1, 1, 1, 1, 1, 1, 1, 2, 3, 4)]
+    current = cleaning.current_ratings(_ratings(spark, rows))
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert current.rdd.getNumPartitions() == 10
+    held = current.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).agg(F.max("n"), F.sum("n")).first()
+    assert held[0] < 200 and held[1] == 400

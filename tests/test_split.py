@@ -74,3 +74,11 @@ def test_null_id_hash_matches_concat_ws(spark):
     df = spark.createDataFrame([(2, 3, None)], "user_id long, movie_id long, genre string")
     got = df.select(split.split_hash("1", ["user_id", "movie_id", "genre"])).first()[0]
     assert got == hashlib.md5(b"1|2|3").hexdigest()
+
+
+def test_keys_are_known_from_rows_that_are_not_held_out(spark):
+    rows = [(1, 1, False), (1, 2, True), (2, 1, True), (None, 1, True), (3, None, False), (3, None, True)]
+    flagged = spark.createDataFrame(rows, "user_id long, movie_id long, is_holdout boolean")
+    found = split.holdout_split(flagged, ["movie_id", "user_id"]).collect()
+    assert {(r.user_id, r.movie_id): (r.known_user_id, r.known_movie_id) for r in found} == {
+        (1, 2): (True, False), (2, 1): (False, True), (None, 1): (False, True), (3, None): (True, True)}
