@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning
+from ratecraft.plans.pipeline import RatingPipeline
 
 SCHEMA = "user_id long, movie_id long, rating double, ts long"
 T0 = 946684800
@@ -64,3 +65,20 @@ def test_ratings_are_dealt_once_to_as_many_tasks_as_their_number_needs(spark, mo
     assert current.rdd.getNumPartitions() == 10
     held = current.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).agg(F.max("n"), F.sum("n")).first()
     assert held[0] < 200 and held[1] == 400
+
+
+def test_titles_are_attached_without_sending_ratings_again(spark):
+    rows = [(user, movie, 4.0, 10 ** 9) for user in range(1, 30) for movie in range(1, 6)]
+    movies = spark.createDataFrame([(m, f"Film {m} (1999)", "Drama") for m in range(1, 5)],
+                                   "movie_id long, title string, genres string")
+    pipe = RatingPipeline(spark, ratings=_ratings(spark, rows), movies=movies)
+    pipe.__dict__["catalogue"] = movies
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pipe.enriched._jdf.queryExecution().executedPlan().toString()
+        got = {(r.user_id, r.movie_id): r.title for r in pipe.enriched.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2  # the ratings, and the movies to meet them
+    assert got == {(u, m): f"Film {m} (1999)" if m < 5 else None for u, m, _, _ in rows}
