@@ -53,6 +53,18 @@ def test_holdout_matches_direct_ranking_under_any_partitioning(spark):
         assert flagged.count() == len(rows)
 
 
+def test_hashes_of_all_rows_are_counted_once_for_large_strata(spark, monkeypatch):
+    counted, count = [], split._hash_counts
+    monkeypatch.setattr(split, "_hash_counts", lambda *args: counted.append(1) or count(*args))
+    rows = _rows()
+    df = spark.createDataFrame(rows, SCHEMA)
+    for digits, times in ((2, 1), (4, 2)):
+        flagged = split.stratified_holdout(df, "rating", 0.1, ["user_id", "movie_id"], digits=digits)
+        assert {(r.user_id, r.movie_id) for r in flagged.where("is_holdout").collect()} == _direct(rows, 0.1)
+        assert len(counted) == times
+        counted.clear()
+
+
 def test_sides_are_disjoint_conserve_rows_and_cover_keys(spark):
     rows = _rows(seed=9)
     flagged = split.stratified_holdout(spark.createDataFrame(rows, SCHEMA), "rating", 0.1,
